@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from carlot.checks.core import enforce, quality_report
 from carlot.checks.warehouse import dimension_tests, fact_tests, staging_tests, wide_table_tests
 from carlot.operators.keys import current_max_key
-from carlot.operators.sizing import bounded_broadcast
-from carlot.operators.staging import dedupe_gazetteer, geocode, seen_locations, stage_listings
+from carlot.operators.sizing import bounded_broadcast, spread_small_scan
+from carlot.operators.staging import dedupe_gazetteer, geocode, seen_locations, split_staged, stage_listings
 from carlot.operators.warehouse import (
     new_cars,
     new_dates,
@@ -81,6 +81,7 @@ def load_batch(
     keep_raw: bool = False,
     run_tests: bool = True,
     fail_on_error: bool = False,
+    rebuild_obt: bool = True,
 ) -> BatchResult:
     """Apply a batch of raw listing cards (any number of snapshot dates) to the warehouse.
 
@@ -92,11 +93,11 @@ def load_batch(
     if keep_raw:
         raw = wh.replace(raw, "listings_raw")
 
-    # Staging layer.
-    staged_result = stage_listings(raw, on_error=on_error)
-    staged = wh.replace(staged_result.rows, "listings_staging")
-    if on_error == "quarantine":
-        wh.replace(staged_result.quarantine, "quarantine/stage_listings")
+    # Staging layer: one pass over the raw cards gives staged rows and quarantine.
+    combined = wh.replace(stage_listings(spread_small_scan(raw), on_error=on_error).combined, "work/staged_all")
+    staged_rows, quarantined = split_staged(combined)
+    staged = wh.replace(staged_rows, "listings_staging")
+    wh.replace(quarantined, "quarantine/stage_listings")
     gazetteer_best = bounded_broadcast(dedupe_gazetteer(wh.table("australian_suburbs")))
     located = wh.replace(
         geocode(seen_locations(raw), gazetteer_best).select("suburb", "state", "first_date", "latitude", "longitude"),
@@ -133,9 +134,10 @@ def load_batch(
     if run_tests:
         reports += _run_tests(fact_tests(fact), fail_on_error, "fact")
 
-    obt = rebuild_wide_table(wh, as_of)
-    if run_tests:
-        reports += _run_tests(wide_table_tests(obt), fail_on_error, "wide table")
+    if rebuild_obt:
+        obt = rebuild_wide_table(wh, as_of)
+        if run_tests:
+            reports += _run_tests(wide_table_tests(obt), fail_on_error, "wide table")
     return BatchResult(added, reports)
 
 

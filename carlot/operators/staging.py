@@ -88,8 +88,29 @@ def parse_failure_reason(typed: dict[str, Column]) -> Column:
 
 @dataclass
 class StagedListings:
+    """Distinct typed listings and the quarantined raw cards.
+
+    ``combined`` is the single aggregate both are selected from: one pass over
+    the raw cards and one shuffle yield the distinct staged rows and, for the
+    cards that failed to parse, their distinct raw values with ``n_rows``
+    repeats.  Materialise it once and select both from the stored copy.
+    """
+
     rows: DataFrame
     quarantine: DataFrame
+    combined: DataFrame
+
+
+STAGED_COLUMNS = ["date", "price", "odometer", "year", "car_model", "type", "suburb", "state"]
+
+
+def split_staged(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(staged rows, quarantined raw cards) from the combined staging aggregate."""
+    rows = combined.filter(F.col("reason").isNull()).select(*STAGED_COLUMNS)
+    quarantine = combined.filter(F.col("reason").isNotNull()).select(
+        *[F.col(f"_raw_{c}").alias(c) for c in RAW_LISTING_COLUMNS], "reason", "n_rows"
+    )
+    return rows, quarantine
 
 
 def stage_listings(raw: DataFrame, on_error: str = "fail") -> StagedListings:
@@ -105,32 +126,26 @@ def stage_listings(raw: DataFrame, on_error: str = "fail") -> StagedListings:
     cleaned = canonical_text(drop_incomplete(raw))
     typed = _typed_columns()
     reason = parse_failure_reason(typed)
-    with_reason = cleaned.withColumn("_reason", reason)
-    good = with_reason.filter(F.col("_reason").isNull())
+    with_reason = cleaned.withColumn("reason", reason)
     if on_error == "fail":
         failure = F.concat(
             F.lit("listing card does not parse: field "),
-            F.col("_reason"),
+            F.col("reason"),
             F.lit(" of card dated "),
             F.coalesce(F.col("_raw_date"), F.lit("NULL")),
             F.lit(", price "),
             F.coalesce(F.col("_raw_price"), F.lit("NULL")),
         )
-        good = with_reason.filter(F.when(F.col("_reason").isNull(), F.lit(True)).otherwise(F.raise_error(failure)))
-    rows = good.select(
-        typed["date"].alias("date"),
-        typed["price"].alias("price"),
-        typed["odometer"].alias("odometer"),
-        typed["year"].alias("year"),
-        "car_model",
-        "type",
-        "suburb",
-        "state",
-    ).distinct()
-    quarantine = with_reason.filter(F.col("_reason").isNotNull()).select(
-        *[F.col(f"_raw_{c}").alias(c) for c in RAW_LISTING_COLUMNS], F.col("_reason").alias("reason")
+        with_reason = with_reason.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(failure)))
+    good = F.col("reason").isNull()
+    keyed = with_reason.select(
+        *[F.when(good, typed[c] if c in typed else F.col(c)).alias(c) for c in STAGED_COLUMNS],
+        "reason",
+        *[F.when(~good, F.col(f"_raw_{c}")).alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
     )
-    return StagedListings(rows, quarantine)
+    combined = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n_rows"))
+    rows, quarantine = split_staged(combined)
+    return StagedListings(rows, quarantine, combined)
 
 
 def dedupe_gazetteer(gazetteer: DataFrame) -> DataFrame:

@@ -13,6 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from carlot.schemas import CAR_DIM_SCHEMA, DATE_DIM_SCHEMA, LISTING_FACT_SCHEMA, LOCATION_DIM_SCHEMA
+
+# Declared schemas of the star schema, applied whenever those tables are read
+# (partition columns would otherwise come back with inferred types).
+DECLARED_SCHEMAS = {
+    "date_dim": DATE_DIM_SCHEMA,
+    "car_dim": CAR_DIM_SCHEMA,
+    "location_dim": LOCATION_DIM_SCHEMA,
+    "listing_fact": LISTING_FACT_SCHEMA,
+}
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -30,12 +41,16 @@ class Warehouse:
 
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table back; an absent table with a known schema reads as empty."""
+        schema = schema or DECLARED_SCHEMAS.get(name)
         if not self.exists(name):
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
-        return reader.parquet(self.path(name))
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(self.path(name))
+        return df.select(*schema.fieldNames()) if schema is not None else df
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Rebuild a table in full and return it read back from storage."""
