@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from carlot.checks.core import enforce, quality_report
 from carlot.checks.warehouse import dimension_tests, fact_tests, staging_tests, wide_table_tests
 from carlot.operators.keys import current_max_key
-from carlot.operators.sizing import bounded_broadcast, spread_small_scan
+from carlot.operators.sizing import spread_small_scan
 from carlot.operators.staging import dedupe_gazetteer, geocode, seen_locations, split_staged, stage_listings
 from carlot.operators.warehouse import (
     new_cars,
@@ -45,6 +45,13 @@ log = logging.getLogger(__name__)
 
 # Bound on dimension rows below which dimensions and the per-model averages are broadcast.
 DIMENSION_BROADCAST_ROWS = 2_000_000
+# Bound on a stored dimension's compressed size below which it is broadcast.
+DIMENSION_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _max_key(wh: Warehouse, name: str, key: str) -> int:
+    """Largest stored key of a dimension; a dimension not written yet starts at 0."""
+    return current_max_key(wh.table(name), key) if wh.exists(name) else 0
 
 
 @dataclass
@@ -98,7 +105,9 @@ def load_batch(
     staged_rows, quarantined = split_staged(combined)
     staged = wh.replace(staged_rows, "listings_staging")
     wh.replace(quarantined, "quarantine/stage_listings")
-    gazetteer_best = bounded_broadcast(dedupe_gazetteer(wh.table("australian_suburbs")))
+    gazetteer_best = dedupe_gazetteer(wh.table("australian_suburbs"))
+    if wh.size_bytes("australian_suburbs") <= DIMENSION_BROADCAST_BYTES:
+        gazetteer_best = F.broadcast(gazetteer_best)
     located = wh.replace(
         geocode(seen_locations(raw), gazetteer_best).select("suburb", "state", "first_date", "latitude", "longitude"),
         "work/located",
@@ -111,26 +120,33 @@ def load_batch(
     date_dim = wh.table("date_dim", DATE_DIM_SCHEMA)
     car_dim = wh.table("car_dim", CAR_DIM_SCHEMA)
     location_dim = wh.table("location_dim", LOCATION_DIM_SCHEMA)
-    date_dim = wh.append(new_dates(staged, date_dim, current_max_key(date_dim, "date_key")), "date_dim")
-    car_dim = wh.append(new_cars(staged, car_dim, current_max_key(car_dim, "car_key")), "car_dim")
+    date_dim = wh.append(new_dates(staged, date_dim, _max_key(wh, "date_dim", "date_key")), "date_dim")
+    car_dim = wh.append(new_cars(staged, car_dim, _max_key(wh, "car_dim", "car_key")), "car_dim")
     fresh_locations = wh.replace(
-        new_locations(located, location_dim, current_max_key(location_dim, "location_key")), "work/new_locations"
+        new_locations(located, location_dim, _max_key(wh, "location_dim", "location_key")), "work/new_locations"
     )
     location_dim = wh.append(fresh_locations.drop("known_from"), "location_dim")
     if run_tests:
         reports += _run_tests(dimension_tests(date_dim, car_dim, location_dim), fail_on_error, "dimensions")
 
-    # Fact: first sightings not yet stored.
-    dims_small = bounded_broadcast(car_dim, DIMENSION_BROADCAST_ROWS)
-    # Both location inputs are subsets of the gazetteer pairs, whose size is fixed.
+    # Fact: first sightings not yet stored.  Dimensions are broadcast when their
+    # stored size is small (location pairs are bounded by the gazetteer).
     resolved = resolvable_listings(
         staged,
-        bounded_broadcast(location_dim, DIMENSION_BROADCAST_ROWS),
-        bounded_broadcast(fresh_locations.select("suburb", "state", "known_from"), DIMENSION_BROADCAST_ROWS),
+        wh.broadcastable("location_dim", DIMENSION_BROADCAST_BYTES),
+        wh.broadcastable("work/new_locations", DIMENSION_BROADCAST_BYTES).select("suburb", "state", "known_from"),
     )
     fact = wh.table("listing_fact", LISTING_FACT_SCHEMA)
-    added = wh.replace(new_fact_rows(resolved, F.broadcast(date_dim), dims_small, fact), "work/new_facts")
-    fact = wh.append(added.hint("rebalance", "date_key"), "listing_fact", partition_by=["date_key"])
+    added = wh.replace(
+        new_fact_rows(
+            resolved,
+            wh.broadcastable("date_dim", DIMENSION_BROADCAST_BYTES),
+            wh.broadcastable("car_dim", DIMENSION_BROADCAST_BYTES),
+            fact,
+        ),
+        "work/new_facts",
+    )
+    fact = wh.append(by_date_key(added, wh.size_bytes("work/new_facts")), "listing_fact", partition_by=["date_key"])
     if run_tests:
         reports += _run_tests(fact_tests(fact), fail_on_error, "fact")
 
@@ -141,15 +157,33 @@ def load_batch(
     return BatchResult(added, reports)
 
 
+# New fact rows up to this stored size are written by plain hash partitioning on
+# the date; larger ones through a skew-splitting rebalance.
+SMALL_WRITE_BYTES = 128 * 1024 * 1024
+
+
+def by_date_key(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Distribute fact rows for a write partitioned by ``date_key``.
+
+    Small inputs hash on the date so the partition folders are written in
+    parallel; large ones use a rebalance, which adaptive execution splits when
+    one date holds a large share of the rows.
+    """
+    if stored_bytes <= SMALL_WRITE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "date_key")
+    return rows.hint("rebalance", "date_key")
+
+
 def rebuild_wide_table(wh: Warehouse, as_of, months: int = 3) -> DataFrame:
     """Replace ``listings_obt`` from the stored fact and dimensions."""
-    car_dim = wh.table("car_dim", CAR_DIM_SCHEMA)
-    small = car_dim.count() * 16 <= DIMENSION_BROADCAST_ROWS
+    # The averages have at most one row per car (per state), so they are small
+    # whenever the car dimension is; the location dimension is bounded by the gazetteer.
+    small = wh.size_bytes("car_dim") * 16 <= DIMENSION_BROADCAST_BYTES
     obt = wide_table(
         wh.table("listing_fact", LISTING_FACT_SCHEMA),
         wh.table("date_dim", DATE_DIM_SCHEMA),
-        F.broadcast(car_dim) if small else car_dim,
-        F.broadcast(wh.table("location_dim", LOCATION_DIM_SCHEMA)),
+        wh.broadcastable("car_dim", DIMENSION_BROADCAST_BYTES),
+        wh.broadcastable("location_dim", DIMENSION_BROADCAST_BYTES),
         as_of,
         months,
         broadcast_averages=small,

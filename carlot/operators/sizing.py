@@ -23,6 +23,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def is_small_scan(df: DataFrame) -> bool:
+    """True when a scan yields fewer partitions than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the cluster has cores.
 
@@ -30,7 +35,6 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     a small one (for example one Parquet row group) would otherwise run all
     of its per-row work in a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if is_small_scan(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df

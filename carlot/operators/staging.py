@@ -180,7 +180,7 @@ def geocode(seen: DataFrame, gazetteer_best: DataFrame) -> DataFrame:
     """Inner join of seen (suburb, state) pairs to the deduplicated gazetteer.
 
     The gazetteer is a fixed reference list whose size does not grow with the
-    listings; callers pass it through :func:`carlot.operators.sizing.bounded_broadcast`.
+    listings; callers broadcast it after checking its stored size.
     """
     return seen.join(gazetteer_best, ["suburb", "state"], "inner")
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from carlot.checks.core import quality_report
 from carlot.checks.warehouse import dimension_tests, fact_tests, staging_tests, wide_table_tests
-from carlot.jobs.load import apply_snapshot, build_warehouse
+from carlot.jobs.load import apply_snapshot, by_date_key
 from carlot.operators.warehouse import unresolvable_listings
 from carlot.plans.context import REPORT_DATE, built_warehouse, fresh_warehouse
-from carlot.sources.tables import read_gazetteer, read_listing_cards
+from carlot.sources.tables import read_listing_cards
+from carlot.storage import Warehouse
 
 
 def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +64,39 @@ def lost_location_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_before(spark: SparkSession, full: Warehouse, day: dt.date) -> Warehouse:
+    """A copy of ``full`` as it stood after loading every snapshot dated before ``day``.
+
+    Keys follow first-seen order, so the earlier state is a key prefix of
+    each dimension: the cars and locations first seen before ``day`` hold
+    the lowest keys.  Only the two prefix lengths are counted.
+    """
+    day_text = day.isoformat()
+    n_cars = (
+        full.table("listings_staging").filter(F.col("date") < F.lit(day))
+        .select("year", "car_model", "type").distinct().count()
+    )
+    n_locations = full.table("work/located").filter(F.col("first_date") < F.lit(day_text)).count()
+    wh = fresh_warehouse(spark, "daily-load")
+    wh.replace(full.table("australian_suburbs"), "australian_suburbs")
+    dates = wh.replace(full.table("date_dim").filter(F.col("date") < F.lit(day)), "date_dim")
+    wh.replace(full.table("car_dim").filter(F.col("car_key") <= n_cars), "car_dim")
+    wh.replace(full.table("location_dim").filter(F.col("location_key") <= n_locations), "location_dim")
+    earlier = full.table("listing_fact").join(F.broadcast(dates.select("date_key")), "date_key", "left_semi")
+    wh.replace(by_date_key(earlier, full.size_bytes("listing_fact")), "listing_fact", partition_by=["date_key"])
+    return wh
+
+
 def daily_snapshot_load(spark: SparkSession, data_dir: str, day: dt.date = REPORT_DATE) -> DataFrame:
     """Fact rows inserted by loading ``day`` on top of every earlier snapshot.
 
-    The warehouse is backfilled with the snapshots dated before ``day`` and
-    then the day's cards are applied as one incremental load.
+    The day's cards are applied as one incremental load (staging, dimension
+    growth, fact append, wide-table rebuild and the tests after each layer)
+    to the warehouse as it stood after the previous day.
     """
+    wh = warehouse_before(spark, built_warehouse(spark, data_dir), day)
     cards = read_listing_cards(spark, data_dir)
-    day_text = day.isoformat()
-    wh = fresh_warehouse(spark, "daily-load")
-    build_warehouse(wh, cards.filter(F.col("date") < F.lit(day_text)), read_gazetteer(spark, data_dir), day, run_tests=False)
-    added = apply_snapshot(wh, cards.filter(F.col("date") == F.lit(day_text)), day).new_facts
+    added = apply_snapshot(wh, cards.filter(F.col("date") == F.lit(day.isoformat())), day).new_facts
     return (
         added.join(wh.table("car_dim"), "car_key")
         .join(wh.table("location_dim"), "location_key")

@@ -17,7 +17,6 @@ def ingest_snapshots_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     load_gazetteer(wh, read_gazetteer(spark, data_dir))
     cards = ingest.table_file_stream(spark, data_dir, "listing_cards.parquet", RAW_LISTING_SCHEMA)
     ingest.ingest_snapshots(cards, wh, wh.path("_checkpoint"), REPORT_DATE).awaitTermination()
-    ingest.finish_ingest(wh, REPORT_DATE)
     return ingest.fact_with_values(wh)
 
 

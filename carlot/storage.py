@@ -11,6 +11,7 @@ declared schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carlot.schemas import CAR_DIM_SCHEMA, DATE_DIM_SCHEMA, LISTING_FACT_SCHEMA, LOCATION_DIM_SCHEMA
@@ -34,10 +35,18 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        fs, path = self._fs_path(name)
+        return bool(fs.exists(path))
+
+    def _fs_path(self, name: str):
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def size_bytes(self, name: str) -> int:
+        """Bytes a stored table occupies (storage metadata only, no Spark job)."""
+        fs, path = self._fs_path(name)
+        return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
 
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table back; an absent table with a known schema reads as empty."""
@@ -68,6 +77,11 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.table(name)
 
+    def broadcastable(self, name: str, max_bytes: int) -> DataFrame:
+        """The stored table, marked for broadcast when its files are at most ``max_bytes``."""
+        df = self.table(name)
+        return F.broadcast(df) if self.size_bytes(name) <= max_bytes else df
+
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
         """Overwrite only the partitions present in ``df``; others are untouched."""
         (
