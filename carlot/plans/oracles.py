@@ -42,6 +42,7 @@ ORACLE_FILES = {
     "apply_daily_snapshot": "apply_daily_snapshot",
     "ingest_snapshots_stream": "ingest_snapshots_stream",
     "lost_location_listings": "lost_location_listings",
+    "warehouse_quality_report": "warehouse_quality_report",
     "stream_daily_state_counts": "stream_daily_state_counts",
     "publish_daily_snapshots": "raw_listing_cards",
     "load_landing_files": "load_landing_files",
@@ -51,6 +52,7 @@ ORACLE_FILES = {
     "blank_strings_to_null": "blank_strings_to_null",
     "late_file_report": "late_file_report",
     "page_url_parts": "page_url_parts",
+    "page_fetch_times": "page_fetch_times",
     "price_distribution_by_model": "price_distribution_by_model",
     "top_models": "top_models",
     "price_odometer_by_year": "price_odometer_by_year",
