@@ -57,6 +57,7 @@ class TableTests:
     types: dict[str, str] = field(default_factory=dict)
     unique: list[str] = field(default_factory=list)
     unique_combinations: list[list[str]] = field(default_factory=list)
+    ranges: dict[str, tuple[float, float]] = field(default_factory=dict)
 
     def failure_counts(self) -> DataFrame:
         """One row per test: (model, test, failures)."""
@@ -71,6 +72,19 @@ class TableTests:
                     F.lit(self.model).alias("model"), "test", F.col("failures").cast("bigint")
                 )
             )
+        if self.ranges:
+            counts = self.df.agg(
+                *[F.count_if(~F.col(c).between(lo, hi)).alias(f"_r{i}") for i, (c, (lo, hi)) in enumerate(self.ranges.items())]
+            )
+            stacked = F.array(*[
+                F.struct(F.lit(f"accepted_range:{c}").alias("test"), F.col(f"_r{i}").cast("bigint").alias("failures"))
+                for i, c in enumerate(self.ranges)
+            ])
+            parts.append(
+                counts.select(F.explode(stacked).alias("_t")).select(
+                    F.lit(self.model).alias("model"), F.col("_t.test").alias("test"), F.col("_t.failures").alias("failures")
+                )
+            )
         if self.types:
             bad = {c for c, _, _ in type_mismatches(self.df, self.types)}
             rows = [(self.model, f"type:{c}", 1 if c in bad else 0) for c in self.types]

@@ -65,3 +65,19 @@ def fact_tests(listing_fact: DataFrame) -> list[TableTests]:
 
 def wide_table_tests(listings_obt: DataFrame) -> list[TableTests]:
     return [TableTests("listings_obt", listings_obt, not_null=["avg_price_national", "avg_price_state"])]
+
+
+# Valid coordinate ranges in degrees.
+LATITUDE_RANGE = (-90.0, 90.0)
+LONGITUDE_RANGE = (-180.0, 180.0)
+
+
+def coordinate_tests(location_dim: DataFrame) -> list[TableTests]:
+    """Stored points must be valid coordinates (NULL passes)."""
+    return [
+        TableTests(
+            "location_dim",
+            location_dim,
+            ranges={"geolocation.latitude": LATITUDE_RANGE, "geolocation.longitude": LONGITUDE_RANGE},
+        )
+    ]

@@ -93,6 +93,11 @@ def log_natural(value) -> Column:
     return F.when(v > 0, F.ln(v))
 
 
+def random_uniform(seed: int) -> Column:
+    """Uniform random number in [0, 1), reproducible for a fixed seed and partitioning."""
+    return F.rand(seed)
+
+
 # Time ---------------------------------------------------------------------------
 
 def utc_date(ts) -> Column:

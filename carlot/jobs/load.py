@@ -20,16 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlot.checks.core import enforce, quality_report
-from carlot.checks.warehouse import dimension_tests, fact_tests, staging_tests, wide_table_tests
+from carlot.checks.warehouse import coordinate_tests, dimension_tests, fact_tests, staging_tests, wide_table_tests
 from carlot.operators.keys import current_max_key
 from carlot.operators.sizing import spread_small_scan
 from carlot.operators.staging import dedupe_gazetteer, geocode, seen_locations, split_staged, stage_listings
 from carlot.operators.warehouse import (
+    fact_candidates,
     new_cars,
     new_dates,
-    new_fact_rows,
     new_locations,
     resolvable_listings,
+    unseen_facts,
     wide_table,
 )
 from carlot.schemas import (
@@ -49,6 +50,9 @@ DIMENSION_BROADCAST_ROWS = 2_000_000
 DIMENSION_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+DIMENSION_KEYS = {"date_dim": "date_key", "car_dim": "car_key", "location_dim": "location_key"}
+
+
 def _max_key(wh: Warehouse, name: str, key: str) -> int:
     """Largest stored key of a dimension; a dimension not written yet starts at 0."""
     return current_max_key(wh.table(name), key) if wh.exists(name) else 0
@@ -117,17 +121,20 @@ def load_batch(
         reports += _run_tests(staging_tests(staged, locations_staging), fail_on_error, "staging")
 
     # Dimensions: append new natural keys, then read the tables back.
-    date_dim = wh.table("date_dim", DATE_DIM_SCHEMA)
-    car_dim = wh.table("car_dim", CAR_DIM_SCHEMA)
-    location_dim = wh.table("location_dim", LOCATION_DIM_SCHEMA)
-    date_dim = wh.append(new_dates(staged, date_dim, _max_key(wh, "date_dim", "date_key")), "date_dim")
-    car_dim = wh.append(new_cars(staged, car_dim, _max_key(wh, "car_dim", "car_key")), "car_dim")
+    starts = {name: _max_key(wh, name, key) for name, key in DIMENSION_KEYS.items()}
+    date_dim = wh.ensure("date_dim", DATE_DIM_SCHEMA)
+    car_dim = wh.ensure("car_dim", CAR_DIM_SCHEMA)
+    location_dim = wh.ensure("location_dim", LOCATION_DIM_SCHEMA)
+    date_dim = wh.append(new_dates(staged, date_dim, starts["date_dim"]), "date_dim")
+    car_dim = wh.append(new_cars(staged, car_dim, starts["car_dim"]), "car_dim")
     fresh_locations = wh.replace(
-        new_locations(located, location_dim, _max_key(wh, "location_dim", "location_key")), "work/new_locations"
+        new_locations(located, location_dim, starts["location_dim"]), "work/new_locations"
     )
     location_dim = wh.append(fresh_locations.drop("known_from"), "location_dim")
     if run_tests:
-        reports += _run_tests(dimension_tests(date_dim, car_dim, location_dim), fail_on_error, "dimensions")
+        reports += _run_tests(
+            dimension_tests(date_dim, car_dim, location_dim) + coordinate_tests(location_dim), fail_on_error, "dimensions"
+        )
 
     # Fact: first sightings not yet stored.  Dimensions are broadcast when their
     # stored size is small (location pairs are bounded by the gazetteer).
@@ -136,16 +143,17 @@ def load_batch(
         wh.broadcastable("location_dim", DIMENSION_BROADCAST_BYTES),
         wh.broadcastable("work/new_locations", DIMENSION_BROADCAST_BYTES).select("suburb", "state", "known_from"),
     )
-    fact = wh.table("listing_fact", LISTING_FACT_SCHEMA)
-    added = wh.replace(
-        new_fact_rows(
+    fact = wh.ensure("listing_fact", LISTING_FACT_SCHEMA, partition_by=["date_key"])
+    candidates = wh.replace(
+        fact_candidates(
             resolved,
             wh.broadcastable("date_dim", DIMENSION_BROADCAST_BYTES),
             wh.broadcastable("car_dim", DIMENSION_BROADCAST_BYTES),
-            fact,
         ),
-        "work/new_facts",
+        "work/fact_candidates",
     )
+    small = wh.size_bytes("work/fact_candidates") <= DIMENSION_BROADCAST_BYTES
+    added = wh.replace(unseen_facts(candidates, fact, small), "work/new_facts")
     fact = wh.append(by_date_key(added, wh.size_bytes("work/new_facts")), "listing_fact", partition_by=["date_key"])
     if run_tests:
         reports += _run_tests(fact_tests(fact), fail_on_error, "fact")

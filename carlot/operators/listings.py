@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # An advertised listing value: identity by value, since listings carry no id.
@@ -38,3 +38,49 @@ def weekly_new_listings(fact_rows: DataFrame, first_week, last_week) -> DataFram
     return grid.join(counts, ["week_start", "state"], "left").select(
         "week_start", "state", F.coalesce("new_listings", F.lit(0)).cast("bigint").alias("new_listings"), "mean_price"
     )
+
+
+# A listing identity without its price: the same car at the same place with the same distance.
+LISTING_IDENTITY = ["year", "car_model", "type", "suburb", "state", "odometer"]
+
+
+def price_changes(staged: DataFrame) -> DataFrame:
+    """Price changes of advertised listings between consecutive scrape days on which they appear.
+
+    A change is recorded when an identity showed exactly one price on both
+    days and the price differs; days with two prices for one identity (two
+    adverts alike) are skipped as ambiguous.  The window runs per identity,
+    whose group holds one row per day it was seen.
+    """
+    daily = staged.groupBy(*LISTING_IDENTITY, "date").agg(
+        F.min("price").alias("price"), F.count(F.lit(1)).alias("_prices")
+    )
+    ordered = Window.partitionBy(*LISTING_IDENTITY).orderBy("date")
+    with_previous = daily.select(
+        "*",
+        F.lag("price").over(ordered).alias("previous_price"),
+        F.lag("_prices").over(ordered).alias("_previous_prices"),
+        F.lag("date").over(ordered).alias("previous_date"),
+    )
+    changed = with_previous.filter(
+        (F.col("_prices") == 1) & (F.col("_previous_prices") == 1) & (F.col("price") != F.col("previous_price"))
+    )
+    return changed.select(
+        *LISTING_IDENTITY,
+        "previous_date",
+        "date",
+        "previous_price",
+        "price",
+        (F.col("price") - F.col("previous_price")).alias("change"),
+        F.try_divide(F.col("price") - F.col("previous_price"), F.col("previous_price")).cast("double").alias("change_ratio"),
+    )
+
+
+def days_on_market_by_model(spans: DataFrame) -> DataFrame:
+    """Per model: listing values, median and mean days seen, and the share seen on a single day."""
+    return spans.groupBy("car_model").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile(F.col("days_seen"), F.lit(0.5)).alias("median_days_seen"),
+        F.avg("days_seen").alias("mean_days_seen"),
+        (F.count_if(F.col("days_seen") == 1) / F.count(F.lit(1))).alias("single_day_share"),
+    )

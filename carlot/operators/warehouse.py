@@ -89,10 +89,8 @@ def unresolvable_listings(staged: DataFrame, location_dim: DataFrame, known_from
     )
 
 
-def new_fact_rows(
-    resolved: DataFrame, date_dim: DataFrame, car_dim: DataFrame, fact: DataFrame
-) -> DataFrame:
-    """First sightings of (car, location, price, odometer) tuples absent from the fact.
+def fact_candidates(resolved: DataFrame, date_dim: DataFrame, car_dim: DataFrame) -> DataFrame:
+    """First sighting in the batch of each (car, location, price, odometer) tuple, keyed.
 
     The minimum date is taken per tuple before the dimension joins, so the
     grouping is combined map-side and the joins see one row per tuple.
@@ -103,7 +101,28 @@ def new_fact_rows(
     keyed = firsts.join(car_dim.select("car_key", *CAR_KEY_COLUMNS), CAR_KEY_COLUMNS, "inner").join(
         date_dim, "date", "inner"
     )
-    return keyed.select("date_key", *FACT_IDENTITY).join(fact.select(*FACT_IDENTITY), FACT_IDENTITY, "left_anti")
+    return keyed.select("date_key", *FACT_IDENTITY)
+
+
+def unseen_facts(candidates: DataFrame, fact: DataFrame, candidates_are_small: bool) -> DataFrame:
+    """Candidates whose tuple is not in the stored fact yet.
+
+    With a small batch (a daily load or a streaming micro-batch) the stored
+    fact is scanned once against the broadcast candidates to find the tuples
+    already present, so the fact history is never shuffled; with a large
+    batch (a backfill) both sides are shuffled for an anti join.
+    """
+    if candidates_are_small:
+        present = fact.select(*FACT_IDENTITY).join(F.broadcast(candidates.select(*FACT_IDENTITY)), FACT_IDENTITY, "left_semi")
+        return candidates.join(present, FACT_IDENTITY, "left_anti")
+    return candidates.join(fact.select(*FACT_IDENTITY), FACT_IDENTITY, "left_anti")
+
+
+def new_fact_rows(
+    resolved: DataFrame, date_dim: DataFrame, car_dim: DataFrame, fact: DataFrame
+) -> DataFrame:
+    """First sightings of (car, location, price, odometer) tuples absent from the fact."""
+    return unseen_facts(fact_candidates(resolved, date_dim, car_dim), fact, candidates_are_small=False)
 
 
 def recent_fact(fact: DataFrame, date_dim: DataFrame, as_of, months: int = 3) -> DataFrame:

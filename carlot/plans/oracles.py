@@ -78,6 +78,8 @@ ORACLE_FILES = {
     "odometer_band_series": "odometer_band_series",
     "weekly_listing_summary": "weekly_listing_summary",
     "listing_days_on_market": "listing_days_on_market",
+    "listing_price_changes": "listing_price_changes",
+    "model_days_on_market": "model_days_on_market",
     "check_odometer_ceiling": "check_odometer_ceiling",
     "check_state_mean_between": "check_state_mean_between",
     "check_price_range": "check_price_range",

@@ -20,7 +20,7 @@ from carlot.checks import reconcile as X
 from carlot.checks import rows as V
 from carlot.checks import timeseries as O
 from carlot.checks.schema import schema_drift
-from carlot.operators.listings import days_on_market
+from carlot.operators.listings import days_on_market, days_on_market_by_model, price_changes
 from carlot.operators.reshape import pivot
 from carlot.plans.context import REPORT_DATE, built_warehouse
 from carlot.schemas import RAW_TABLE_CONTRACTS, STATE_CODES
@@ -131,6 +131,16 @@ def listing_days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_on_market(_staged(spark, data_dir))
 
 
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertised price changes between consecutive scrape days of the same car at the same place."""
+    return price_changes(_staged(spark, data_dir))
+
+
+def model_days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long listings of each model stay advertised."""
+    return days_on_market_by_model(listing_days_on_market(spark, data_dir))
+
+
 def check_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = listing_days_on_market(spark, data_dir)
     keys = ["year", "car_model", "type", "suburb", "state", "price", "odometer"]

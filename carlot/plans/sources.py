@@ -33,9 +33,10 @@ def publish_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files loaded into the raw table (latest delivery per file), read back."""
-    loaded = landing.load_landing_files(read_landing_lines(spark, data_dir)).rows
+    loaded = landing.load_landing_files(read_landing_lines(spark, data_dir))
     wh = fresh_warehouse(spark, "landing")
-    return landing.land_raw_listings(wh, loaded).select(*LANDED_COLUMNS)
+    wh.replace(loaded.quarantine, "quarantine/load_landing_files")
+    return landing.land_raw_listings(wh, loaded.rows).select(*LANDED_COLUMNS)
 
 
 def latest_file_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

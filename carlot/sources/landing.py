@@ -38,6 +38,13 @@ def snapshot_date(file_name) -> F.Column:
     return F.try_to_date(F.regexp_extract(F.col(file_name) if isinstance(file_name, str) else file_name, FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
 
 
+def is_malformed(line) -> F.Column:
+    """A non-blank line that is not a JSON object."""
+    blank = line.rlike(_BLANK_LINE)
+    valid = F.try_parse_json(line).isNotNull() & line.rlike(_JSON_OBJECT_START)
+    return ~blank & ~valid
+
+
 @dataclass
 class LoadedLines:
     rows: DataFrame

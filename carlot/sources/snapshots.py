@@ -9,6 +9,7 @@ snapshot and leaves the others untouched; NULL fields are written as explicit
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carlot.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_SCHEMA
 
@@ -29,3 +30,8 @@ def write_snapshots(raw: DataFrame, path: str) -> None:
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read every snapshot with the fixed schema (the date comes from the folder name)."""
     return spark.read.schema(RAW_LISTING_SCHEMA).option("mode", "FAILFAST").json(path).select(*RAW_LISTING_COLUMNS)
+
+
+def read_snapshot_day(spark: SparkSession, path: str, day: str) -> DataFrame:
+    """One scrape date's snapshot; the filter on the folder's date prunes every other day."""
+    return read_snapshots(spark, path).filter(F.col("date") == F.lit(day))

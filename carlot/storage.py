@@ -61,6 +61,20 @@ class Warehouse:
         df = reader.parquet(self.path(name))
         return df.select(*schema.fieldNames()) if schema is not None else df
 
+    def ensure(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
+        """Create an empty table with ``schema`` if it does not exist yet; return the table."""
+        if not self.exists(name):
+            writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(self.path(name))
+        return self.table(name, schema)
+
+    def append_new(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Insert-only merge: append the rows whose ``keys`` are not stored yet."""
+        stored = self.table(name).select(*keys)
+        return self.append(df.join(stored, keys, "left_anti"), name)
+
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Rebuild a table in full and return it read back from storage."""
         writer = df.write.mode("overwrite")

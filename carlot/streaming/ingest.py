@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carlot.jobs.load import load_batch, rebuild_wide_table
 from carlot.schemas import LANDING_LINES_SCHEMA, RAW_LISTING_COLUMNS, RAW_LISTING_SCHEMA
-from carlot.sources.landing import parse_lines
+from carlot.sources.landing import is_malformed, parse_lines
 from carlot.storage import Warehouse
 
 
@@ -111,6 +111,7 @@ def merge_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     else:
         stored = wh.spark.createDataFrame([], LANDING_LINES_SCHEMA)
     stored = stored.select("file_name", "line_no", "received_ms", "line")
+    # Each touched file's partition is rewritten whole, so its quarantine flags never go stale.
     stored_ms = stored.groupBy("file_name").agg(F.max("received_ms").alias("_stored_ms"))
     target = batch_latest.join(stored_ms, "file_name", "left").select(
         "file_name", F.greatest(F.col("_batch_ms"), F.coalesce(F.col("_stored_ms"), F.col("_batch_ms"))).alias("_target_ms"),
@@ -121,7 +122,7 @@ def merge_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         .join(F.broadcast(target), "file_name", "inner")
         .filter(F.col("received_ms") == F.col("_target_ms"))
         .dropDuplicates(["file_name", "line_no"])
-        .select("line_no", "received_ms", "line", "file_name")
+        .select("line_no", "received_ms", "line", is_malformed(F.col("line")).alias("malformed"), "file_name")
     )
     staged = wh.replace(merged, "work/landing_batch")
     wh.replace_partitions(staged, CURRENT_LINES, ["file_name"])
@@ -142,9 +143,9 @@ def current_landing_rows(wh: Warehouse) -> DataFrame:
 
 
 def current_landing_quarantine(wh: Warehouse) -> DataFrame:
-    """Lines of the current deliveries that are not JSON objects."""
-    current = wh.table(CURRENT_LINES).select("file_name", "line_no", "received_ms", "line")
-    return parse_lines(current).quarantine
+    """Lines of the current deliveries that are not JSON objects (flagged when merged)."""
+    current = wh.table(CURRENT_LINES)
+    return current.filter(F.col("malformed")).select("file_name", "line_no", "line", F.lit("malformed").alias("reason"))
 
 
 # Running counts -----------------------------------------------------------------

@@ -60,6 +60,8 @@ QUERIES = {
     "odometer_band_series": enrichment.odometer_band_series,
     "weekly_listing_summary": enrichment.weekly_listing_summary,
     "listing_days_on_market": quality.listing_days_on_market,
+    "listing_price_changes": quality.listing_price_changes,
+    "model_days_on_market": quality.model_days_on_market,
     "check_odometer_ceiling": quality.check_odometer_ceiling,
     "check_state_mean_between": quality.check_state_mean_between,
     "check_price_range": quality.check_price_range,
