@@ -110,3 +110,31 @@ def relationships_where(child: DataFrame, column: str, parent: DataFrame, field:
     keys = _where(child, from_condition).filter(F.col(column).isNotNull()).select(F.col(column).alias("key")).distinct()
     parents = _where(parent, to_condition).select(F.col(field).alias("key"))
     return keys.join(parents, "key", "left_anti")
+
+
+def relationships_many(child: DataFrame, relations: list[tuple]) -> DataFrame:
+    """Several referential checks over one scan of the child.
+
+    ``relations`` holds (name, child_column, parent, parent_column,
+    parent_condition).  Returns distinct (relation, key) pairs of non-NULL
+    child keys without a qualifying parent.
+    """
+    keys = (
+        child.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("relation"), F.col(column).cast("bigint").alias("key"))
+            for name, column, _, _, _ in relations
+        ])).alias("_k"))
+        .select("_k.relation", "_k.key")
+        .filter(F.col("key").isNotNull())
+        .distinct()
+    )
+    parents = None
+    for name, _, parent, field, condition in relations:
+        part = _where(parent, condition).select(F.lit(name).alias("relation"), F.col(field).cast("bigint").alias("key"))
+        parents = part if parents is None else parents.unionByName(part)
+    return keys.join(parents, ["relation", "key"], "left_anti")
+
+
+def side_counts(left: DataFrame, right: DataFrame, group_by: list[str]) -> DataFrame:
+    """Row counts per group on both sides (a missing side is 0), computed once for several rules."""
+    return _side_values(left, F.count(F.lit(1)), right, F.count(F.lit(1)), group_by, None)

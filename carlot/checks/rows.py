@@ -187,3 +187,70 @@ def unique_within_record(df, columns: list[str], ignore_row_if: str = "all_value
         raise ValueError("ignore_row_if must be all_values_are_missing or any_value_is_missing")
     distinct = F.size(F.array_distinct(F.array_compact(F.array(*cols))))
     return _where(df, row_condition).filter(~skip & (distinct < F.lit(len(columns))))
+
+
+def rule_violations(df: DataFrame, rules: dict[str, Column], tag: str = "rule") -> DataFrame:
+    """Evaluate several row rules in one pass: one output row per (row, violated rule).
+
+    Each rule is a violation predicate; a NULL predicate is not a violation.
+    The input is scanned once however many rules there are, instead of once
+    per rule.
+    """
+    names = F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()])
+    return df.select(F.explode(F.array_compact(names)).alias(tag), *df.columns)
+
+
+def violates_regex(column, regex: str, flags: str = "") -> Column:
+    """No match anywhere in the value."""
+    return ~regex_matches(column, regex, flags)
+
+
+def violates_not_regex(column, regex: str, flags: str = "") -> Column:
+    return regex_matches(column, regex, flags)
+
+
+def violates_regex_list(column, regexes: list[str], match_on: str = "any", flags: str = "") -> Column:
+    return ~_fold([regex_matches(column, r, flags) for r in regexes], match_on)
+
+
+def violates_not_regex_list(column, regexes: list[str], match_on: str = "any", flags: str = "") -> Column:
+    return ~_fold([~regex_matches(column, r, flags) for r in regexes], match_on)
+
+
+def violates_like(column, pattern: str) -> Column:
+    return ~_col(column).like(pattern)
+
+
+def violates_not_like(column, pattern: str) -> Column:
+    return _col(column).like(pattern)
+
+
+def violates_like_list(column, patterns: list[str], match_on: str = "any") -> Column:
+    return ~_fold([_col(column).like(p) for p in patterns], match_on)
+
+
+def violates_empty_string(column, trim_whitespace: bool = True) -> Column:
+    value = trim_unicode(_col(column)) if trim_whitespace else _col(column)
+    return value == F.lit("")
+
+
+def violates_length_between(column, min_value=None, max_value=None, strictly=False) -> Column:
+    return ~between(F.char_length(_col(column)), min_value, max_value, strictly)
+
+
+def violates_length_equal(column, value: int) -> Column:
+    return F.char_length(_col(column)) != F.lit(value)
+
+
+def violates_pair_greater(column_a, column_b, or_equal: bool = False) -> Column:
+    a, b = _col(column_a), _col(column_b)
+    return ~(a >= b if or_equal else a > b)
+
+
+def violates_pair_equal(column_a, column_b) -> Column:
+    return ~(_col(column_a) == _col(column_b))
+
+
+def violates_pair_in_set(column_a, column_b, pairs: list[tuple]) -> Column:
+    a, b = _col(column_a), _col(column_b)
+    return ~_fold([(a == F.lit(x)) & (b == F.lit(y)) for x, y in pairs], "any")

@@ -99,31 +99,33 @@ def check_forbidden_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_blank_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw cards whose suburb or variant is empty after trimming all white space."""
+    """Raw cards whose suburb or variant is empty after trimming all white space (one scan)."""
     cards = read_listing_cards(spark, data_dir)
-    return _tagged([(c, V.not_empty_string(cards, c)) for c in ("suburb", "type")], tag="column")
+    rules = {c: V.violates_empty_string(c) for c in ("suburb", "type")}
+    return V.rule_violations(cards, rules, tag="column")
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State codes outside 2 to 3 characters and years not 4 characters long (one scan)."""
     cards = read_listing_cards(spark, data_dir)
-    return _tagged([
-        ("state_length_between", V.value_lengths_between(cards, "state", 2, 3)),
-        ("year_length_equal", V.value_lengths_equal(cards, "year", 4)),
-    ])
+    return V.rule_violations(cards, {
+        "state_length_between": V.violates_length_between("state", 2, 3),
+        "year_length_equal": V.violates_length_equal("year", 4),
+    })
 
 
 def check_text_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regex and LIKE rules on raw price and distance text, single and list forms."""
+    """Regex and LIKE rules on raw price and distance text, single and list forms (one scan)."""
     cards = read_listing_cards(spark, data_dir).select("price", "odometer", "date")
-    return _tagged([
-        ("price_regex", V.match_regex(cards, "price", r"^\$[0-9]{1,3}(,[0-9]{3})*$")),
-        ("price_not_regex", V.not_match_regex(cards, "price", r"[A-Za-z]")),
-        ("odometer_regex_any", V.match_regex_list(cards, "odometer", ["km$", "^N/A$"], "any")),
-        ("odometer_not_regex_any", V.not_match_regex_list(cards, "odometer", ["^[0-9]", "km$"], "any")),
-        ("odometer_like", V.match_like(cards, "odometer", "%km")),
-        ("odometer_not_like", V.not_match_like(cards, "odometer", "0km")),
-        ("odometer_like_any", V.match_like_list(cards, "odometer", ["%km", "N/A"], "any")),
-    ])
+    return V.rule_violations(cards, {
+        "price_regex": V.violates_regex("price", r"^\$[0-9]{1,3}(,[0-9]{3})*$"),
+        "price_not_regex": V.violates_not_regex("price", r"[A-Za-z]"),
+        "odometer_regex_any": V.violates_regex_list("odometer", ["km$", "^N/A$"], "any"),
+        "odometer_not_regex_any": V.violates_not_regex_list("odometer", ["^[0-9]", "km$"], "any"),
+        "odometer_like": V.violates_like("odometer", "%km"),
+        "odometer_not_like": V.violates_not_like("odometer", "0km"),
+        "odometer_like_any": V.violates_like_list("odometer", ["%km", "N/A"], "any"),
+    })
 
 
 def listing_days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +144,15 @@ def model_days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering, equality and allowed-pair rules on listing spans (one pass)."""
     spans = listing_days_on_market(spark, data_dir)
     keys = ["year", "car_model", "type", "suburb", "state", "price", "odometer"]
-    return _tagged([
-        ("last_after_first", V.pair_greater(spans, "last_seen", "first_seen", or_equal=True)),
-        ("single_day_equal", V.pair_equal(spans, "last_seen", "first_seen", row_condition=F.col("days_seen") == 1)),
-        ("state_type_pair", V.pair_in_set(spans, "state", "type", [("NT", "NOT SPECIFIED"), ("NT", "GX")],
-                                          row_condition=F.col("state") == "NT")),
-    ]).select("rule", *keys)
+    return V.rule_violations(spans, {
+        "last_after_first": V.violates_pair_greater("last_seen", "first_seen", or_equal=True),
+        "single_day_equal": (F.col("days_seen") == 1) & V.violates_pair_equal("last_seen", "first_seen"),
+        "state_type_pair": (F.col("state") == "NT")
+        & V.violates_pair_in_set("state", "type", [("NT", "NOT SPECIFIED"), ("NT", "GX")]),
+    }).select("rule", *keys)
 
 
 def check_distinct_within_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,18 +296,26 @@ def reconcile_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date: raw against staged rows, as equal counts, a factor of two and fewer-rows-than."""
+    """Per date: raw against staged rows, as equal counts, a factor of two and fewer-rows-than.
+
+    Both sides are counted once; the three rules are columns over the counts.
+    """
     raw = read_listing_cards(spark, data_dir).select("date")
     staged = _staged(spark, data_dir).select(F.date_format("date", "yyyy-MM-dd").alias("date"))
-    equal = X.equal_rowcount(raw, staged, ["date"])
-    factor = X.row_count_equal_other(raw, staged, ["date"], factor=2).withColumn(
-        "failures", F.abs(F.col("left_value") - 2 * F.col("right_value")))
-    fewer = X.fewer_rows_than(staged, raw, ["date"]).select(
-        "date", F.col("right_value").alias("left_value"), F.col("left_value").alias("right_value"), "failures")
-    parts = [("equal_rowcount", equal), ("equal_times_factor", factor), ("fewer_rows_than", fewer)]
-    return _tagged([(n, df.select("date", "left_value", "right_value", "failures")) for n, df in parts]).select(
-        "date", "rule", F.col("left_value").cast("bigint").alias("raw_rows"),
-        F.col("right_value").cast("bigint").alias("staged_rows"), F.col("failures").cast("bigint").alias("failures"))
+    counts = X.side_counts(raw, staged, ["date"]).select(
+        "date", F.col("left_value").alias("raw_rows"), F.col("right_value").alias("staged_rows"))
+    raw_n, staged_n = F.col("raw_rows"), F.col("staged_rows")
+    rules = {
+        "equal_rowcount": F.abs(raw_n - staged_n),
+        "equal_times_factor": F.abs(raw_n - 2 * staged_n),
+        "fewer_rows_than": F.when(staged_n >= raw_n, staged_n - raw_n + 1).otherwise(F.lit(0)),
+    }
+    stacked = counts.select("date", "raw_rows", "staged_rows", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("rule"), value.cast("bigint").alias("failures")) for name, value in rules.items()
+    ])).alias("_r"))
+    return stacked.filter(F.col("_r.failures") > 0).select(
+        "date", F.col("_r.rule").alias("rule"), F.col("raw_rows").cast("bigint").alias("raw_rows"),
+        F.col("staged_rows").cast("bigint").alias("staged_rows"), F.col("_r.failures").alias("failures"))
 
 
 def reconcile_distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,16 +336,14 @@ def reconcile_car_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_fact_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact keys without a parent; locations only count as parents with both coordinates."""
+    """Fact keys without a parent (one scan of the fact); locations count only with both coordinates."""
     wh = built_warehouse(spark, data_dir)
-    fact = wh.table("listing_fact")
     located = F.col("geolocation.latitude").isNotNull() & F.col("geolocation.longitude").isNotNull()
-    return _tagged([
-        ("date_key", X.relationships_where(fact, "date_key", wh.table("date_dim"), "date_key")),
-        ("car_key", X.relationships_where(fact, "car_key", wh.table("car_dim"), "car_key")),
-        ("location_key", X.relationships_where(fact, "location_key", wh.table("location_dim"), "location_key",
-                                               to_condition=located)),
-    ], tag="relation")
+    return X.relationships_many(wh.table("listing_fact"), [
+        ("date_key", "date_key", wh.table("date_dim"), "date_key", None),
+        ("car_key", "car_key", wh.table("car_dim"), "car_key", None),
+        ("location_key", "location_key", wh.table("location_dim"), "location_key", located),
+    ])
 
 
 # Order, range and time checks ---------------------------------------------------
