@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carlot.operators.sizing import spread_small_scan
+
 # Unicode white space, newlines and no-break spaces included.
 TRIM_LEADING = r"(?U)^\s+"
 TRIM_TRAILING = r"(?U)\s+$"
@@ -197,7 +199,7 @@ def rule_violations(df: DataFrame, rules: dict[str, Column], tag: str = "rule")
     per rule.
     """
     names = F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()])
-    return df.select(F.explode(F.array_compact(names)).alias(tag), *df.columns)
+    return spread_small_scan(df).select(F.explode(F.array_compact(names)).alias(tag), *df.columns)
 
 
 def violates_regex(column, regex: str, flags: str = "") -> Column:

@@ -14,6 +14,7 @@ gives the same tables as loading the dates one by one, oldest first.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,17 +73,46 @@ def load_gazetteer(wh: Warehouse, gazetteer: DataFrame) -> DataFrame:
     return wh.replace(typed, "australian_suburbs")
 
 
-def _run_tests(tests, fail_on_error: bool, layer: str) -> list:
-    report = quality_report(tests)
-    if fail_on_error:
-        return enforce(report)
-    rows = report.collect()
+def _collect_report(tests, layer: str) -> list:
+    rows = quality_report(tests).collect()
     for row in rows:
         if row["should_warn"]:
             log.warning("data test %s/%s: %s failures (%s layer)", row["model"], row["test"], row["failures"], layer)
     return rows
 
 
+class _LayerTests:
+    """Runs each layer's data tests right after the layer is written.
+
+    With ``fail_on_error`` the tests run before the next layer starts and a
+    failure stops the load.  Otherwise they run as concurrent Spark jobs on a
+    background thread (they only read tables already written), overlapping
+    the next layer's work; the reports are gathered at the end of the load.
+    """
+
+    def __init__(self, enabled: bool, fail_on_error: bool):
+        self.enabled = enabled
+        self.fail_on_error = fail_on_error
+        self.pool = ThreadPoolExecutor(max_workers=2) if enabled and not fail_on_error else None
+        self.pending = []
+        self.reports: list = []
+
+    def run(self, tests, layer: str) -> None:
+        if not self.enabled:
+            return
+        if self.fail_on_error:
+            self.reports += enforce(quality_report(tests))
+        else:
+            self.pending.append(self.pool.submit(_collect_report, tests, layer))
+
+    def finish(self) -> list:
+        for future in self.pending:
+            self.reports += future.result()
+        if self.pool is not None:
+            self.pool.shutdown()
+        return self.reports
+
+
 def load_batch(
     wh: Warehouse,
     raw: DataFrame,
@@ -100,7 +130,7 @@ def load_batch(
     ``keep_raw`` truncates and rewrites the ``listings_raw`` table with the
     batch, as a daily load does; a backfill reads its source in place.
     """
-    reports: list = []
+    checks = _LayerTests(run_tests, fail_on_error)
     if keep_raw:
         raw = wh.replace(raw, "listings_raw")
 
@@ -117,8 +147,7 @@ def load_batch(
         "work/located",
     )
     locations_staging = wh.replace(located.select("suburb", "state", "latitude", "longitude"), "locations_staging")
-    if run_tests:
-        reports += _run_tests(staging_tests(staged, locations_staging), fail_on_error, "staging")
+    checks.run(staging_tests(staged, locations_staging), "staging")
 
     # Dimensions: append new natural keys, then read the tables back.
     starts = {name: _max_key(wh, name, key) for name, key in DIMENSION_KEYS.items()}
@@ -131,10 +160,7 @@ def load_batch(
         new_locations(located, location_dim, starts["location_dim"]), "work/new_locations"
     )
     location_dim = wh.append(fresh_locations.drop("known_from"), "location_dim")
-    if run_tests:
-        reports += _run_tests(
-            dimension_tests(date_dim, car_dim, location_dim) + coordinate_tests(location_dim), fail_on_error, "dimensions"
-        )
+    checks.run(dimension_tests(date_dim, car_dim, location_dim) + coordinate_tests(location_dim), "dimensions")
 
     # Fact: first sightings not yet stored.  Dimensions are broadcast when their
     # stored size is small (location pairs are bounded by the gazetteer).
@@ -155,14 +181,12 @@ def load_batch(
     small = wh.size_bytes("work/fact_candidates") <= DIMENSION_BROADCAST_BYTES
     added = wh.replace(unseen_facts(candidates, fact, small), "work/new_facts")
     fact = wh.append(by_date_key(added, wh.size_bytes("work/new_facts")), "listing_fact", partition_by=["date_key"])
-    if run_tests:
-        reports += _run_tests(fact_tests(fact), fail_on_error, "fact")
+    checks.run(fact_tests(fact), "fact")
 
     if rebuild_obt:
         obt = rebuild_wide_table(wh, as_of)
-        if run_tests:
-            reports += _run_tests(wide_table_tests(obt), fail_on_error, "wide table")
-    return BatchResult(added, reports)
+        checks.run(wide_table_tests(obt), "wide table")
+    return BatchResult(added, checks.finish())
 
 
 # New fact rows up to this stored size are written by plain hash partitioning on

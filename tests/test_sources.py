@@ -5,6 +5,8 @@ The HTML pages and JSON lines here are made up for the test.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from carlot.plans import sources as plans
 from carlot.schemas import LANDING_LINES_SCHEMA, RAW_LISTING_COLUMNS
 from carlot.session import scratch_path
 from carlot.sources import landing, pages, snapshots
-from carlot.sources.tables import read_listing_cards
+from carlot.sources.tables import read_listing_cards, read_result_pages
 
 CARD = """<a class="carListing" href="/car/1">
   <h3 class="carListing--title">2019 <strong class="mmv">Make Corolla <span class="variant">Ascent</span></strong></h3>
@@ -126,3 +128,14 @@ def test_union_of_sources_counts_every_row(spark, small_dir):
     assert per_source["result_pages"] == plans.extract_page_cards(spark, small_dir).count()
     assert per_source["landing_lines"] == plans.load_landing_files(spark, small_dir).count()
     assert union.columns[:8] == RAW_LISTING_COLUMNS
+
+
+def test_every_card_anchor_is_either_extracted_or_quarantined(spark, small_dir):
+    """Brute force over the stored pages: anchors whose class list holds the card token."""
+    pages_df = read_result_pages(spark, small_dir)
+    anchors = 0
+    for row in pages_df.select("html").collect():
+        for classes in re.findall(r'<a class="([^"]*)"', row.html):
+            anchors += "carListing" in classes.split()
+    good, bad = pages.extract_page_cards(pages_df)
+    assert good.count() + bad.count() == anchors
