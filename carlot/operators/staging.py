@@ -15,9 +15,9 @@ from carlot.schemas import RAW_LISTING_COLUMNS
 
 # Price text that marks an auction rather than an advertised price.
 AUCTION_PRICE = "For Auction"
-# Model spelling that is collapsed to one canonical model name.
-LAND_CRUISER_TEXT = "LAND CRUISER"
-LAND_CRUISER_MODEL = "LANDCRUISER"
+# Model spellings collapsed to one canonical model name: any upper-cased model
+# containing the key becomes the value, whatever else the name holds.
+MODEL_ALIASES = {"LAND CRUISER": "LANDCRUISER"}
 # Variant shown when a card carries none.
 UNSPECIFIED_VARIANT = "NOT SPECIFIED"
 
@@ -42,14 +42,30 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     )
 
 
-def canonical_text(df: DataFrame) -> DataFrame:
+def canonical_model(model: Column, variant: Column, aliases: dict[str, str], trim: bool = False) -> Column:
+    """The upper-cased model without the variant text, or its alias.
+
+    Every occurrence of the raw (upper-cased) variant is removed, before the
+    variant's parentheses are stripped and without trimming, so ``COROLLA
+    ASCENT`` with variant ``ASCENT`` becomes ``COROLLA `` with its space
+    unless ``trim`` is set.  A model containing an alias key becomes the
+    alias value.
+    """
+    cleaned = F.replace(model, variant, F.lit(""))
+    if trim:
+        cleaned = F.regexp_replace(F.regexp_replace(cleaned, LEADING_SPACE, ""), r"(?U)\s+$", "")
+    for key, value in reversed(list(aliases.items())):
+        cleaned = F.when(model.contains(key), F.lit(value)).otherwise(cleaned)
+    return cleaned
+
+
+def canonical_text(df: DataFrame, aliases: dict[str, str] | None = None, trim_model: bool = False) -> DataFrame:
     """Upper-case, strip units and canonicalise model, variant and suburb.
 
-    The model loses every occurrence of the raw (upper-cased) variant, before
-    the variant's parentheses are removed and without trimming, so
-    ``COROLLA ASCENT`` with variant ``ASCENT`` becomes ``COROLLA `` with its
-    space.  Any model spelled with ``LAND CRUISER`` becomes ``LANDCRUISER``.
-    The state is left exactly as displayed.
+    See :func:`canonical_model` for the model.  An empty variant becomes
+    ``NOT SPECIFIED``, otherwise it loses its parentheses; the suburb loses
+    parentheses and then all leading white space.  The state is left exactly
+    as displayed.
     """
     model = F.upper("car_model")
     variant = F.upper("type")
@@ -59,9 +75,7 @@ def canonical_text(df: DataFrame) -> DataFrame:
         F.translate("price", "$,", "").alias("price"),
         F.replace(F.replace(F.col("odometer"), F.lit("km"), F.lit("")), F.lit(","), F.lit("")).alias("odometer"),
         F.col("year"),
-        F.when(model.contains(LAND_CRUISER_TEXT), F.lit(LAND_CRUISER_MODEL))
-        .otherwise(F.replace(model, variant, F.lit("")))
-        .alias("car_model"),
+        canonical_model(model, variant, MODEL_ALIASES if aliases is None else aliases, trim_model).alias("car_model"),
         F.when(variant == F.lit(""), F.lit(UNSPECIFIED_VARIANT)).otherwise(F.translate(variant, "()", "")).alias("type"),
         F.regexp_replace(F.translate(suburb, "()", ""), LEADING_SPACE, "").alias("suburb"),
         F.col("state"),
@@ -113,7 +127,9 @@ def split_staged(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
-def stage_listings(raw: DataFrame, on_error: str = "fail") -> StagedListings:
+def stage_listings(
+    raw: DataFrame, on_error: str = "fail", aliases: dict[str, str] | None = None, trim_model: bool = False
+) -> StagedListings:
     """Clean raw cards into distinct typed listings.
 
     ``on_error="fail"`` aborts the job at the first card whose date or number
@@ -123,7 +139,7 @@ def stage_listings(raw: DataFrame, on_error: str = "fail") -> StagedListings:
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    cleaned = canonical_text(drop_incomplete(raw))
+    cleaned = canonical_text(drop_incomplete(raw), aliases, trim_model)
     typed = _typed_columns()
     reason = parse_failure_reason(typed)
     with_reason = cleaned.withColumn("reason", reason)

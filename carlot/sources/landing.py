@@ -86,7 +86,8 @@ def load_landing_files(lines: DataFrame, on_error: str = "quarantine") -> Loaded
 def land_raw_listings(wh: Warehouse, loaded: DataFrame, table: str = "listings_raw") -> DataFrame:
     """Write parsed rows into the raw table, replacing only the snapshot dates present."""
     with_day = loaded.withColumn("snapshot_date", F.date_format(snapshot_date("file_name"), "yyyy-MM-dd"))
-    return wh.replace_partitions(with_day, table, ["snapshot_date"])
+    # Gather each date's rows into few tasks (split again when one date is large).
+    return wh.replace_partitions(with_day.hint("rebalance", "snapshot_date"), table, ["snapshot_date"])
 
 
 def matching_files(lines: DataFrame, pattern: str, exclude: str | None = None) -> DataFrame:

@@ -121,3 +121,9 @@ def test_late_snapshot_only_adds_unseen_listings(spark, warehouse):
     assert after[(20000, 50000)] == first_dates[20000]
     assert after[(19000, 30000)] == first_dates[19000]
     assert len(after) == 5
+
+
+def test_model_aliases_and_trim_are_options(spark):
+    raw = spark.createDataFrame(SNAPSHOT_A[:1] + [SNAPSHOT_A[3]], RAW_LISTING_SCHEMA)
+    trimmed = stage_listings(raw, on_error="quarantine", trim_model=True, aliases={}).rows
+    assert sorted(r.car_model for r in trimmed.collect()) == ["COROLLA", "LAND CRUISER PRADO"]
