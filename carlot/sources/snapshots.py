@@ -35,3 +35,20 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 def read_snapshot_day(spark: SparkSession, path: str, day: str) -> DataFrame:
     """One scrape date's snapshot; the filter on the folder's date prunes every other day."""
     return read_snapshots(spark, path).filter(F.col("date") == F.lit(day))
+
+
+def read_files_like(
+    spark: SparkSession, folder: str, pattern: str, schema, fmt: str = "json", exclude: str | None = None
+) -> DataFrame:
+    """All files under ``folder`` whose name matches a case-insensitive LIKE pattern, as one table.
+
+    Each row carries its ``source_file``.  The filter is on the file-name
+    metadata column, which Spark evaluates per file, so files that do not
+    match are skipped rather than read and filtered row by row.
+    """
+    df = spark.read.schema(schema).format(fmt).option("recursiveFileLookup", "true").load(folder)
+    name = F.col("_metadata.file_name")
+    keep = name.ilike(pattern)
+    if exclude:
+        keep = keep & ~name.ilike(exclude)
+    return df.select("*", name.alias("source_file")).filter(keep)

@@ -5,14 +5,17 @@ The HTML pages and JSON lines here are made up for the test.
 
 from __future__ import annotations
 
+import json
 import re
+import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from carlot.functions import columns as C
 from carlot.plans import sources as plans
-from carlot.schemas import LANDING_LINES_SCHEMA, RAW_LISTING_COLUMNS
+from carlot.schemas import LANDING_LINES_SCHEMA, RAW_LISTING_COLUMNS, RAW_LISTING_SCHEMA
 from carlot.session import scratch_path
 from carlot.sources import landing, pages, snapshots
 from carlot.sources.tables import read_listing_cards, read_result_pages
@@ -139,3 +142,21 @@ def test_every_card_anchor_is_either_extracted_or_quarantined(spark, small_dir):
             anchors += "carListing" in classes.split()
     good, bad = pages.extract_page_cards(pages_df)
     assert good.count() + bad.count() == anchors
+
+
+def test_files_matching_a_name_pattern(spark):
+    # Delivered file names and rows are made up for the test.
+    folder = Path(tempfile.mkdtemp(prefix="carlot-pattern-"))
+    names = ["listings-2024-06-01-s000.json", "LISTINGS-2024-06-02-s001.json", "listings-2024-05-31-s000.json",
+             "notes-2024-06-01.json"]
+    for name in names:
+        day = name.split("-", 1)[1][:10]
+        (folder / name).write_text(json.dumps({"date": day, "price": "$1,000", "state": "NSW"}) + "\n")
+    got = snapshots.read_files_like(spark, str(folder), "LISTINGS-2024-06-%", RAW_LISTING_SCHEMA)
+    assert sorted((r.source_file, r.date) for r in got.collect()) == [
+        ("LISTINGS-2024-06-02-s001.json", "2024-06-02"),
+        ("listings-2024-06-01-s000.json", "2024-06-01"),
+    ]
+    minus = snapshots.read_files_like(spark, str(folder), "listings-%", RAW_LISTING_SCHEMA, exclude="%-s001.json")
+    assert sorted(r.source_file for r in minus.collect()) == [
+        "listings-2024-05-31-s000.json", "listings-2024-06-01-s000.json"]
