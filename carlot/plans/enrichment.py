@@ -95,13 +95,17 @@ def _calendar_years(spark, data_dir) -> DataFrame:
 
 
 def fiscal_year_dates(spark: SparkSession, data_dir: str, year_end_month: int = 12) -> DataFrame:
-    """52/53-week fiscal years (ending on the Saturday nearest 31 December) around the scrape period."""
-    return K.fiscal_year_dates(_calendar_years(spark, data_dir), "date_day", year_end_month, 1, 1)
+    """52/53-week fiscal years around the scrape period.
+
+    Years end on the Saturday nearest 31 December and are labelled with the
+    calendar year they end in.
+    """
+    return K.fiscal_year_dates(_calendar_years(spark, data_dir), "date_day", year_end_month, 1, shift_year=0)
 
 
 def fiscal_periods(spark: SparkSession, data_dir: str, year_end_month: int = 12) -> DataFrame:
-    """Retail 4-5-4 fiscal periods around the scrape period."""
-    return K.fiscal_periods(_calendar_years(spark, data_dir), "date_day", year_end_month, 1, 1)
+    """Retail 4-5-4 fiscal periods of the fiscal years around the scrape period."""
+    return K.fiscal_periods(_calendar_years(spark, data_dir), "date_day", year_end_month, 1, shift_year=0)
 
 
 def odometer_band_series(spark: SparkSession, data_dir: str) -> DataFrame:
