@@ -71,9 +71,15 @@ def mutually_exclusive_ranges(df, lower: str, upper: str, partition_by: list[str
     bound must be at or above the upper bound (``allowed``), equal to it
     (``not_allowed``) or above it (``required``).
     """
-    partition_by = partition_by or []
-    w = Window.partitionBy(*partition_by).orderBy(F.col(lower).asc(), F.col(upper).asc())
-    rows = df.select("*", F.lead(F.col(lower)).over(w).alias("_next_lower"), F.lead(F.lit(1)).over(w).alias("_has_next"))
+    order = [F.col(lower).asc(), F.col(upper).asc()]
+    if partition_by:
+        w = Window.partitionBy(*partition_by).orderBy(*order)
+        rows = df.select("*", F.lead(F.col(lower)).over(w).alias("_next_lower"), F.lead(F.lit(1)).over(w).alias("_has_next"))
+    else:
+        numbered = ranked(df, order, rank_col="_row")
+        following = numbered.select(
+            (F.col("_row") - 1).alias("_row"), F.col(lower).alias("_next_lower"), F.lit(1).alias("_has_next"))
+        rows = numbered.join(following, "_row", "left").drop("_row")
     lo, hi, nxt = F.col(lower), F.col(upper), F.col("_next_lower")
     size_ok = lo <= hi if zero_length_range_allowed else lo < hi
     rule = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]

@@ -120,3 +120,16 @@ def test_stat_checks(spark):
     with_w = df.withColumn("w", F.lit(1))
     assert rows(G.multicolumn_sum_equal(with_w, ["v", "w"], 17)) == []
     assert rows(G.multicolumn_sum_equal(with_w, ["v", "w"], 18)) == [(17, 18)]
+
+
+def test_ungrouped_ranges_use_distributed_numbering(spark):
+    d = dt.date
+    df = spark.createDataFrame(
+        [(d(2024, 1, 1), d(2024, 1, 5)), (d(2024, 1, 4), d(2024, 1, 6)), (d(2024, 1, 9), d(2024, 1, 9)),
+         (d(2024, 1, 10), d(2024, 1, 12))],
+        "lo date, hi date",
+    )
+    assert rows(O.mutually_exclusive_ranges(df, "lo", "hi")) == [
+        (d(2024, 1, 1), d(2024, 1, 5)), (d(2024, 1, 9), d(2024, 1, 9))]
+    assert rows(O.mutually_exclusive_ranges(df, "lo", "hi", gaps="required", zero_length_range_allowed=True)) == [
+        (d(2024, 1, 1), d(2024, 1, 5))]
