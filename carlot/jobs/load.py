@@ -45,8 +45,6 @@ from carlot.storage import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Bound on dimension rows below which dimensions and the per-model averages are broadcast.
-DIMENSION_BROADCAST_ROWS = 2_000_000
 # Bound on a stored dimension's compressed size below which it is broadcast.
 DIMENSION_BROADCAST_BYTES = 64 * 1024 * 1024
 

@@ -28,10 +28,6 @@ PARSED_FIELDS = ["date", "price", "odometer", "year"]
 LEADING_SPACE = r"(?U)^\s+"
 
 
-class CastError(ValueError):
-    """Raised when a listing fails to parse and quarantine was not requested."""
-
-
 def drop_incomplete(raw: DataFrame) -> DataFrame:
     """Keep cards with all eight fields, an advertised price and a distance in km.
 

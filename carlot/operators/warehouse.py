@@ -118,13 +118,6 @@ def unseen_facts(candidates: DataFrame, fact: DataFrame, candidates_are_small: b
     return candidates.join(fact.select(*FACT_IDENTITY), FACT_IDENTITY, "left_anti")
 
 
-def new_fact_rows(
-    resolved: DataFrame, date_dim: DataFrame, car_dim: DataFrame, fact: DataFrame
-) -> DataFrame:
-    """First sightings of (car, location, price, odometer) tuples absent from the fact."""
-    return unseen_facts(fact_candidates(resolved, date_dim, car_dim), fact, candidates_are_small=False)
-
-
 def recent_fact(fact: DataFrame, date_dim: DataFrame, as_of, months: int = 3) -> DataFrame:
     """Fact rows dated on or after ``as_of`` minus ``months`` calendar months (no upper bound).
 

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carlot.schemas import CAR_DIM_SCHEMA, DATE_DIM_SCHEMA, LISTING_FACT_SCHEMA, LOCATION_DIM_SCHEMA
+from carlot.schemas import (
+    CAR_DIM_SCHEMA,
+    DATE_DIM_SCHEMA,
+    LISTING_FACT_SCHEMA,
+    LOCATION_DIM_SCHEMA,
+    STAGED_LISTING_SCHEMA,
+)
 
 # Declared schemas of the star schema, applied whenever those tables are read
 # (partition columns would otherwise come back with inferred types).
@@ -23,6 +29,7 @@ DECLARED_SCHEMAS = {
     "car_dim": CAR_DIM_SCHEMA,
     "location_dim": LOCATION_DIM_SCHEMA,
     "listing_fact": LISTING_FACT_SCHEMA,
+    "listings_staging": STAGED_LISTING_SCHEMA,
 }
 
 
