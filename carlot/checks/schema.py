@@ -64,3 +64,8 @@ def schema_drift(spark: SparkSession, tables: dict[str, DataFrame], contracts: d
 def column_count_between(df: DataFrame, min_value: int | None = None, max_value: int | None = None) -> bool:
     n = len(df.columns)
     return (min_value is None or n >= min_value) and (max_value is None or n <= max_value)
+
+
+def column_count_equal(df: DataFrame, other: DataFrame) -> bool:
+    """True when two tables have the same number of columns."""
+    return len(df.columns) == len(other.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carlot.checks import aggregates as G
 from carlot.checks import reconcile as X
 from carlot.checks import timeseries as O
-from carlot.checks.schema import column_count_between
+from carlot.checks.schema import column_count_between, column_count_equal
 from carlot.functions import calendars as K
 from carlot.functions import columns as C
 from carlot.operators.reshape import deduplicate, latest_per_key
@@ -77,6 +77,7 @@ def test_small_check_forms(spark):
     assert X.row_count_equal_other(child, other, factor=2).count() == 1
     assert [r.n_rows for r in G.row_count_between(child, 1, 2).collect()] == [3]
     assert column_count_between(parent, 1, 2) and not column_count_between(parent, 3)
+    assert column_count_equal(parent, parent) and not column_count_equal(parent, child)
     stamps = spark.createDataFrame([("a", dt.date(2024, 6, 20)), ("b", dt.date(2024, 6, 29)), ("b", dt.date(2024, 7, 9))],
                                    "g string, d date")
     assert [r.g for r in O.recency(stamps, "d", "day", 2, dt.date(2024, 6, 30), ["g"]).collect()] == ["a"]
