@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from carlot.jobs.load import rebuild_wide_table
-from carlot.operators.warehouse import wide_table
+from carlot.operators.warehouse import unseen_facts, wide_table
 from carlot.plans import dashboard, pipeline, quality
 from carlot.plans.context import REPORT_DATE, built_warehouse
 
@@ -33,3 +33,15 @@ def test_wide_table_prunes_old_fact_partitions(spark, small_dir):
                                 wh.table("location_dim"), REPORT_DATE))
     assert "dynamicpruningexpression(date_key" in plan
     assert "SinglePartition" not in plan
+
+
+def test_small_batches_probe_the_fact_without_shuffling_it(spark, small_dir):
+    wh = built_warehouse(spark, small_dir)
+    fact = wh.table("listing_fact")
+    candidates = fact.limit(5)
+    small_plan = plan_text(unseen_facts(candidates, fact, candidates_are_small=True))
+    assert "BroadcastHashJoin" in small_plan and "LeftSemi" in small_plan
+    assert "Exchange hashpartitioning" not in small_plan
+    large_plan = plan_text(unseen_facts(candidates, fact, candidates_are_small=False))
+    assert "LeftAnti" in large_plan
+    assert unseen_facts(candidates, fact, True).count() == 0
