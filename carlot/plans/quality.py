@@ -43,7 +43,7 @@ def _tagged(parts: list[tuple[str, DataFrame]], tag: str = "rule") -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def v(name: str) -> Column:
+def rule_value(name: str) -> Column:
     """The value column of one rule in a fused statistics aggregate."""
     return F.col(f"_v_{name}")
 
@@ -174,13 +174,13 @@ def check_price_stats_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile(price, F.lit(0.9)).alias("_v_p90"),
     )
     rules = {
-        "min": V.between(v("min"), 1000, None),
-        "max": V.between(v("max"), None, 150000),
-        "sum": V.between(v("sum"), 1, 10**12),
-        "mean": V.between(v("mean"), 8000, 90000),
-        "stdev": V.between(v("stdev"), None, 40000),
-        "median": V.between(v("median"), 5000, 90000),
-        "p90": V.between(v("p90"), None, 120000),
+        "min": V.between(rule_value("min"), 1000, None),
+        "max": V.between(rule_value("max"), None, 150000),
+        "sum": V.between(rule_value("sum"), 1, 10**12),
+        "mean": V.between(rule_value("mean"), 8000, 90000),
+        "stdev": V.between(rule_value("stdev"), None, 40000),
+        "median": V.between(rule_value("median"), 5000, 90000),
+        "p90": V.between(rule_value("p90"), None, 120000),
     }
     return _failing_stats(grouped, ["car_model"], {k: F.coalesce(ok, F.lit(True)) for k, ok in rules.items()})
 
@@ -200,11 +200,11 @@ def check_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "_v_price_unique_share",
     )
     rules = {
-        "state_count_equal": v("state_count_equal") == 8,
-        "state_count_above": v("state_count_above") > 6,
-        "state_count_below": v("state_count_below") < 9,
-        "suburb_count_between": V.between(v("suburb_count_between"), 50, 100000),
-        "price_unique_share": V.between(v("price_unique_share"), 0.001, 0.5),
+        "state_count_equal": rule_value("state_count_equal") == 8,
+        "state_count_above": rule_value("state_count_above") > 6,
+        "state_count_below": rule_value("state_count_below") < 9,
+        "suburb_count_between": V.between(rule_value("suburb_count_between"), 50, 100000),
+        "price_unique_share": V.between(rule_value("price_unique_share"), 0.001, 0.5),
     }
     return _failing_stats(grouped, ["date"], {k: F.coalesce(ok, F.lit(True)) for k, ok in rules.items()})
 
