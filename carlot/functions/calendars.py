@@ -181,8 +181,9 @@ def next_month_number(as_of) -> Column:
 
 
 def today_in(zone: str, now_utc) -> Column:
-    """The calendar date in ``zone`` at the UTC instant ``now_utc``."""
-    return F.to_date(F.from_utc_timestamp(F.lit(now_utc).cast("timestamp"), zone))
+    """The calendar date in ``zone`` at ``now_utc`` (UTC wall-clock time), whatever the session time zone."""
+    wall = F.lit(str(now_utc)).cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), wall))
 
 
 def periods_since(d, as_of, period: str = "day") -> Column:
