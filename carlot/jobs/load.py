@@ -24,7 +24,7 @@ from carlot.checks.core import enforce, quality_report
 from carlot.checks.warehouse import coordinate_tests, dimension_tests, fact_tests, staging_tests, wide_table_tests
 from carlot.operators.keys import current_max_key
 from carlot.operators.sizing import spread_small_scan
-from carlot.operators.staging import dedupe_gazetteer, geocode, seen_locations, split_staged, stage_listings
+from carlot.operators.staging import dedupe_gazetteer, geocode, seen_from, split_staged, stage_listings
 from carlot.operators.warehouse import (
     fact_candidates,
     new_cars,
@@ -132,7 +132,7 @@ def load_batch(
     if keep_raw:
         raw = wh.replace(raw, "listings_raw")
 
-    # Staging layer: one pass over the raw cards gives staged rows and quarantine.
+    # Staging layer: one pass over the raw cards gives staged rows, quarantine and the suburbs seen.
     combined = wh.replace(stage_listings(spread_small_scan(raw), on_error=on_error).combined, "work/staged_all")
     staged_rows, quarantined = split_staged(combined)
     staged = wh.replace(staged_rows, "listings_staging")
@@ -141,7 +141,7 @@ def load_batch(
     if wh.size_bytes("australian_suburbs") <= DIMENSION_BROADCAST_BYTES:
         gazetteer_best = F.broadcast(gazetteer_best)
     located = wh.replace(
-        geocode(seen_locations(raw), gazetteer_best).select("suburb", "state", "first_date", "latitude", "longitude"),
+        geocode(seen_from(combined), gazetteer_best).select("suburb", "state", "first_date", "latitude", "longitude"),
         "work/located",
     )
     locations_staging = wh.replace(located.select("suburb", "state", "latitude", "longitude"), "locations_staging")

@@ -7,11 +7,12 @@ over the scan; the only shuffle is the final whole-row ``DISTINCT``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlot.schemas import RAW_LISTING_COLUMNS
+from carlot.schemas import RAW_LISTING_COLUMNS, STAGED_LISTING_SCHEMA
 
 # Price text that marks an auction rather than an advertised price.
 AUCTION_PRICE = "For Auction"
@@ -28,14 +29,19 @@ PARSED_FIELDS = ["date", "price", "odometer", "year"]
 LEADING_SPACE = r"(?U)^\s+"
 
 
-def drop_incomplete(raw: DataFrame) -> DataFrame:
-    """Keep cards with all eight fields, an advertised price and a distance in km.
+def is_complete(prefix: str = "") -> Column:
+    """A card with all eight fields, an advertised price and a distance in km (never NULL).
 
     Case-sensitive; an empty string is not NULL.
     """
-    return raw.dropna(how="any", subset=RAW_LISTING_COLUMNS).filter(
-        (F.col("price") != F.lit(AUCTION_PRICE)) & F.col("odometer").endswith("km")
-    )
+    present = reduce(lambda a, b: a & b, [F.col(prefix + c).isNotNull() for c in RAW_LISTING_COLUMNS])
+    usable = (F.col(prefix + "price") != F.lit(AUCTION_PRICE)) & F.col(prefix + "odometer").endswith("km")
+    return F.coalesce(present & usable, F.lit(False))
+
+
+def drop_incomplete(raw: DataFrame) -> DataFrame:
+    """Keep only complete cards (see :func:`is_complete`)."""
+    return raw.filter(is_complete())
 
 
 def canonical_model(model: Column, variant: Column, aliases: dict[str, str], trim: bool = False) -> Column:
@@ -98,47 +104,60 @@ def parse_failure_reason(typed: dict[str, Column]) -> Column:
 
 @dataclass
 class StagedListings:
-    """Distinct typed listings and the quarantined raw cards.
-
-    ``combined`` is the single aggregate both are selected from: one pass over
-    the raw cards and one shuffle yield the distinct staged rows and, for the
-    cards that failed to parse, their distinct raw values with ``n_rows``
-    repeats.  Materialise it once and select both from the stored copy.
+    """Distinct typed listings, quarantined raw cards and the suburbs seen, from one pass.
+
+    ``combined`` is the single aggregate all three are selected from.  Each
+    raw card contributes up to two entries: its staging group (complete cards
+    only: the typed row, or its raw values when a field does not parse) and
+    its seen-location group (any card with a suburb: the upper-cased suburb
+    and the state, with the first scrape date).  One scan of the raw cards and
+    one shuffle, combined map-side, yield everything a load needs from them.
+    Materialise ``combined`` once and select the parts from the stored copy.
     """
 
     rows: DataFrame
     quarantine: DataFrame
+    seen: DataFrame
     combined: DataFrame
 
 
 STAGED_COLUMNS = ["date", "price", "odometer", "year", "car_model", "type", "suburb", "state"]
+STAGED_PART = "staged"
+SEEN_PART = "seen"
 
 
 def split_staged(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(staged rows, quarantined raw cards) from the combined staging aggregate."""
-    rows = combined.filter(F.col("reason").isNull()).select(*STAGED_COLUMNS)
-    quarantine = combined.filter(F.col("reason").isNotNull()).select(
+    staged = combined.filter(F.col("part") == F.lit(STAGED_PART))
+    rows = staged.filter(F.col("reason").isNull()).select(*STAGED_COLUMNS)
+    quarantine = staged.filter(F.col("reason").isNotNull()).select(
         *[F.col(f"_raw_{c}").alias(c) for c in RAW_LISTING_COLUMNS], "reason", "n_rows"
     )
     return rows, quarantine
 
 
+def seen_from(combined: DataFrame) -> DataFrame:
+    """Distinct (upper(suburb), state) of raw cards with a suburb, with their first scrape date."""
+    return combined.filter(F.col("part") == F.lit(SEEN_PART)).select("suburb", "state", "first_date")
+
+
 def stage_listings(
     raw: DataFrame, on_error: str = "fail", aliases: dict[str, str] | None = None, trim_model: bool = False
 ) -> StagedListings:
     """Clean raw cards into distinct typed listings.
 
-    ``on_error="fail"`` aborts the job at the first card whose date or number
-    does not parse (raised inside the tasks, no extra pass over the data);
-    ``on_error="quarantine"`` routes such cards, with their raw values and the
-    failing field, to ``quarantine`` and keeps going.
+    ``on_error="fail"`` aborts the job at the first complete card whose date
+    or number does not parse (raised inside the tasks, no extra pass over the
+    data); ``on_error="quarantine"`` routes such cards, with their raw values
+    and the failing field, to ``quarantine`` and keeps going.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    cleaned = canonical_text(drop_incomplete(raw), aliases, trim_model)
+    cleaned = canonical_text(raw, aliases, trim_model)
     typed = _typed_columns()
-    reason = parse_failure_reason(typed)
-    with_reason = cleaned.withColumn("reason", reason)
+    with_reason = cleaned.withColumn("_complete", is_complete("_raw_")).withColumn(
+        "reason", F.when(F.col("_complete"), parse_failure_reason(typed))
+    )
     if on_error == "fail":
         failure = F.concat(
             F.lit("listing card does not parse: field "),
@@ -150,14 +169,29 @@ def stage_listings(
         )
         with_reason = with_reason.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(failure)))
     good = F.col("reason").isNull()
-    keyed = with_reason.select(
+    value_types = {f.name: f.dataType for f in STAGED_LISTING_SCHEMA.fields}
+    staged_entry = F.when(F.col("_complete"), F.struct(
+        F.lit(STAGED_PART).alias("part"),
         *[F.when(good, typed[c] if c in typed else F.col(c)).alias(c) for c in STAGED_COLUMNS],
-        "reason",
+        F.col("reason").alias("reason"),
         *[F.when(~good, F.col(f"_raw_{c}")).alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
+    ))
+    seen_entry = F.when(F.col("_raw_suburb").isNotNull(), F.struct(
+        F.lit(SEEN_PART).alias("part"),
+        *[(F.upper(F.col("_raw_suburb")) if c == "suburb" else F.col("_raw_state") if c == "state"
+           else F.lit(None).cast(value_types[c])).alias(c) for c in STAGED_COLUMNS],
+        F.lit(None).cast("string").alias("reason"),
+        *[F.lit(None).cast("string").alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
+    ))
+    entries = with_reason.select(
+        F.explode(F.array_compact(F.array(staged_entry, seen_entry))).alias("_e"), F.col("_raw_date").alias("_seen_on")
+    )
+    keys = ["part", *STAGED_COLUMNS, "reason", *[f"_raw_{c}" for c in RAW_LISTING_COLUMNS]]
+    combined = entries.select("_e.*", "_seen_on").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("_seen_on").alias("first_date")
     )
-    combined = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n_rows"))
     rows, quarantine = split_staged(combined)
-    return StagedListings(rows, quarantine, combined)
+    return StagedListings(rows, quarantine, seen_from(combined), combined)
 
 
 def dedupe_gazetteer(gazetteer: DataFrame) -> DataFrame:
