@@ -106,10 +106,15 @@ class _LayerTests:
     def finish(self) -> list:
         for future in self.pending:
             self.reports += future.result()
-        if self.pool is not None:
-            self.pool.shutdown()
+        self.close()
         return self.reports
 
+    def close(self) -> None:
+        """Stop the background tests (used when the load itself fails)."""
+        if self.pool is not None:
+            self.pool.shutdown(wait=True, cancel_futures=True)
+            self.pool = None
+
 
 def load_batch(
     wh: Warehouse,
@@ -129,6 +134,14 @@ def load_batch(
     batch, as a daily load does; a backfill reads its source in place.
     """
     checks = _LayerTests(run_tests, fail_on_error)
+    try:
+        return _load_layers(wh, raw, as_of, checks, on_error, keep_raw, rebuild_obt)
+    finally:
+        checks.close()
+
+
+def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_error: str, keep_raw: bool,
+                 rebuild_obt: bool) -> BatchResult:
     if keep_raw:
         raw = wh.replace(raw, "listings_raw")
 
