@@ -5,7 +5,10 @@ time: first by the date a natural key was first seen, then by the natural key
 itself.  Instead of one global ``row_number`` window (which plans a single
 partition), rows are numbered within their first-seen date in parallel and
 shifted by the cumulative count of earlier dates.  The offsets table holds one
-row per date, so it is tiny and is broadcast back.
+row per date, so it is tiny and is broadcast back.  The largest numbering
+group is the first date of a backfill, which introduces most dimension rows;
+dimensions are bounded by their domains (days, gazetteer entries, car
+variants), not by the number of listings, so that group stays small.
 """
 
 from __future__ import annotations

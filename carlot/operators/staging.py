@@ -234,3 +234,21 @@ def geocode(seen: DataFrame, gazetteer_best: DataFrame) -> DataFrame:
 def stage_locations(raw: DataFrame, gazetteer_best: DataFrame) -> DataFrame:
     """Geocoded (suburb, state) pairs seen in raw cards, one row per known pair."""
     return geocode(seen_locations(raw), gazetteer_best).select("suburb", "state", "latitude", "longitude")
+
+
+def gazetteer_coverage(raw: DataFrame, gazetteer_best: DataFrame) -> DataFrame:
+    """Per scrape date and state: raw cards with a suburb, and the share that resolve to a gazetteer entry.
+
+    Matching is exactly as geocoding does it (upper-cased raw suburb, state as
+    displayed), so the share shows how many cards can reach the location
+    dimension.  The gazetteer side is a fixed reference list, broadcast by the
+    caller after a size check.
+    """
+    keyed = gazetteer_best.select("suburb", "state", F.lit(True).alias("_known"))
+    cards = raw.filter(F.col("suburb").isNotNull()).select("date", F.upper("suburb").alias("suburb"), "state")
+    return (
+        cards.join(keyed, ["suburb", "state"], "left")
+        .groupBy("date", "state")
+        .agg(F.count(F.lit(1)).alias("cards"), F.count_if(F.col("_known").isNotNull()).alias("resolved"))
+        .select("date", "state", "cards", "resolved", (F.col("resolved") / F.col("cards")).alias("resolved_share"))
+    )

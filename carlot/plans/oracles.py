@@ -80,6 +80,7 @@ ORACLE_FILES = {
     "listing_days_on_market": "listing_days_on_market",
     "listing_price_changes": "listing_price_changes",
     "model_days_on_market": "model_days_on_market",
+    "gazetteer_coverage": "gazetteer_coverage",
     "check_odometer_ceiling": "check_odometer_ceiling",
     "check_state_mean_between": "check_state_mean_between",
     "check_price_range": "check_price_range",

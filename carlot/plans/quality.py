@@ -22,6 +22,9 @@ from carlot.checks import timeseries as O
 from carlot.checks.schema import schema_drift
 from carlot.operators.listings import days_on_market, days_on_market_by_model, price_changes
 from carlot.operators.reshape import pivot
+from carlot.operators.sizing import bounded_broadcast
+from carlot.operators.staging import dedupe_gazetteer
+from carlot.operators.staging import gazetteer_coverage as coverage_of
 from carlot.plans.context import REPORT_DATE, built_warehouse
 from carlot.schemas import RAW_TABLE_CONTRACTS, STATE_CODES
 from carlot.sources.tables import read_gazetteer, read_listing_cards, read_table
@@ -143,6 +146,12 @@ def model_days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_on_market_by_model(listing_days_on_market(spark, data_dir))
 
 
+def gazetteer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of raw cards per scrape date and state whose suburb resolves to a gazetteer entry."""
+    gazetteer = bounded_broadcast(dedupe_gazetteer(read_gazetteer(spark, data_dir)))
+    return coverage_of(read_listing_cards(spark, data_dir), gazetteer)
+
+
 def check_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering, equality and allowed-pair rules on listing spans (one pass)."""
     spans = listing_days_on_market(spark, data_dir)
