@@ -84,3 +84,19 @@ def days_on_market_by_model(spans: DataFrame) -> DataFrame:
         F.avg("days_seen").alias("mean_days_seen"),
         (F.count_if(F.col("days_seen") == 1) / F.count(F.lit(1))).alias("single_day_share"),
     )
+
+
+def days_to_sell_by_model(spans: DataFrame, last_scrape_day) -> DataFrame:
+    """Per model: listing values that stopped appearing before the last scrape day, and their time on market.
+
+    Days on market is the calendar span from first to last sighting,
+    inclusive.  Values still advertised on the last scrape day are left out:
+    they have not left the market yet.
+    """
+    gone = spans.filter(F.col("last_seen") < F.lit(last_scrape_day))
+    listed = F.datediff(F.col("last_seen"), F.col("first_seen")) + 1
+    return gone.groupBy("car_model").agg(
+        F.count(F.lit(1)).alias("removed_listings"),
+        F.percentile(listed, F.lit(0.5)).alias("median_days_listed"),
+        F.avg(listed).alias("mean_days_listed"),
+    )

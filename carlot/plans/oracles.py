@@ -81,6 +81,7 @@ ORACLE_FILES = {
     "listing_price_changes": "listing_price_changes",
     "model_days_on_market": "model_days_on_market",
     "gazetteer_coverage": "gazetteer_coverage",
+    "days_to_sell_by_model": "days_to_sell_by_model",
     "check_odometer_ceiling": "check_odometer_ceiling",
     "check_state_mean_between": "check_state_mean_between",
     "check_price_range": "check_price_range",

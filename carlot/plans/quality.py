@@ -20,7 +20,7 @@ from carlot.checks import reconcile as X
 from carlot.checks import rows as V
 from carlot.checks import timeseries as O
 from carlot.checks.schema import schema_drift
-from carlot.operators.listings import days_on_market, days_on_market_by_model, price_changes
+from carlot.operators.listings import days_on_market, days_on_market_by_model, days_to_sell_by_model, price_changes
 from carlot.operators.reshape import pivot
 from carlot.operators.sizing import bounded_broadcast
 from carlot.operators.staging import dedupe_gazetteer
@@ -146,6 +146,13 @@ def model_days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_on_market_by_model(listing_days_on_market(spark, data_dir))
 
 
+def days_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long listings of each model stay on the market before they disappear."""
+    staged = _staged(spark, data_dir)
+    last_day = staged.agg(F.max("date")).first()[0]
+    return days_to_sell_by_model(days_on_market(staged), last_day)
+
+
 def gazetteer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of raw cards per scrape date and state whose suburb resolves to a gazetteer entry."""
     gazetteer = bounded_broadcast(dedupe_gazetteer(read_gazetteer(spark, data_dir)))

@@ -59,6 +59,7 @@ QUERIES = {
     "listing_price_changes": quality.listing_price_changes,
     "model_days_on_market": quality.model_days_on_market,
     "gazetteer_coverage": quality.gazetteer_coverage,
+    "days_to_sell_by_model": quality.days_to_sell,
     "check_odometer_ceiling": quality.check_odometer_ceiling,
     "check_state_mean_between": quality.check_state_mean_between,
     "check_price_range": quality.check_price_range,
