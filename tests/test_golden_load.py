@@ -10,10 +10,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from carlot.jobs.load import apply_snapshot, load_gazetteer, rebuild_wide_table
+from carlot.jobs.load import apply_snapshot, build_warehouse, load_gazetteer, rebuild_wide_table
 from carlot.operators.staging import stage_listings
+from carlot.plans.context import built_warehouse
+from carlot.plans.pipeline import warehouse_before
 from carlot.schemas import GAZETTEER_SCHEMA, RAW_LISTING_SCHEMA
 from carlot.session import scratch_path
+from carlot.sources.tables import read_gazetteer, read_listing_cards
 from carlot.storage import Warehouse
 
 GAZETTEER = [
@@ -127,3 +130,15 @@ def test_model_aliases_and_trim_are_options(spark):
     raw = spark.createDataFrame(SNAPSHOT_A[:1] + [SNAPSHOT_A[3]], RAW_LISTING_SCHEMA)
     trimmed = stage_listings(raw, on_error="quarantine", trim_model=True, aliases={}).rows
     assert sorted(r.car_model for r in trimmed.collect()) == ["COROLLA", "LAND CRUISER PRADO"]
+
+
+def test_key_prefix_equals_loading_only_earlier_days(spark, small_dir):
+    day = dt.date(2024, 6, 10)
+    prefix = warehouse_before(spark, built_warehouse(spark, small_dir), day)
+    earlier = Warehouse(spark, scratch_path(spark, "earlier-days"))
+    cards = read_listing_cards(spark, small_dir).filter(F.col("date") < day.isoformat())
+    build_warehouse(earlier, cards, read_gazetteer(spark, small_dir), day, run_tests=False)
+    for name in ("date_dim", "car_dim", "location_dim", "listing_fact"):
+        got = sorted((tuple(r) for r in prefix.table(name).collect()), key=repr)
+        want = sorted((tuple(r) for r in earlier.table(name).collect()), key=repr)
+        assert got == want, name
