@@ -35,8 +35,9 @@ def load_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files loaded into the raw table (latest delivery per file), read back."""
     loaded = landing.load_landing_files(read_landing_lines(spark, data_dir))
     wh = fresh_warehouse(spark, "landing")
-    wh.replace(loaded.quarantine, "quarantine/load_landing_files")
-    return landing.land_raw_listings(wh, loaded.rows).select(*LANDED_COLUMNS)
+    rows, quarantine = landing.split_parsed(wh.replace(loaded.parsed, "work/landing_parsed"))
+    wh.replace(quarantine, "quarantine/load_landing_files")
+    return landing.land_raw_listings(wh, rows).select(*LANDED_COLUMNS)
 
 
 def latest_file_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,22 @@ def is_malformed(line) -> F.Column:
 
 @dataclass
 class LoadedLines:
+    """Parsed rows and quarantined lines, both selected from ``parsed``.
+
+    ``parsed`` holds every non-blank line once, with its fields and a
+    ``malformed`` flag; materialise it once when both outputs are written.
+    """
+
     rows: DataFrame
     quarantine: DataFrame
+    parsed: DataFrame
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) from parsed lines."""
+    rows = parsed.filter(~F.col("malformed")).select("file_name", "line_no", *RAW_LISTING_COLUMNS)
+    quarantine = parsed.filter(F.col("malformed")).select("file_name", "line_no", "line", F.lit("malformed").alias("reason"))
+    return rows, quarantine
 
 
 def parse_lines(lines: DataFrame, on_error: str = "quarantine") -> LoadedLines:
@@ -65,17 +79,19 @@ def parse_lines(lines: DataFrame, on_error: str = "quarantine") -> LoadedLines:
     doc = F.try_parse_json(F.col("line"))
     valid = doc.isNotNull() & F.col("line").rlike(_JSON_OBJECT_START)
     checked = kept.withColumn("_doc", doc).withColumn("_valid", valid)
-    good = checked.filter(F.col("_valid"))
     if on_error == "fail":
         message = F.concat(F.lit("malformed line "), F.col("line_no").cast("string"), F.lit(" in "), F.col("file_name"))
-        good = checked.filter(F.when(F.col("_valid"), F.lit(True)).otherwise(F.raise_error(message)))
-    rows = good.select(
+        checked = checked.filter(F.when(F.col("_valid"), F.lit(True)).otherwise(F.raise_error(message)))
+    parsed = checked.select(
         "file_name",
         "line_no",
-        *[F.try_variant_get(F.col("_doc"), f"$.{c}", "string").alias(c) for c in RAW_LISTING_COLUMNS],
+        "line",
+        (~F.col("_valid")).alias("malformed"),
+        *[F.when(F.col("_valid"), F.try_variant_get(F.col("_doc"), f"$.{c}", "string")).alias(c)
+          for c in RAW_LISTING_COLUMNS],
     )
-    quarantine = checked.filter(~F.col("_valid")).select("file_name", "line_no", "line", F.lit("malformed").alias("reason"))
-    return LoadedLines(rows, quarantine)
+    rows, quarantine = split_parsed(parsed)
+    return LoadedLines(rows, quarantine, parsed)
 
 
 def load_landing_files(lines: DataFrame, on_error: str = "quarantine") -> LoadedLines:
