@@ -2,8 +2,8 @@
 
 A predicate that evaluates to NULL passes, because ``filter(~p)`` drops rows
 where ``p`` is NULL; the set-membership and within-record checks state where
-NULL fails instead.  Every check is one filter over a scan, so checks on the
-same table can be unioned into one job.
+NULL fails instead.  Every check is one filter over a scan; the ``violates_*``
+predicates let :func:`rule_violations` evaluate many rules in a single scan.
 """
 
 from __future__ import annotations

@@ -3,8 +3,8 @@
 Each query applies checks from :mod:`carlot.checks` with the thresholds a
 data team would set for this marketplace, and returns the violations.
 Several rules over one table are evaluated in one scan: either one aggregate
-computes every statistic and the failing ones are unpivoted into rows, or the
-per-rule filters are unioned into one job.
+computes every statistic and the failing ones are unpivoted into rows, or
+each row carries the names of the rules it violates (``rule_violations``).
 """
 
 from __future__ import annotations
