@@ -27,6 +27,7 @@ OPENINGS = (3, 4, 5, 6, 7, 8, 9)
 INPUTS = 1 + len(OPENINGS)
 TABLE_BITS = 20
 WINDOWS_AT_ONCE = 2048
+TEXTS_AT_ONCE = 64
 SAMPLE_PER_CLASS = 1500
 EPOCHS, BATCH, RATE = 8, 64, 0.01
 
@@ -34,11 +35,11 @@ EPOCHS, BATCH, RATE = 8, 64, 0.01
 def _slots(words: Words) -> np.ndarray:
     """Table slot of each word (first column) and each of its openings; a missing opening has slot 0."""
     shift = np.uint64(64 - TABLE_BITS)
-    slots = np.zeros((len(words), INPUTS), np.int64)
+    slots = np.zeros((len(words), INPUTS), np.int32)
     slots[:, 0] = (words.hashes() * np.uint64(0xD6E8FEB86659FD93)) >> shift
     length = words.end - words.start
     for i, n in enumerate(OPENINGS, 1):
-        slots[:, i] = np.where(length >= n, (words.hashes(n) >> shift).astype(np.int64), 0)
+        slots[:, i] = np.where(length >= n, (words.hashes(n) >> shift).astype(np.int32), 0)
     return slots
 
 
@@ -192,6 +193,16 @@ def _window_logits(net: WindowNet, padded: list[np.ndarray], first_word: np.ndar
     return np.concatenate(logits), text
 
 
+def _learning_logits(net: WindowNet, flat: np.ndarray, first_word: np.ndarray) -> np.ndarray:
+    """Logits of all windows, some texts at a time, so that their projected inputs stay small."""
+    logits = []
+    for at in range(0, len(first_word) - 1, TEXTS_AT_ONCE):
+        words = first_word[at : at + TEXTS_AT_ONCE + 1]
+        inputs = flat[words[0] : words[-1] + WINDOW]
+        logits.append(_window_logits(net, list(net.project(inputs)), words - words[0])[0])
+    return np.concatenate(logits)
+
+
 def train(texts: list[bytes], labels: np.ndarray, seed: int = 3) -> ToxicityModel:
     """Fit the model to labelled lower-case texts.
 
@@ -207,19 +218,19 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 3) -> ToxicityMode
     for rows, label in zip(slots, labels):
         counts[int(label), np.unique(rows)] += 1
     counts[:, 0] = 0
-    inputs = []
-    for rows, label in zip(slots, labels):
+    first_word = np.concatenate(([0], np.cumsum([len(rows) for rows in slots])))
+    flat = np.zeros((first_word[-1] + WINDOW, INPUTS), np.float32)
+    for i, label in enumerate(labels):
+        rows, slots[i] = slots[i], None
         own = (rows != 0).astype(np.float32)
-        inputs.append(_evidence(counts[1][rows] - own * label, counts[0][rows] - own * (1 - label), share))
-    first_word = np.concatenate(([0], np.cumsum([len(x) for x in inputs])))
-    flat = np.concatenate([*inputs, np.zeros((WINDOW, INPUTS), np.float32)])
+        flat[first_word[i] : first_word[i + 1]] = _evidence(counts[1][rows] - own * label, counts[0][rows] - own * (1 - label), share)
     first, end, text = window_places(first_word)
     net, rng = WindowNet(seed), np.random.default_rng(seed)
     adam = Adam(net.weights, RATE)
     strength = np.add.reduceat(np.maximum(flat.max(axis=1), 0), np.minimum(first, len(flat) - 1))
     for epoch in range(EPOCHS):
         if epoch:
-            strength, _ = _window_logits(net, list(net.project(flat)), first_word)
+            strength = _learning_logits(net, flat, first_word)
         order = np.lexsort((-strength, text))
         place = np.arange(len(order)) - np.searchsorted(text[order], text[order])
         chosen = order[(place < np.where(labels[text[order]] > 0, 1, 2)) | ((labels[text[order]] == 0) & (rng.random(len(order)) < 0.02))]
