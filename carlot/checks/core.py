@@ -49,12 +49,17 @@ def type_mismatches(df: DataFrame, expected: dict[str, str]) -> list[tuple[str,
 
 @dataclass
 class TableTests:
-    """Declared tests of one table (model)."""
+    """Declared tests of one table (model).
+
+    ``stored_types`` are the types in the table's files; without them the types of ``df`` are
+    tested, which a declared schema may have imposed on reading.
+    """
 
     model: str
     df: DataFrame
     not_null: list[str] = field(default_factory=list)
     types: dict[str, str] = field(default_factory=dict)
+    stored_types: dict[str, str] | None = None
     unique: list[str] = field(default_factory=list)
     unique_combinations: list[list[str]] = field(default_factory=list)
     ranges: dict[str, tuple[float, float]] = field(default_factory=dict)
@@ -86,7 +91,10 @@ class TableTests:
                 )
             )
         if self.types:
-            bad = {c for c, _, _ in type_mismatches(self.df, self.types)}
+            if self.stored_types is None:
+                bad = {c for c, _, _ in type_mismatches(self.df, self.types)}
+            else:
+                bad = {c for c, want in self.types.items() if self.stored_types.get(c.lower()) != want}
             rows = [(self.model, f"type:{c}", 1 if c in bad else 0) for c in self.types]
             parts.append(spark.createDataFrame(rows, _COUNT_SCHEMA))
         for c in self.unique:

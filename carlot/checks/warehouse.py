@@ -15,9 +15,12 @@ STAGED_COLUMNS = ["date", "price", "odometer", "year", "car_model", "type", "sub
 STAGED_TYPES = {"date": "date", "price": "bigint", "odometer": "bigint", "year": "bigint"}
 
 
-def staging_tests(listings_staging: DataFrame, locations_staging: DataFrame) -> list[TableTests]:
+def staging_tests(
+    listings_staging: DataFrame, locations_staging: DataFrame, stored_types: dict[str, str] | None = None
+) -> list[TableTests]:
     return [
-        TableTests("listings_staging", listings_staging, not_null=list(STAGED_COLUMNS), types=dict(STAGED_TYPES)),
+        TableTests("listings_staging", listings_staging, not_null=list(STAGED_COLUMNS), types=dict(STAGED_TYPES),
+                   stored_types=stored_types),
         TableTests(
             "locations_staging",
             locations_staging,

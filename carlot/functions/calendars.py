@@ -200,53 +200,36 @@ def periods_since(d, as_of, period: str = "day") -> Column:
     raise ValueError("period must be day, week, month or year")
 
 
+def _period(number: Column, name: Column, first: Column, last: Column) -> Column:
+    """A calendar period as one value: its number, its name and the days it spans."""
+    return F.struct(number.alias("number"), name.alias("name"), first.alias("first_day"), last.alias("last_day"))
+
+
 def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """Daily calendar from ``start`` up to but excluding ``end``.
 
-    Prior-year days and weeks are 364 days back (same weekday); prior-year
-    months and years are one calendar year back.
+    Every period a day lies in (``week`` from Sunday, ``iso_week`` from Monday, ``month``,
+    ``quarter``, ``year``) is one struct of ``number``, ``name``, ``first_day`` and
+    ``last_day``, so a report groups by the name and joins or filters on the bounds.
+    ``last_year`` holds the days to compare with: the same calendar day, and the same
+    weekday 52 weeks back.
     """
     d = F.col("date_day")
-    prior_week_day = F.date_sub(d, 364)
-    prior_year_day = F.add_months(d, -12)
-    spine = date_spine(spark, start, end, "day")
-    return spine.select(
-        d,
-        F.date_sub(d, 1).alias("prior_date_day"),
-        F.date_add(d, 1).alias("next_date_day"),
-        prior_year_day.alias("prior_year_date_day"),
-        prior_week_day.alias("prior_year_over_year_date_day"),
-        day_of_week(d).alias("day_of_week"),
-        iso_day_of_week(d).alias("day_of_week_iso"),
-        day_name(d, short=False).alias("day_of_week_name"),
-        day_name(d).alias("day_of_week_name_short"),
-        F.dayofmonth(d).alias("day_of_month"),
-        F.dayofyear(d).alias("day_of_year"),
-        week_start(d).alias("week_start_date"),
-        week_end(d).alias("week_end_date"),
-        week_start(prior_week_day).alias("prior_year_week_start_date"),
-        week_end(prior_week_day).alias("prior_year_week_end_date"),
-        week_of_year(d).alias("week_of_year"),
-        iso_week_start(d).alias("iso_week_start_date"),
-        iso_week_end(d).alias("iso_week_end_date"),
-        iso_week_start(prior_week_day).alias("prior_year_iso_week_start_date"),
-        iso_week_end(prior_week_day).alias("prior_year_iso_week_end_date"),
-        iso_week_of_year(d).alias("iso_week_of_year"),
-        week_of_year(prior_week_day).alias("prior_year_week_of_year"),
-        iso_week_of_year(prior_week_day).alias("prior_year_iso_week_of_year"),
-        F.month(d).alias("month_of_year"),
-        month_name(d, short=False).alias("month_name"),
-        month_name(d).alias("month_name_short"),
-        F.trunc(d, "month").alias("month_start_date"),
-        F.last_day(d).alias("month_end_date"),
-        F.trunc(prior_year_day, "month").alias("prior_year_month_start_date"),
-        F.last_day(prior_year_day).alias("prior_year_month_end_date"),
-        F.quarter(d).alias("quarter_of_year"),
-        F.trunc(d, "quarter").alias("quarter_start_date"),
-        F.date_sub(F.add_months(F.trunc(d, "quarter"), 3), 1).alias("quarter_end_date"),
-        F.year(d).alias("year_number"),
-        F.trunc(d, "year").alias("year_start_date"),
-        F.date_sub(F.add_months(F.trunc(d, "year"), 12), 1).alias("year_end_date"),
+    iso_name = F.concat(F.year(F.date_add(iso_week_start(d), 3)), F.lit("-W"), F.lpad(F.weekofyear(d).cast("string"), 2, "0"))
+    quarter_first, year_first = F.trunc(d, "quarter"), F.trunc(d, "year")
+    return date_spine(spark, start, end, "day").select(
+        d.alias("date"),
+        day_name(d, short=False).alias("weekday"),
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        F.date_sub(d, 1).alias("day_before"),
+        F.date_add(d, 1).alias("day_after"),
+        _period(week_of_year(d), F.date_format(week_start(d), "d MMM yyyy"), week_start(d), week_end(d)).alias("week"),
+        _period(F.weekofyear(d), iso_name, iso_week_start(d), iso_week_end(d)).alias("iso_week"),
+        _period(F.month(d), F.date_format(d, "MMMM yyyy"), F.trunc(d, "month"), F.last_day(d)).alias("month"),
+        _period(F.quarter(d), F.concat(F.year(d), F.lit("-Q"), F.quarter(d)), quarter_first,
+                F.date_sub(F.add_months(quarter_first, 3), 1)).alias("quarter"),
+        _period(F.year(d), F.year(d).cast("string"), year_first, F.date_sub(F.add_months(year_first, 12), 1)).alias("year"),
+        F.struct(F.add_months(d, -12).alias("same_day"), F.date_sub(d, 364).alias("same_weekday")).alias("last_year"),
     )
 
 
@@ -284,32 +267,22 @@ def fiscal_year_dates(
     fy_end = F.when(d <= ends[0], ends[0]).when(d <= ends[1], ends[1]).otherwise(ends[2])
     prev_end = F.when(d <= ends[0], befores[0]).when(d <= ends[1], befores[1]).otherwise(befores[2])
     end_year = F.when(d <= ends[0], y - 1).when(d <= ends[1], y).otherwise(y + 1)
-    staged = dates.select(
-        d.alias("date_day"),
-        (end_year - shift_year).alias("fiscal_year_number"),
-        F.date_add(prev_end, 1).alias("fiscal_year_start_date"),
-        fy_end.alias("fiscal_year_end_date"),
-    )
+    opens = F.date_add(prev_end, 1)
     first, last = dates.agg(F.min(d), F.max(d)).first()
-    if first is None:
-        return staged.limit(0).select("*", F.lit(None).cast("date").alias("week_start_date"),
-                                      F.lit(None).cast("date").alias("week_end_date"),
-                                      F.lit(None).cast("int").alias("fiscal_week_of_year"))
-    covered = staged.filter(
-        (F.col("fiscal_year_start_date") >= F.lit(first)) & (F.col("fiscal_year_end_date") <= F.lit(last))
-    )
-    week = F.floor(F.datediff(F.col("date_day"), F.col("fiscal_year_start_date")) / 7).cast("int") + 1
-    return covered.select(
-        "date_day",
-        "fiscal_year_number",
-        "fiscal_year_start_date",
-        "fiscal_year_end_date",
-        F.date_add(F.col("fiscal_year_start_date"), (week - 1) * 7).alias("week_start_date"),
-        F.date_add(F.col("fiscal_year_start_date"), (week - 1) * 7 + 6).alias("week_end_date"),
-        week.alias("fiscal_week_of_year"),
+    return dates.filter((opens >= F.lit(first)) & (fy_end <= F.lit(last))).select(
+        d.alias("date"),
+        (end_year - shift_year).alias("fiscal_year"),
+        (F.floor(F.datediff(d, opens) / 7) + 1).cast("int").alias("week"),
+        (F.datediff(fy_end, prev_end) / 7).cast("int").alias("weeks_in_year"),
+        opens.alias("year_opens"),
+        fy_end.alias("year_closes"),
     )
 
 
+# Weeks before each of a quarter's three periods, and at its end.
+PERIOD_BORDERS = (0, 4, 9, 13)
+
+
 def fiscal_periods(
     dates: DataFrame,
     date_col: str = "date_day",
@@ -317,22 +290,21 @@ def fiscal_periods(
     week_start_day: int = 1,
     shift_year: int = 1,
 ) -> DataFrame:
-    """Retail 4-5-4 periods: each 13-week quarter holds periods of 4, 5 and 4 weeks.
+    """Retail 4-5-4 calendar: each 13-week quarter holds periods of 4, 5 and 4 weeks.
 
-    Week 53 of a long year belongs to period 12 (quarter 4).
+    One row per date with its ``quarter`` (1 to 4), ``period`` (1 to 12), the week within the
+    period, the period's first day and ``compare_with``, the same weekday of the same retail
+    week one year earlier.  Week 53 of a long year lengthens period 12.
     """
-    fy = fiscal_year_dates(dates, date_col, year_end_month, week_start_day, shift_year)
-    week = F.least(F.col("fiscal_week_of_year"), F.lit(52))
-    quarter = F.floor((week - 1) / 13).cast("int") + 1
-    week_in_quarter = week - (quarter - 1) * 13
-    period_of_quarter = F.when(week_in_quarter <= 4, 1).when(week_in_quarter <= 9, 2).otherwise(3)
-    first_week_of_period = F.when(period_of_quarter == 1, 1).when(period_of_quarter == 2, 5).otherwise(10)
-    return fy.select(
-        "*",
-        ((quarter - 1) * 3 + period_of_quarter).cast("int").alias("fiscal_period_number"),
-        quarter.alias("fiscal_quarter_number"),
-        period_of_quarter.cast("int").alias("fiscal_period_of_quarter"),
-        (F.col("fiscal_week_of_year") - (quarter - 1) * 13 - first_week_of_period + 1).cast("int").alias(
-            "fiscal_week_of_period"
-        ),
+    years = fiscal_year_dates(dates, date_col, year_end_month, week_start_day, shift_year)
+    full_weeks = F.least(F.col("week"), F.lit(52)) - 1
+    quarter = F.floor(full_weeks / 13).cast("int")
+    in_quarter = F.pmod(full_weeks, F.lit(13))
+    part = F.when(in_quarter < PERIOD_BORDERS[1], 0).when(in_quarter < PERIOD_BORDERS[2], 1).otherwise(2)
+    weeks_before = quarter * 13 + F.array(*[F.lit(w) for w in PERIOD_BORDERS])[part]
+    return years.select(
+        "date", "fiscal_year", "week", (quarter + 1).alias("quarter"), (quarter * 3 + part + 1).alias("period"),
+        (F.col("week") - weeks_before).alias("week_in_period"),
+        F.date_add("year_opens", weeks_before * 7).alias("period_opens"),
+        F.date_sub("date", 364).alias("compare_with"),
     )

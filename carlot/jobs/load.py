@@ -9,6 +9,10 @@ snapshot or a replayed streaming micro-batch) adds nothing and changes no key.
 
 ``build_warehouse`` is a backfill: one batch holding every snapshot, which
 gives the same tables as loading the dates one by one, oldest first.
+
+A location counts as known on every date only once the load that added it has
+finished.  Until then ``open_locations`` remembers the date it is known from, so a
+load retried after a crash resolves the same listings as one that never failed.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from carlot.operators.warehouse import (
     new_dates,
     new_locations,
     resolvable_listings,
+    unresolvable_listings,
     unseen_facts,
     wide_table,
 )
@@ -40,6 +45,7 @@ from carlot.schemas import (
     GAZETTEER_SCHEMA,
     LISTING_FACT_SCHEMA,
     LOCATION_DIM_SCHEMA,
+    STAGED_LISTING_SCHEMA,
 )
 from carlot.storage import Warehouse
 
@@ -126,22 +132,25 @@ def load_batch(
     run_tests: bool = True,
     fail_on_error: bool = False,
     rebuild_obt: bool = True,
+    dates_continue: bool = False,
 ) -> BatchResult:
     """Apply a batch of raw listing cards (any number of snapshot dates) to the warehouse.
 
     The gazetteer must already be loaded (:func:`load_gazetteer`).
     ``keep_raw`` truncates and rewrites the ``listings_raw`` table with the
     batch, as a daily load does; a backfill reads its source in place.
+    With ``dates_continue`` more cards of the same dates may come in later batches:
+    listings whose location is not known yet then wait for them.
     """
     checks = _LayerTests(run_tests, fail_on_error)
     try:
-        return _load_layers(wh, raw, as_of, checks, on_error, keep_raw, rebuild_obt)
+        return _load_layers(wh, raw, as_of, checks, on_error, keep_raw, rebuild_obt, dates_continue)
     finally:
         checks.close()
 
 
 def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_error: str, keep_raw: bool,
-                 rebuild_obt: bool) -> BatchResult:
+                 rebuild_obt: bool, dates_continue: bool) -> BatchResult:
     if keep_raw:
         raw = wh.replace(raw, "listings_raw")
 
@@ -158,7 +167,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
         "work/located",
     )
     locations_staging = wh.replace(located.select("suburb", "state", "latitude", "longitude"), "locations_staging")
-    checks.run(staging_tests(staged, locations_staging), "staging")
+    checks.run(staging_tests(staged, locations_staging, wh.stored_types("listings_staging")), "staging")
 
     # Dimensions: append new natural keys, then read the tables back.
     starts = {name: _max_key(wh, name, key) for name, key in DIMENSION_KEYS.items()}
@@ -167,19 +176,22 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
     location_dim = wh.ensure("location_dim", LOCATION_DIM_SCHEMA)
     date_dim = wh.append(new_dates(staged, date_dim, starts["date_dim"]), "date_dim")
     car_dim = wh.append(new_cars(staged, car_dim, starts["car_dim"]), "car_dim")
-    fresh_locations = wh.replace(
-        new_locations(located, location_dim, starts["location_dim"]), "work/new_locations"
-    )
-    location_dim = wh.append(fresh_locations.drop("known_from"), "location_dim")
+    fresh_locations = new_locations(located, location_dim, starts["location_dim"])
+    if wh.exists("open_locations"):
+        unfinished = wh.table("open_locations").join(location_dim.select("location_key"), "location_key", "left_semi")
+        fresh_locations = fresh_locations.unionByName(unfinished)
+    wh.replace(wh.replace(fresh_locations, "work/new_locations"), "open_locations")
+    unstored = wh.table("work/new_locations").join(location_dim.select("location_key"), "location_key", "left_anti")
+    location_dim = wh.append(unstored.select(*location_dim.columns), "location_dim")
     checks.run(dimension_tests(date_dim, car_dim, location_dim) + coordinate_tests(location_dim), "dimensions")
 
     # Fact: first sightings not yet stored.  Dimensions are broadcast when their
     # stored size is small (location pairs are bounded by the gazetteer).
-    resolved = resolvable_listings(
-        staged,
-        wh.broadcastable("location_dim", DIMENSION_BROADCAST_BYTES),
-        wh.broadcastable("work/new_locations", DIMENSION_BROADCAST_BYTES).select("suburb", "state", "known_from"),
-    )
+    locations = wh.broadcastable("location_dim", DIMENSION_BROADCAST_BYTES)
+    known_from = wh.broadcastable("work/new_locations", DIMENSION_BROADCAST_BYTES).select("suburb", "state", "known_from")
+    if dates_continue:
+        staged = _with_waiting(wh, staged, locations, known_from)
+    resolved = resolvable_listings(staged, locations, known_from)
     fact = wh.ensure("listing_fact", LISTING_FACT_SCHEMA, partition_by=["date_key"])
     candidates = wh.replace(
         fact_candidates(
@@ -191,8 +203,12 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
     )
     small = wh.size_bytes("work/fact_candidates") <= DIMENSION_BROADCAST_BYTES
     added = wh.replace(unseen_facts(candidates, fact, small), "work/new_facts")
-    fact = wh.append(by_date_key(added, wh.size_bytes("work/new_facts")), "listing_fact", partition_by=["date_key"])
-    checks.run(fact_tests(fact), "fact")
+    fact = wh.append(by_date_key(added), "listing_fact", partition_by=["date_key"])
+    # The tested key includes the date, so older partitions need no second look.
+    written = F.broadcast(added.select("date_key").distinct())
+    checks.run(fact_tests(fact.join(written, "date_key", "left_semi")), "fact")
+    wh.replace(wh.table("open_locations").limit(0), "work/no_locations")
+    wh.replace(wh.table("work/no_locations"), "open_locations")
 
     if rebuild_obt:
         obt = rebuild_wide_table(wh, as_of)
@@ -200,20 +216,26 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
     return BatchResult(added, checks.finish())
 
 
-# New fact rows up to this stored size are written by plain hash partitioning on
-# the date; larger ones through a skew-splitting rebalance.
-SMALL_WRITE_BYTES = 128 * 1024 * 1024
+def _with_waiting(wh: Warehouse, staged: DataFrame, locations: DataFrame, known_from: DataFrame) -> DataFrame:
+    """The batch's listings and those of the same dates that still wait for their location.
+
+    What stays unresolved replaces the waiting listings of these dates only.
+    """
+    waiting = wh.ensure("waiting_listings", STAGED_LISTING_SCHEMA, partition_by=["date"])
+    dates = F.broadcast(staged.select("date").distinct())
+    together = wh.replace(
+        staged.unionByName(waiting.join(dates, "date", "left_semi")).distinct(), "work/listings_to_resolve"
+    )
+    still = unresolvable_listings(together, locations, known_from)
+    wh.replace_partitions(wh.replace(still, "work/still_waiting"), "waiting_listings", ["date"])
+    return together
 
 
-def by_date_key(rows: DataFrame, stored_bytes: int) -> DataFrame:
+def by_date_key(rows: DataFrame) -> DataFrame:
     """Distribute fact rows for a write partitioned by ``date_key``.
 
-    Small inputs hash on the date so the partition folders are written in
-    parallel; large ones use a rebalance, which adaptive execution splits when
-    one date holds a large share of the rows.
+    Adaptive execution splits a date that holds a large share of the rows.
     """
-    if stored_bytes <= SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "date_key")
     return rows.hint("rebalance", "date_key")
 
 

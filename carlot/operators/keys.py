@@ -2,20 +2,17 @@
 
 Keys follow the order in which rows would be loaded one snapshot date at a
 time: first by the date a natural key was first seen, then by the natural key
-itself.  Instead of one global ``row_number`` window (which plans a single
-partition), rows are numbered within their first-seen date in parallel and
-shifted by the cumulative count of earlier dates.  The offsets table holds one
-row per date, so it is tiny and is broadcast back.  The largest numbering
-group is the first date of a backfill, which introduces most dimension rows;
-dimensions are bounded by their domains (days, gazetteer entries, car
-variants), not by the number of listings, so that group stays small.
+itself.  The rows are numbered across tasks in that order, so a backfill whose
+first date introduces most of a dimension does not number them in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carlot.operators.reshape import ranked
+
 
 def current_max_key(dim: DataFrame, key: str) -> int:
     """Largest key of a dimension, 0 when it is empty (a missing table counts as empty)."""
@@ -31,13 +28,5 @@ def number_by_first_seen(
     ``new_rows`` must hold each natural key once.  Strings order by code
     point, the binary order of Spark's default collation.
     """
-    order = [F.col(c).asc() for c in order_cols]
-    local = new_rows.withColumn("_pos", F.row_number().over(Window.partitionBy(group_col).orderBy(*order)))
-    sizes = new_rows.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(F.col(group_col).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(group_col, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (
-        local.join(F.broadcast(offsets), group_col)
-        .withColumn(key, (F.lit(start_after) + F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_pos", "_offset")
-    )
+    order = [F.col(group_col).asc(), *[F.col(c).asc() for c in order_cols]]
+    return ranked(new_rows, order, "_number").withColumn(key, F.lit(start_after) + F.col("_number")).drop("_number")

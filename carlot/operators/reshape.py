@@ -171,7 +171,7 @@ def ranked(df: DataFrame, order: list[Column], rank_col: str = "rank", partition
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("int"))
+        .withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("bigint"))
         .drop("_part", "_pos", "_offset")
     )
 
@@ -195,7 +195,7 @@ def value_frequencies(
             .filter(F.col("rank") <= max_records)
             .select("rank", "value", "n")
         )
-    return ranked(counts, order).select("rank", "value", "n")
+    return ranked(counts, order).select(F.col("rank").cast("int").alias("rank"), "value", "n")
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:

@@ -152,12 +152,12 @@ def wide_table(
         .join(location_dim, "location_key", "inner")
     )
     by_state = rows.groupBy("state", "year", "car_model").agg(
-        F.sum("price").alias("_sum"), F.count("price").alias("_n")
+        F.sum(F.col("price").cast("decimal(28,0)")).alias("_sum"), F.count("price").alias("_n")
     )
     national = by_state.groupBy("year", "car_model").agg(
-        (F.sum("_sum") / F.sum("_n")).alias("avg_price_national")
+        (F.sum("_sum").cast("double") / F.sum("_n")).alias("avg_price_national")
     )
-    state = by_state.select("state", "year", "car_model", (F.col("_sum") / F.col("_n")).alias("avg_price_state"))
+    state = by_state.select("state", "year", "car_model", (F.col("_sum").cast("double") / F.col("_n")).alias("avg_price_state"))
     if broadcast_averages:
         national, state = F.broadcast(national), F.broadcast(state)
     return rows.join(national, ["year", "car_model"], "inner").join(state, ["state", "year", "car_model"], "inner").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carlot.functions import calendars as K
 from carlot.functions import columns as C
+from carlot.jobs.load import DIMENSION_BROADCAST_BYTES
 from carlot.operators.listings import weekly_new_listings
 from carlot.operators.reshape import generate_series, star, unpivot, value_frequencies
 from carlot.plans.context import REPORT_DATE, built_warehouse
@@ -121,8 +122,8 @@ def weekly_listing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     rows = (
         wh.table("listing_fact")
-        .join(F.broadcast(wh.table("date_dim")), "date_key")
-        .join(F.broadcast(wh.table("location_dim").select("location_key", "state")), "location_key")
+        .join(wh.broadcastable("date_dim", DIMENSION_BROADCAST_BYTES), "date_key")
+        .join(wh.broadcastable("location_dim", DIMENSION_BROADCAST_BYTES).select("location_key", "state"), "location_key")
         .select("date", "state", "price")
     )
     first_week = PERIOD_START - dt.timedelta(days=(PERIOD_START.isoweekday() % 7))

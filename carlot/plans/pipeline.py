@@ -83,7 +83,7 @@ def warehouse_before(spark: SparkSession, full: Warehouse, day: dt.date) -> Ware
     wh.replace(full.table("car_dim").filter(F.col("car_key") <= n_cars), "car_dim")
     wh.replace(full.table("location_dim").filter(F.col("location_key") <= n_locations), "location_dim")
     earlier = full.table("listing_fact").join(F.broadcast(dates.select("date_key")), "date_key", "left_semi")
-    wh.replace(by_date_key(earlier, full.size_bytes("listing_fact")), "listing_fact", partition_by=["date_key"])
+    wh.replace(by_date_key(earlier), "listing_fact", partition_by=["date_key"])
     return wh
 
 
@@ -110,7 +110,7 @@ def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's 31 declared and natural-key data tests with failures and flags."""
     wh = built_warehouse(spark, data_dir)
     tests = (
-        staging_tests(wh.table("listings_staging"), wh.table("locations_staging"))
+        staging_tests(wh.table("listings_staging"), wh.table("locations_staging"), wh.stored_types("listings_staging"))
         + dimension_tests(wh.table("date_dim"), wh.table("car_dim"), wh.table("location_dim"))
         + fact_tests(wh.table("listing_fact"))
         + wide_table_tests(wh.table("listings_obt"))

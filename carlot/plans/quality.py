@@ -402,8 +402,12 @@ def check_suburb_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_daily_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days in the two weeks before 1 July 2024 whose change in card count is unusual."""
-    cards = read_listing_cards(spark, data_dir).select(F.to_date("date").alias("_day"), F.lit(1).alias("_one"))
+    """Days in the two weeks before 1 July 2024 whose change in card count is unusual.
+
+    Cards whose date is not a calendar date belong to no day and are not counted.
+    """
+    cards = read_listing_cards(spark, data_dir).select(F.expr("try_cast(date as date)").alias("_day"), F.lit(1).alias("_one"))
+    cards = cards.filter(F.col("_day").isNotNull())
     out = O.within_n_moving_stdevs(cards, "_one", "_day", dt.date(2024, 7, 1), lookback_periods=1, trend_periods=7,
                                    test_periods=14, sigma_threshold=3.0)
     return out.select(F.date_format("period", "yyyy-MM-dd").alias("date"), F.col("value").cast("bigint").alias("n"),

@@ -13,15 +13,28 @@ from carlot.plans.context import fresh_warehouse
 from carlot.schemas import RAW_LISTING_COLUMNS
 from carlot.sources import landing, pages, snapshots
 from carlot.sources.tables import read_landing_lines, read_listing_cards, read_result_pages
+from carlot.storage import Warehouse
 
 LANDED_COLUMNS = ["file_name", "line_no", *RAW_LISTING_COLUMNS]
 PAGE_CARD_COLUMNS = ["page_id", "card_no", *RAW_LISTING_COLUMNS]
 
 
 def extract_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw listing rows parsed from stored result pages, one per well-formed card."""
-    good, _ = pages.extract_page_cards(spread_small_scan(read_result_pages(spark, data_dir)))
-    return good.select(*PAGE_CARD_COLUMNS)
+    """Raw listing rows parsed from stored result pages, one per well-formed card.
+
+    The pages are parsed once; the malformed cards go to the quarantine table.
+    """
+    return extracted_pages(spark, data_dir).table("page_cards").select(*PAGE_CARD_COLUMNS)
+
+
+def extracted_pages(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with the ``page_cards`` and the ``quarantine/extract_page_cards`` of all stored pages."""
+    wh = fresh_warehouse(spark, "pages")
+    parsed = wh.replace(pages.page_cards(spread_small_scan(read_result_pages(spark, data_dir))), "work/page_cards")
+    good, bad = pages.split_cards(parsed)
+    wh.replace(good, "page_cards")
+    wh.replace(bad, "quarantine/extract_page_cards")
+    return wh
 
 
 def publish_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,5 +66,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared folder for one run's work tables."""
-    return f"{shared_dir(spark).rstrip('/')}/carlot-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder under the shared folder for one run's work tables.
+
+    It lies in a folder made here, which is deleted when the session's process ends.
+    """
+    own = f"{shared_dir(spark).rstrip('/')}/carlot-{purpose}-{uuid.uuid4().hex[:12]}"
+    fs, path = file_system(spark, own)
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return f"{own}/data"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its object."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path

@@ -22,7 +22,7 @@ from carlot.storage import Warehouse
 FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 # White space that may surround a JSON document.
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
-_BLANK_LINE = r"^[ \t\r\n]*$"
+_BLANK_LINE = r"(?U)^\s*$"
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
@@ -38,11 +38,34 @@ def snapshot_date(file_name) -> F.Column:
     return F.try_to_date(F.regexp_extract(F.col(file_name) if isinstance(file_name, str) else file_name, FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
 
 
+def is_json_object(line) -> F.Column:
+    """Whether a line is one whole JSON object.
+
+    The parser ignores text after the first value, so the line must also parse as the only
+    content of an array and of an object: no text after an object fits into both.  An object
+    that repeats a key is not accepted, as it does not say which value counts.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"_":'), line, F.lit("}")))
+    return line.rlike(_JSON_OBJECT_START) & in_array.isNotNull() & in_object.isNotNull()
+
+
 def is_malformed(line) -> F.Column:
     """A non-blank line that is not a JSON object."""
-    blank = line.rlike(_BLANK_LINE)
-    valid = F.try_parse_json(line).isNotNull() & line.rlike(_JSON_OBJECT_START)
-    return ~blank & ~valid
+    return ~line.rlike(_BLANK_LINE) & ~is_json_object(line)
+
+
+def field_text(line, doc, name: str) -> F.Column:
+    """A top-level field as text: a string's characters, or a number exactly as the line writes it.
+
+    Extracting a number from a parsed document reformats it (``1.50``, ``1e5``), so its text is
+    taken from the line: the one after the field's name that has the parsed value.
+    """
+    value = F.try_variant_get(doc, f"$.{name}", "string")
+    written = F.regexp_extract_all(line, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
+    is_text = F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant")).isin("STRING", "VOID", "BOOLEAN")
+    return F.when(~is_text, F.coalesce(F.try_element_at(same, F.lit(1)), value)).otherwise(value)
 
 
 @dataclass
@@ -77,7 +100,7 @@ def parse_lines(lines: DataFrame, on_error: str = "quarantine") -> LoadedLines:
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     kept = lines.filter(~F.col("line").rlike(_BLANK_LINE))
     doc = F.try_parse_json(F.col("line"))
-    valid = doc.isNotNull() & F.col("line").rlike(_JSON_OBJECT_START)
+    valid = is_json_object(F.col("line"))
     checked = kept.withColumn("_doc", doc).withColumn("_valid", valid)
     if on_error == "fail":
         message = F.concat(F.lit("malformed line "), F.col("line_no").cast("string"), F.lit(" in "), F.col("file_name"))
@@ -87,8 +110,7 @@ def parse_lines(lines: DataFrame, on_error: str = "quarantine") -> LoadedLines:
         "line_no",
         "line",
         (~F.col("_valid")).alias("malformed"),
-        *[F.when(F.col("_valid"), F.try_variant_get(F.col("_doc"), f"$.{c}", "string")).alias(c)
-          for c in RAW_LISTING_COLUMNS],
+        *[F.when(F.col("_valid"), field_text(F.col("line"), F.col("_doc"), c)).alias(c) for c in RAW_LISTING_COLUMNS],
     )
     rows, quarantine = split_parsed(parsed)
     return LoadedLines(rows, quarantine, parsed)

@@ -190,7 +190,11 @@ def page_cards(pages: DataFrame) -> DataFrame:
 
 def extract_page_cards(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(raw listing rows, quarantined cards) from stored result pages."""
-    cards = page_cards(pages)
+    return split_cards(page_cards(pages))
+
+
+def split_cards(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(raw listing rows, quarantined cards) from parsed cards."""
     good = cards.filter(F.col("missing").isNull()).drop("missing")
     bad = cards.filter(F.col("missing").isNotNull()).select("page_id", "card_no", "date", F.col("missing").alias("reason"))
     return good, bad

@@ -10,31 +10,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carlot.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_SCHEMA
 
 
+# Folder column: the scrape date, which each record holds as well, so that an empty text stays one.
+DAY_FOLDER = "scrape_date"
+_SNAPSHOT_SCHEMA = T.StructType([*RAW_LISTING_SCHEMA.fields, T.StructField(DAY_FOLDER, T.StringType())])
+
+
 def write_snapshots(raw: DataFrame, path: str) -> None:
     """Write raw rows as one NDJSON snapshot folder per date."""
     (
-        raw.select(*RAW_LISTING_COLUMNS)
-        .hint("rebalance", "date")
+        raw.select(*RAW_LISTING_COLUMNS, F.col("date").alias(DAY_FOLDER))
+        .hint("rebalance", DAY_FOLDER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
-        .partitionBy("date")
+        .partitionBy(DAY_FOLDER)
         .json(path)
     )
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Read every snapshot with the fixed schema (the date comes from the folder name)."""
-    return spark.read.schema(RAW_LISTING_SCHEMA).option("mode", "FAILFAST").json(path).select(*RAW_LISTING_COLUMNS)
+    """Read every snapshot with the fixed schema."""
+    return _snapshots(spark, path).select(*RAW_LISTING_COLUMNS)
+
+
+def _snapshots(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SNAPSHOT_SCHEMA).option("mode", "FAILFAST").json(path)
 
 
 def read_snapshot_day(spark: SparkSession, path: str, day: str) -> DataFrame:
     """One scrape date's snapshot; the filter on the folder's date prunes every other day."""
-    return read_snapshots(spark, path).filter(F.col("date") == F.lit(day))
+    return _snapshots(spark, path).filter(F.col(DAY_FOLDER) == F.lit(day)).select(*RAW_LISTING_COLUMNS)
 
 
 def read_files_like(

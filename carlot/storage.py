@@ -17,10 +17,12 @@ from pyspark.sql import types as T
 from carlot.schemas import (
     CAR_DIM_SCHEMA,
     DATE_DIM_SCHEMA,
+    LANDING_CURRENT_SCHEMA,
     LISTING_FACT_SCHEMA,
     LOCATION_DIM_SCHEMA,
     STAGED_LISTING_SCHEMA,
 )
+from carlot.session import file_system
 
 # Declared schemas of the star schema, applied whenever those tables are read
 # (partition columns would otherwise come back with inferred types).
@@ -30,6 +32,8 @@ DECLARED_SCHEMAS = {
     "location_dim": LOCATION_DIM_SCHEMA,
     "listing_fact": LISTING_FACT_SCHEMA,
     "listings_staging": STAGED_LISTING_SCHEMA,
+    "waiting_listings": STAGED_LISTING_SCHEMA,
+    "landing_current": LANDING_CURRENT_SCHEMA,
 }
 
 
@@ -46,15 +50,17 @@ class Warehouse:
         return bool(fs.exists(path))
 
     def _fs_path(self, name: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+        return file_system(self.spark, self.path(name))
 
     def size_bytes(self, name: str) -> int:
         """Bytes a stored table occupies (storage metadata only, no Spark job)."""
         fs, path = self._fs_path(name)
         return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
 
+    def stored_types(self, name: str) -> dict[str, str]:
+        """Column types as the table's own files declare them, whatever schema it is read with."""
+        return {f.name.lower(): f.dataType.simpleString() for f in self.spark.read.parquet(self.path(name)).schema.fields}
+
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table back; an absent table with a known schema reads as empty."""
         schema = schema or DECLARED_SCHEMAS.get(name)
@@ -88,7 +94,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.table(name)
+        return self.table(name, DECLARED_SCHEMAS.get(name) or df.schema)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Append rows (already filtered to new ones) and return the whole table read back."""
@@ -111,4 +117,4 @@ class Warehouse:
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
-        return self.table(name)
+        return self.table(name, DECLARED_SCHEMAS.get(name) or df.schema)

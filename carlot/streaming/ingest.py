@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carlot.jobs.load import load_batch, rebuild_wide_table
+from carlot.jobs.load import DIMENSION_BROADCAST_BYTES, load_batch, rebuild_wide_table
+from carlot.operators.sizing import bounded_broadcast
 from carlot.schemas import LANDING_LINES_SCHEMA, RAW_LISTING_COLUMNS, RAW_LISTING_SCHEMA
 from carlot.sources.landing import is_malformed, parse_lines
+from carlot.session import file_system
 from carlot.storage import Warehouse
 
 
@@ -35,12 +37,16 @@ def snapshot_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.json(folder).select(*RAW_LISTING_COLUMNS)
 
 
-def table_file_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files matching ``file_glob`` as they appear in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def table_file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its files, whether it is a folder of part files or one file."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    fs, table = file_system(spark, path)
+    if fs.getFileStatus(table).isDirectory():
+        return reader.parquet(path)
+    # The file source takes folders only, so a single file is picked out of its parent by name.
+    return reader.option("pathGlobFilter", table.getName()).parquet(table.getParent().toString())
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -67,7 +73,7 @@ def ingest_snapshots(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        load_batch(wh, batch, as_of, run_tests=False, rebuild_obt=rebuild_obt_each_batch)
+        load_batch(wh, batch, as_of, run_tests=False, rebuild_obt=rebuild_obt_each_batch, dates_continue=True)
 
     writer = cards.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)
@@ -82,9 +88,9 @@ def fact_with_values(wh: Warehouse) -> DataFrame:
     """Fact rows with their first-seen date and natural values."""
     return (
         wh.table("listing_fact")
-        .join(F.broadcast(wh.table("date_dim")), "date_key")
+        .join(wh.broadcastable("date_dim", DIMENSION_BROADCAST_BYTES), "date_key")
         .join(wh.table("car_dim"), "car_key")
-        .join(F.broadcast(wh.table("location_dim")), "location_key")
+        .join(wh.broadcastable("location_dim", DIMENSION_BROADCAST_BYTES), "location_key")
         .select("date", "year", "car_model", "type", "suburb", "state", "price", "odometer")
     )
 
@@ -107,7 +113,7 @@ def merge_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     batch_latest = batch.groupBy("file_name").agg(F.max("received_ms").alias("_batch_ms"))
     files = batch_latest.select("file_name")
     if wh.exists(CURRENT_LINES):
-        stored = wh.table(CURRENT_LINES).join(F.broadcast(files), "file_name", "left_semi")
+        stored = wh.table(CURRENT_LINES).join(bounded_broadcast(files), "file_name", "left_semi")
     else:
         stored = wh.spark.createDataFrame([], LANDING_LINES_SCHEMA)
     stored = stored.select("file_name", "line_no", "received_ms", "line")
@@ -119,7 +125,7 @@ def merge_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     ).filter(F.col("_changed"))
     merged = (
         batch.unionByName(stored)
-        .join(F.broadcast(target), "file_name", "inner")
+        .join(bounded_broadcast(target), "file_name", "inner")
         .filter(F.col("received_ms") == F.col("_target_ms"))
         .dropDuplicates(["file_name", "line_no"])
         .select("line_no", "received_ms", "line", is_malformed(F.col("line")).alias("malformed"), "file_name")

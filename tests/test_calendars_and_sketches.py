@@ -34,20 +34,41 @@ def test_months_since_counts_boundaries(spark):
     assert df.select(K.periods_since("d", dt.date(2024, 2, 1), "month")).first()[0] == 1
 
 
-def test_fiscal_years_have_52_or_53_weeks(spark):
+def test_fiscal_years_close_on_the_nearest_saturday(spark):
     spine = K.date_spine(spark, dt.date(2018, 1, 1), dt.date(2027, 1, 1), "day")
-    fy = K.fiscal_year_dates(spine)
-    years = fy.groupBy("fiscal_year_number", "fiscal_year_start_date", "fiscal_year_end_date").agg(
-        F.count(F.lit(1)).alias("days"), F.max("fiscal_week_of_year").alias("weeks")).collect()
-    assert {r.days for r in years} <= {364, 371}
-    assert any(r.weeks == 53 for r in years)
-    for r in years:
-        assert r.fiscal_year_end_date.weekday() == 5
-        assert abs((r.fiscal_year_end_date - dt.date(r.fiscal_year_end_date.year if r.fiscal_year_end_date.month == 12
-                                                      else r.fiscal_year_end_date.year - 1, 12, 31)).days) <= 3
-    periods = K.fiscal_periods(spine).filter(F.col("fiscal_week_of_year") == 53).select(
-        "fiscal_period_number", "fiscal_quarter_number").distinct().collect()
-    assert [tuple(p) for p in periods] == [(12, 4)]
+    years = K.fiscal_year_dates(spine, shift_year=0).groupBy("fiscal_year", "year_opens", "year_closes", "weeks_in_year").agg(
+        F.count(F.lit(1)).alias("days"), F.max("week").alias("weeks")).collect()
+    by_year = {r.fiscal_year: r for r in years}
+    assert by_year[2022].year_closes == dt.date(2022, 12, 31) and by_year[2022].weeks == 52
+    assert by_year[2023].year_closes == dt.date(2023, 12, 30)
+    assert by_year[2020].year_closes == dt.date(2021, 1, 2) and by_year[2020].weeks == 53
+    assert all(r.days == 7 * r.weeks == 7 * r.weeks_in_year and r.year_closes.weekday() == 5 for r in years)
+
+
+def test_retail_periods_of_a_long_year(spark):
+    spine = K.date_spine(spark, dt.date(2018, 1, 1), dt.date(2023, 1, 1), "day")
+    periods = {r.date: r for r in K.fiscal_periods(spine, shift_year=0).filter("fiscal_year = 2020").collect()}
+    first = periods[dt.date(2019, 12, 29)]
+    assert (first.quarter, first.period, first.week, first.week_in_period) == (1, 1, 1, 1)
+    fifth_week = periods[dt.date(2020, 1, 26)]
+    assert (fifth_week.period, fifth_week.week_in_period, fifth_week.period_opens) == (2, 1, dt.date(2020, 1, 26))
+    last = periods[dt.date(2021, 1, 2)]
+    assert (last.quarter, last.period, last.week, last.week_in_period) == (4, 12, 53, 5)
+    assert last.compare_with == dt.date(2020, 1, 4)
+
+
+def test_date_dimension_around_a_year_boundary(spark):
+    days = {r.date: r for r in K.date_dimension(spark, dt.date(2024, 12, 28), dt.date(2025, 1, 2)).collect()}
+    assert len(days) == 5
+    eve = days[dt.date(2024, 12, 31)]
+    assert (eve.weekday, eve.is_weekend, eve.day_before, eve.day_after) == ("Tuesday", False, dt.date(2024, 12, 30), dt.date(2025, 1, 1))
+    assert (eve.week.first_day, eve.week.last_day) == (dt.date(2024, 12, 29), dt.date(2025, 1, 4))
+    assert tuple(eve.iso_week) == (1, "2025-W01", dt.date(2024, 12, 30), dt.date(2025, 1, 5))
+    assert tuple(eve.month) == (12, "December 2024", dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+    assert tuple(eve.quarter) == (4, "2024-Q4", dt.date(2024, 10, 1), dt.date(2024, 12, 31))
+    assert tuple(eve.year) == (2024, "2024", dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    assert tuple(eve.last_year) == (dt.date(2023, 12, 31), dt.date(2024, 1, 2))
+    assert days[dt.date(2024, 12, 28)].is_weekend
 
 
 def test_dense_keys_follow_first_seen_order(spark):
