@@ -226,8 +226,9 @@ def _with_waiting(wh: Warehouse, staged: DataFrame, locations: DataFrame, known_
     together = wh.replace(
         staged.unionByName(waiting.join(dates, "date", "left_semi")).distinct(), "work/listings_to_resolve"
     )
-    still = unresolvable_listings(together, locations, known_from)
-    wh.replace_partitions(wh.replace(still, "work/still_waiting"), "waiting_listings", ["date"])
+    # Few rows over many dates: hash them so that the folders are written in parallel.
+    still = unresolvable_listings(together, locations, known_from).repartition(wh.spark.sparkContext.defaultParallelism, "date")
+    wh.replace_partitions(still, "waiting_listings", ["date"])
     return together
 
 
