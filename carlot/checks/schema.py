@@ -61,6 +61,22 @@ def schema_drift(spark: SparkSession, tables: dict[str, DataFrame], contracts: d
     return spark.createDataFrame(rows, FINDING_SCHEMA)
 
 
+def export_obstacles(table_name: str, df: DataFrame, forbidden: set[str], allowed_types: set[str]) -> list[tuple]:
+    """Columns that must not leave the warehouse, as (table, rule, column, actual type).
+
+    Rule ``forbidden``: the name, upper-cased, is in ``forbidden``.  Rule ``type``: the type is not
+    in ``allowed_types``.
+    """
+    found = []
+    for field in df.schema.fields:
+        name, actual = field.name.upper(), _type_name(field.dataType)
+        if name in forbidden:
+            found.append((table_name, "forbidden", name, actual))
+        if actual not in allowed_types:
+            found.append((table_name, "type", name, actual))
+    return found
+
+
 def column_count_between(df: DataFrame, min_value: int | None = None, max_value: int | None = None) -> bool:
     n = len(df.columns)
     return (min_value is None or n >= min_value) and (max_value is None or n <= max_value)

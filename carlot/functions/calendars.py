@@ -7,12 +7,14 @@ Sunday unless stated (``iso_`` fields start on Monday).
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DATE_PARTS = ("day", "week", "month", "quarter", "year")
+DATE_PARTS = ("minute", "hour", "day", "week", "month", "quarter", "year")
+CLOCK_SECONDS = {"minute": 60, "hour": 3600}
 
 
 def _col(c) -> Column:
@@ -20,9 +22,15 @@ def _col(c) -> Column:
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, datepart: str = "day") -> DataFrame:
-    """One row per period from ``start`` up to but excluding ``end``, in column ``date_<part>``."""
+    """One row per period from ``start`` up to but excluding ``end``, in column ``date_<part>``.
+
+    Hours and minutes are timestamps; their bounds are dates or zone-less times, in UTC.
+    """
     if datepart not in DATE_PARTS:
         raise ValueError(f"datepart must be one of {DATE_PARTS}")
+    if datepart in CLOCK_SECONDS:
+        first, last = calendar.timegm(start.timetuple()), calendar.timegm(end.timetuple())
+        return spark.range(first, max(first, last), CLOCK_SECONDS[datepart]).select(F.timestamp_seconds("id").alias(f"date_{datepart}"))
     months = {"month": 1, "quarter": 3, "year": 12}
     start_lit = F.lit(start).cast("date")
     if datepart in ("day", "week"):
@@ -54,7 +62,9 @@ def base_dates(
     if start is None:
         if n_dateparts is None:
             raise ValueError("give start and end, or n_dateparts")
-        if datepart in ("day", "week"):
+        if datepart in CLOCK_SECONDS:
+            start = dt.datetime.combine(as_of, dt.time()) - dt.timedelta(seconds=n_dateparts * CLOCK_SECONDS[datepart])
+        elif datepart in ("day", "week"):
             start = as_of - dt.timedelta(days=n_dateparts * (7 if datepart == "week" else 1))
         else:
             months = n_dateparts * {"month": 1, "quarter": 3, "year": 12}[datepart]

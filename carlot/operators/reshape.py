@@ -81,12 +81,14 @@ def union_relations(
     column_override: dict[str, str] | None = None,
     include: list[str] | None = None,
     exclude: list[str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """``UNION ALL`` by column name over the superset of columns, in first-seen order.
 
     A column a relation lacks is NULL; each column takes the type it has in the
     first relation that holds it unless ``column_override`` names one; the
-    source column names the relation each row came from.
+    source column names the relation each row came from.  ``where`` filters every
+    relation by its own columns before the union.
     """
     if include and exclude:
         raise ValueError("pass include or exclude, not both")
@@ -104,6 +106,7 @@ def union_relations(
     override = column_override or {}
     aligned = []
     for rel, name in zip(relations, names):
+        rel = rel if where is None else rel.filter(where)
         cols = []
         for c in order:
             target = override.get(c, types[c])

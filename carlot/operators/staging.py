@@ -126,12 +126,13 @@ STAGED_PART = "staged"
 SEEN_PART = "seen"
 
 
-def split_staged(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged rows, quarantined raw cards) from the combined staging aggregate."""
+def split_staged(combined: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(staged rows, quarantined raw cards) from the combined staging aggregate, with its columns ``keep``."""
+    keep = keep or []
     staged = combined.filter(F.col("part") == F.lit(STAGED_PART))
-    rows = staged.filter(F.col("reason").isNull()).select(*STAGED_COLUMNS)
+    rows = staged.filter(F.col("reason").isNull()).select(*STAGED_COLUMNS, *keep)
     quarantine = staged.filter(F.col("reason").isNotNull()).select(
-        *[F.col(f"_raw_{c}").alias(c) for c in RAW_LISTING_COLUMNS], "reason", "n_rows"
+        *[F.col(f"_raw_{c}").alias(c) for c in RAW_LISTING_COLUMNS], "reason", "n_rows", *keep
     )
     return rows, quarantine
 

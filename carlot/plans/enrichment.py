@@ -12,8 +12,9 @@ from carlot.functions import columns as C
 from carlot.jobs.load import DIMENSION_BROADCAST_BYTES
 from carlot.operators.listings import weekly_new_listings
 from carlot.operators.reshape import generate_series, star, unpivot, value_frequencies
+from carlot.operators.suburbs import suggest_suburbs
 from carlot.plans.context import REPORT_DATE, built_warehouse
-from carlot.sources.tables import read_listing_cards
+from carlot.sources.tables import read_gazetteer, read_listing_cards
 
 # Reference point for distances: near the geographic centre of Australia.
 REFERENCE_LATITUDE = -25.0
@@ -153,3 +154,8 @@ def approx_distinct_listings(spark: SparkSession, data_dir: str, relative_error:
     return staged.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(value, relative_error).alias("approx_distinct")
     )
+
+
+def suggest_suburb_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gazetteer entry that each unknown suburb most likely stands for."""
+    return suggest_suburbs(_wh(spark, data_dir).table("listings_staging"), read_gazetteer(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carlot.operators import market
+from carlot.operators import market, valuation
 from carlot.plans.context import built_warehouse
 
 
@@ -21,3 +21,13 @@ def suburb_supply_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move in each state, for the same cars from week to week."""
     return market.state_price_index(built_warehouse(spark, data_dir).table("listings_staging"))
+
+
+def fair_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recent listings are the best value for their variant, year and odometer."""
+    return valuation.fair_prices(built_warehouse(spark, data_dir).table("listings_obt"))
+
+
+def local_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a buyer should look further away: prices within 100 km of each suburb against the nation's."""
+    return valuation.nearby_prices(built_warehouse(spark, data_dir).table("listings_obt"))

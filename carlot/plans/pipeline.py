@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carlot.checks.core import quality_report
 from carlot.checks.warehouse import dimension_tests, fact_tests, staging_tests, wide_table_tests
 from carlot.jobs.load import apply_snapshot, by_date_key
+from carlot.jobs.withdraw import withdraw_day
 from carlot.operators.warehouse import unresolvable_listings
 from carlot.plans.context import REPORT_DATE, built_warehouse, fresh_warehouse
 from carlot.sources.tables import read_listing_cards
@@ -106,6 +107,16 @@ def daily_snapshot_load(spark: SparkSession, data_dir: str, day: dt.date = REPOR
     )
 
 
+# Scrape day that the withdrawal query takes back.
+WITHDRAWN_DAY = dt.date(2024, 2, 10)
+
+
+def withdraw_scrape_day(spark: SparkSession, data_dir: str, day: dt.date = WITHDRAWN_DAY) -> DataFrame:
+    """Facts that change when the cards of ``day`` are taken back; the corrected warehouse is written beside the full one."""
+    corrected = fresh_warehouse(spark, "withdrawn-day")
+    return withdraw_day(built_warehouse(spark, data_dir), corrected, read_listing_cards(spark, data_dir), day, REPORT_DATE)
+
+
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's 31 declared and natural-key data tests with failures and flags."""
     wh = built_warehouse(spark, data_dir)

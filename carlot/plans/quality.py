@@ -19,7 +19,7 @@ from carlot.checks import aggregates as G
 from carlot.checks import reconcile as X
 from carlot.checks import rows as V
 from carlot.checks import timeseries as O
-from carlot.checks.schema import schema_drift
+from carlot.checks.schema import export_obstacles, schema_drift
 from carlot.operators.listings import days_on_market, days_on_market_by_model, days_to_sell_by_model, price_changes
 from carlot.operators.reshape import pivot
 from carlot.operators.sizing import bounded_broadcast
@@ -419,3 +419,34 @@ def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLE_CONTRACTS}
     return schema_drift(spark, tables, RAW_TABLE_CONTRACTS)
 
+
+
+# Mainland Australia with Tasmania, in degrees.
+LATITUDES = (-43.65, -10.68)
+LONGITUDES = (113.15, 153.64)
+
+
+def check_gazetteer_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gazetteer entries that no cleaned listing can match, or whose coordinates are faulty."""
+    suburb = F.col("suburb")
+    return V.rule_violations(read_gazetteer(spark, data_dir), {
+        "latitude_range": ~F.col("latitude").between(*LATITUDES),
+        "longitude_range": ~F.col("longitude").between(*LONGITUDES),
+        "lone_coordinate": F.col("latitude").isNull() != F.col("longitude").isNull(),
+        "unmatchable_text": suburb.contains("(") | suburb.contains(")") | suburb.startswith(" "),
+        "not_upper_case": suburb != F.upper(suburb),
+    }).select("id", "rule", "suburb", "state", "latitude", "longitude")
+
+
+# Raw source text, too large and too wild for a flat file.
+UNEXPORTED_COLUMNS = {"HTML", "LINE"}
+FLAT_TYPES = {"string", "bigint", "int", "double", "boolean", "date", "timestamp"}
+WAREHOUSE_TABLES = ["date_dim", "car_dim", "location_dim", "listing_fact", "listings_obt"]
+
+
+def check_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that keep the raw and warehouse tables from being exported as flat files."""
+    wh = built_warehouse(spark, data_dir)
+    tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLE_CONTRACTS} | {name: wh.table(name) for name in WAREHOUSE_TABLES}
+    found = [row for name, df in tables.items() for row in export_obstacles(name, df, UNEXPORTED_COLUMNS, FLAT_TYPES)]
+    return spark.createDataFrame(found, "table_name string, rule string, column string, actual string")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.functions import columns as C
+from carlot.operators.activity import arrivals_per_period
 from carlot.operators.reshape import blank_to_null, deduplicate, union_relations
 from carlot.operators.sizing import spread_small_scan
-from carlot.operators.staging import stage_listings
-from carlot.plans.context import fresh_warehouse
+from carlot.operators.staging import STAGED_COLUMNS, split_staged, stage_listings
+from carlot.plans.context import REPORT_DATE, fresh_warehouse
 from carlot.schemas import RAW_LISTING_COLUMNS
 from carlot.sources import landing, pages, snapshots
 from carlot.sources.tables import read_landing_lines, read_listing_cards, read_result_pages
@@ -17,6 +20,7 @@ from carlot.storage import Warehouse
 
 LANDED_COLUMNS = ["file_name", "line_no", *RAW_LISTING_COLUMNS]
 PAGE_CARD_COLUMNS = ["page_id", "card_no", *RAW_LISTING_COLUMNS]
+RAW_SOURCES = ["listing_cards", "result_pages", "landing_lines"]
 
 
 def extract_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +68,40 @@ def read_matching_files(spark: SparkSession, data_dir: str, pattern: str = "LIST
     return landing.matching_files(read_landing_lines(spark, data_dir), pattern)
 
 
-def union_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_raw_sources(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """Raw listing rows of cards, pages and delivered files, unioned by column name with their source."""
     cards = read_listing_cards(spark, data_dir)
     page_rows = extract_page_cards(spark, data_dir)
     file_rows = landing.load_landing_files(read_landing_lines(spark, data_dir)).rows.select(*LANDED_COLUMNS)
-    return union_relations(
-        [cards, page_rows, file_rows], ["listing_cards", "result_pages", "landing_lines"], "_source"
-    )
+    return union_relations([cards, page_rows, file_rows], RAW_SOURCES, "_source", where=where)
+
+
+def combine_listing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned listings of the last three months, each with the sources that showed it.
+
+    Cards that do not parse go to ``quarantine/combine_listing_sources`` with their source.
+    """
+    return combined_sources(spark, data_dir).table("combined_listings")
+
+
+def combined_sources(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with the ``combined_listings`` of all raw sources and their quarantine."""
+    recent = F.try_to_date("date", "yyyy-MM-dd") >= F.add_months(F.lit(REPORT_DATE), -3)
+    raw = union_raw_sources(spark, data_dir, recent)
+    # Filtering on the source's name leaves only that source in each plan.
+    staged = [stage_listings(raw.filter(F.col("_source") == name), on_error="quarantine").combined.withColumn("source", F.lit(name))
+              for name in RAW_SOURCES]
+    wh = fresh_warehouse(spark, "combined-sources")
+    combined = wh.replace(reduce(DataFrame.unionByName, staged), "work/staged_all")
+    rows, quarantine = split_staged(combined, ["source"])
+    wh.replace(quarantine, "quarantine/combine_listing_sources")
+    wh.replace(rows.groupBy(*STAGED_COLUMNS).agg(F.array_sort(F.collect_set("source")).alias("sources")), "combined_listings")
+    return wh
+
+
+def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When data arrives and where the crawl stalls, per hour and per minute."""
+    return arrivals_per_period(read_result_pages(spark, data_dir), read_landing_lines(spark, data_dir))
 
 
 def blank_strings_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
