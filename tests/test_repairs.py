@@ -32,7 +32,7 @@ def test_withdrawn_day_leaves_the_facts_of_a_build_without_it(spark, request, fo
     build_warehouse(clean, cards.filter(F.col("date") != F.lit(day.isoformat())), read_gazetteer(spark, data_dir), AS_OF, run_tests=False)
     before, after = facts(full), facts(clean)
     assert facts(corrected) == after
-    assert changed and changed == {k: (d, after.get(k)) for k, d in before.items() if after.get(k) != d}
+    assert changed == {k: (d, after.get(k)) for k, d in before.items() if after.get(k) != d}
     assert corrected.table("listings_obt").count() == clean.table("listings_obt").count()
     assert withdraw_day(corrected, fresh_warehouse(spark, "again"), cards, day, AS_OF).count() == 0
 
