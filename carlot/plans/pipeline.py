@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from carlot.checks.core import quality_report
 from carlot.checks.warehouse import dimension_tests, fact_tests, staging_tests, wide_table_tests
-from carlot.jobs.load import apply_snapshot, by_date_key
+from carlot.jobs.load import apply_snapshot
 from carlot.jobs.withdraw import withdraw_day
+from carlot.operators.keys import current_max_key
 from carlot.operators.warehouse import unresolvable_listings
 from carlot.plans.context import REPORT_DATE, built_warehouse, fresh_warehouse
 from carlot.sources.tables import read_listing_cards
@@ -66,11 +67,12 @@ def lost_location_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_before(spark: SparkSession, full: Warehouse, day: dt.date) -> Warehouse:
-    """A copy of ``full`` as it stood after loading every snapshot dated before ``day``.
+    """``full`` as it stood after loading every snapshot dated before ``day``.
 
     Keys follow first-seen order, so the earlier state is a key prefix of
     each dimension: the cars and locations first seen before ``day`` hold
-    the lowest keys.  Only the two prefix lengths are counted.
+    the lowest keys.  Only the prefix lengths are counted.  The dimensions are
+    copied; the facts of earlier dates are read where they lie.
     """
     day_text = day.isoformat()
     n_cars = (
@@ -83,8 +85,7 @@ def warehouse_before(spark: SparkSession, full: Warehouse, day: dt.date) -> Ware
     dates = wh.replace(full.table("date_dim").filter(F.col("date") < F.lit(day)), "date_dim")
     wh.replace(full.table("car_dim").filter(F.col("car_key") <= n_cars), "car_dim")
     wh.replace(full.table("location_dim").filter(F.col("location_key") <= n_locations), "location_dim")
-    earlier = full.table("listing_fact").join(F.broadcast(dates.select("date_key")), "date_key", "left_semi")
-    wh.replace(by_date_key(earlier), "listing_fact", partition_by=["date_key"])
+    wh.borrow(full.table("listing_fact").filter(F.col("date_key") <= current_max_key(dates, "date_key")), "listing_fact")
     return wh
 
 

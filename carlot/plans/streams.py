@@ -25,7 +25,7 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "stream-landing")
     lines = ingest.table_file_stream(spark, table_path(data_dir, "landing_lines"), LANDING_LINES_SCHEMA)
     ingest.stream_landing_files(lines, wh, wh.path("_checkpoint")).awaitTermination()
-    return ingest.current_landing_rows(wh)
+    return ingest.current_landing_lines(wh).rows
 
 
 def stream_daily_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,12 +107,12 @@ RAW_TABLE_CONTRACTS = {
 STATE_CODES = ["NSW", "VIC", "QLD", "WA", "SA", "TAS", "ACT", "NT"]
 
 # Lines of the current delivery of every landing file, stored one folder per file name.
-LANDING_CURRENT_SCHEMA = T.StructType(
+DELIVERED_LINES_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.LongType()),
         T.StructField("received_ms", T.LongType()),
         T.StructField("line", T.StringType()),
-        T.StructField("malformed", T.BooleanType()),
         T.StructField("file_name", T.StringType()),
+        T.StructField("snapshot_date", T.DateType()),
     ]
 )

@@ -50,11 +50,6 @@ def is_json_object(line) -> F.Column:
     return line.rlike(_JSON_OBJECT_START) & in_array.isNotNull() & in_object.isNotNull()
 
 
-def is_malformed(line) -> F.Column:
-    """A non-blank line that is not a JSON object."""
-    return ~line.rlike(_BLANK_LINE) & ~is_json_object(line)
-
-
 def field_text(line, doc, name: str) -> F.Column:
     """A top-level field as text: a string's characters, or a number exactly as the line writes it.
 

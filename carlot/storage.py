@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from carlot.schemas import (
     CAR_DIM_SCHEMA,
     DATE_DIM_SCHEMA,
-    LANDING_CURRENT_SCHEMA,
+    DELIVERED_LINES_SCHEMA,
     LISTING_FACT_SCHEMA,
     LOCATION_DIM_SCHEMA,
     STAGED_LISTING_SCHEMA,
@@ -33,7 +33,7 @@ DECLARED_SCHEMAS = {
     "listing_fact": LISTING_FACT_SCHEMA,
     "listings_staging": STAGED_LISTING_SCHEMA,
     "waiting_listings": STAGED_LISTING_SCHEMA,
-    "landing_current": LANDING_CURRENT_SCHEMA,
+    "delivered_lines": DELIVERED_LINES_SCHEMA,
 }
 
 
@@ -41,6 +41,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._borrowed: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -61,8 +62,19 @@ class Warehouse:
         """Column types as the table's own files declare them, whatever schema it is read with."""
         return {f.name.lower(): f.dataType.simpleString() for f in self.spark.read.parquet(self.path(name)).schema.fields}
 
+    def borrow(self, rows: DataFrame, name: str) -> None:
+        """Let a table begin with rows stored elsewhere, read in place; what is appended lies here.
+
+        :meth:`size_bytes` does not count them, so borrow only what is never broadcast.
+        """
+        self._borrowed[name] = rows
+
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table back; an absent table with a known schema reads as empty."""
+        own = self._stored(name, schema)
+        return self._borrowed[name].unionByName(own) if name in self._borrowed else own
+
+    def _stored(self, name: str, schema: T.StructType | None) -> DataFrame:
         schema = schema or DECLARED_SCHEMAS.get(name)
         if not self.exists(name):
             if schema is None:
@@ -94,6 +106,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._borrowed.pop(name, None)
         return self.table(name, DECLARED_SCHEMAS.get(name) or df.schema)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

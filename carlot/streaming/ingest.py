@@ -1,16 +1,16 @@
 """Structured Streaming jobs: continuous snapshot ingest, landing-file loading and running counts.
 
 Every job reads files with a declared schema, keeps its progress in a
-checkpoint folder and writes through ``foreachBatch`` with idempotent
-writes, so a micro-batch replayed after a failure, or a job stopped and
+checkpoint folder and writes through ``foreachBatch`` so that repeated
+writes do no harm: a micro-batch replayed after a failure, or a job stopped and
 restarted from its checkpoint, gives the same tables.
 
 * :func:`ingest_snapshots` applies each micro-batch of raw cards with the
   warehouse load (:func:`carlot.jobs.load.load_batch`): the batch's dates are
   applied oldest first, a late date only adds adverts not yet in the fact,
   and replays add nothing.
-* :func:`stream_landing_files` keeps, per delivered file, the lines of its
-  latest delivery; a redelivery replaces exactly that file's partition.
+* :func:`stream_landing_files` stores every delivery; readers see the lines of
+  each file's latest one, whatever the order of arrival.
 * :func:`stream_daily_state_counts` maintains card counts per (date, state)
   with a stateful aggregation and no watermark, so late dates still count.
 """
@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carlot.jobs.load import DIMENSION_BROADCAST_BYTES, load_batch, rebuild_wide_table
-from carlot.operators.sizing import bounded_broadcast
-from carlot.schemas import LANDING_LINES_SCHEMA, RAW_LISTING_COLUMNS, RAW_LISTING_SCHEMA
-from carlot.sources.landing import is_malformed, parse_lines
+from carlot.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_SCHEMA
 from carlot.session import file_system
+from carlot.sources.landing import LoadedLines, load_landing_files, snapshot_date
 from carlot.storage import Warehouse
 
 
@@ -97,61 +96,30 @@ def fact_with_values(wh: Warehouse) -> DataFrame:
 
 # Landing files ------------------------------------------------------------------
 
-CURRENT_LINES = "landing_current"
+DELIVERED_LINES = "delivered_lines"
 
 
-def merge_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Fold a batch of delivered lines into the current-delivery table.
+def store_deliveries(wh: Warehouse, batch: DataFrame) -> None:
+    """Append a batch of delivered lines, in one folder per snapshot date.
 
-    Per file in the batch: a newer delivery replaces the stored one, the same
-    delivery (split across batches, or a replay) is merged line by line, and
-    an older one is ignored.  Only the touched files' partitions are read and
-    rewritten; the merged rows are staged in a work folder first, so the
-    partitions are never read and overwritten by the same job.
+    Nothing stored is read or rewritten, so a crash loses no line.  Lines that a replay
+    stores again, and earlier deliveries, are told apart when the table is read.
     """
-    batch = batch.select("file_name", "line_no", "received_ms", "line")
-    batch_latest = batch.groupBy("file_name").agg(F.max("received_ms").alias("_batch_ms"))
-    files = batch_latest.select("file_name")
-    if wh.exists(CURRENT_LINES):
-        stored = wh.table(CURRENT_LINES).join(bounded_broadcast(files), "file_name", "left_semi")
-    else:
-        stored = wh.spark.createDataFrame([], LANDING_LINES_SCHEMA)
-    stored = stored.select("file_name", "line_no", "received_ms", "line")
-    # Each touched file's partition is rewritten whole, so its quarantine flags never go stale.
-    stored_ms = stored.groupBy("file_name").agg(F.max("received_ms").alias("_stored_ms"))
-    target = batch_latest.join(stored_ms, "file_name", "left").select(
-        "file_name", F.greatest(F.col("_batch_ms"), F.coalesce(F.col("_stored_ms"), F.col("_batch_ms"))).alias("_target_ms"),
-        (F.col("_stored_ms").isNull() | (F.col("_batch_ms") >= F.col("_stored_ms"))).alias("_changed"),
-    ).filter(F.col("_changed"))
-    merged = (
-        batch.unionByName(stored)
-        .join(bounded_broadcast(target), "file_name", "inner")
-        .filter(F.col("received_ms") == F.col("_target_ms"))
-        .dropDuplicates(["file_name", "line_no"])
-        .select("line_no", "received_ms", "line", is_malformed(F.col("line")).alias("malformed"), "file_name")
-    )
-    staged = wh.replace(merged, "work/landing_batch")
-    wh.replace_partitions(staged, CURRENT_LINES, ["file_name"])
+    dated = batch.select("line_no", "received_ms", "line", "file_name", snapshot_date("file_name").alias("snapshot_date"))
+    wh.append(dated.hint("rebalance", "snapshot_date"), DELIVERED_LINES, partition_by=["snapshot_date"])
 
 
 def stream_landing_files(lines: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the latest delivery of every landing file as lines stream in."""
+    """Store the lines of landing files as they stream in; :func:`current_landing_lines` reads them."""
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: None if batch.isEmpty() else merge_landing_batch(wh, batch, batch_id)
+        lambda batch, batch_id: None if batch.isEmpty() else store_deliveries(wh, batch)
     )
     return _run(writer, available_now)
 
 
-def current_landing_rows(wh: Warehouse) -> DataFrame:
-    """Parsed raw listing rows of the current deliveries."""
-    current = wh.table(CURRENT_LINES).select("file_name", "line_no", "received_ms", "line")
-    return parse_lines(current).rows
-
-
-def current_landing_quarantine(wh: Warehouse) -> DataFrame:
-    """Lines of the current deliveries that are not JSON objects (flagged when merged)."""
-    current = wh.table(CURRENT_LINES)
-    return current.filter(F.col("malformed")).select("file_name", "line_no", "line", F.lit("malformed").alias("reason"))
+def current_landing_lines(wh: Warehouse) -> LoadedLines:
+    """Parsed rows and quarantined lines of every file's latest delivery so far."""
+    return load_landing_files(wh.table(DELIVERED_LINES).drop("snapshot_date"))
 
 
 # Running counts -----------------------------------------------------------------

@@ -103,9 +103,9 @@ def test_lines_that_are_no_object_are_quarantined(spark):
 
 def test_a_redelivered_file_with_a_numeric_name_is_replaced(spark):
     wh = Warehouse(spark, scratch_path(spark, "numeric-name"))
-    for batch, (at, text) in enumerate([(1, '{"price":"old"}'), (2, '{"price":"new"}')]):
-        ingest.merge_landing_batch(wh, spark.createDataFrame([("007", 1, at, text)], LANDING_LINES_SCHEMA), batch)
-    assert [(r["file_name"], r["price"]) for r in ingest.current_landing_rows(wh).collect()] == [("007", "new")]
+    for at, text in [(1, '{"price":"old"}'), (2, '{"price":"new"}')]:
+        ingest.store_deliveries(wh, spark.createDataFrame([("007", 1, at, text)], LANDING_LINES_SCHEMA))
+    assert [(r["file_name"], r["price"]) for r in ingest.current_landing_lines(wh).rows.collect()] == [("007", "new")]
 
 
 def test_snapshots_keep_an_empty_date(spark):

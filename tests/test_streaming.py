@@ -75,8 +75,11 @@ def test_landing_stream_keeps_latest_delivery_whatever_the_order(spark, small_di
         part.write.mode("overwrite").parquet(f"{source}/{name}")
         stream = spark.readStream.schema(LANDING_LINES_SCHEMA).parquet(f"{source}/*")
         ingest.stream_landing_files(stream, wh, checkpoint).awaitTermination()
-    expected = landing.load_landing_files(lines).rows
-    assert _sorted(ingest.current_landing_rows(wh)) == _sorted(expected)
+    # A batch replayed after a crash is stored twice and read once.
+    ingest.store_deliveries(wh, newest)
+    current, expected = ingest.current_landing_lines(wh), landing.load_landing_files(lines)
+    assert _sorted(current.rows) == _sorted(expected.rows)
+    assert _sorted(current.quarantine) == _sorted(expected.quarantine)
 
 
 def test_running_state_counts(spark, small_dir):
