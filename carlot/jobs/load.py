@@ -207,8 +207,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
     # The tested key includes the date, so older partitions need no second look.
     written = F.broadcast(added.select("date_key").distinct())
     checks.run(fact_tests(fact.join(written, "date_key", "left_semi")), "fact")
-    wh.replace(wh.table("open_locations").limit(0), "work/no_locations")
-    wh.replace(wh.table("work/no_locations"), "open_locations")
+    wh.replace(wh.spark.createDataFrame([], fresh_locations.schema), "open_locations")
 
     if rebuild_obt:
         obt = rebuild_wide_table(wh, as_of)
