@@ -52,31 +52,40 @@ LISTS = frozenset("ul ol dl table tbody thead tfoot select".split())
 
 @dataclass
 class Container:
+    """An open or closed element; ``outer`` names the inline elements open around it."""
+
     tag: str
     path: str
     parent: int
     skipped: bool
+    marked: bool = False
+    outer: list[str] = field(default_factory=list)
 
 
 @dataclass
 class Page:
-    """Containers of a page and its text blocks as (container, text, length of its links)."""
+    """Containers of a page and its text as (container, text, length of its links, block).
+
+    A block that a skipped inline element interrupts comes in several pieces.
+    """
 
     containers: list[Container] = field(default_factory=lambda: [Container("", "body", 0, False)])
-    blocks: list[tuple[int, str, int]] = field(default_factory=list)
+    pieces: list[tuple[int, str, int, int]] = field(default_factory=list)
 
 
 def parse(source: str) -> Page:
-    """Read a page, however broken, into containers and blocks."""
+    """Read a page, however broken, into containers and the text that is not skipped."""
     page = Page()
-    open_at, inline, parts, linked = 0, [], [], 0
+    open_at, inline, parts, linked, block = 0, [], [], 0, 0
     position = 0
 
-    def end_block() -> None:
+    def end_piece() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text and not page.containers[open_at].skipped:
-            page.blocks.append((open_at, text, min(linked, len(text))))
+        text = html.unescape("".join(parts))
+        words = " ".join(text.split())
+        if (words or (text and page.pieces and page.pieces[-1][3] == block)) and not page.containers[open_at].skipped:
+            edges = [" " if edge.isspace() else "" for edge in (text[0], text[-1])]
+            page.pieces.append((open_at, words.join(edges), min(linked, len(words)), block))
         parts.clear()
         linked = 0
 
@@ -90,55 +99,66 @@ def parse(source: str) -> Page:
             break
         position = found.end()
         tag = (found["tag"] or "").lower()
-        if not tag:
+        if not tag or (tag in INLINE and tag in VOID):
+            continue
+        if tag in INLINE and found["close"] and tag in inline:
+            del inline[len(inline) - 1 - inline[::-1].index(tag) :]
             continue
-        if tag in INLINE and not _is_skipped(tag, found["attributes"]):
-            if found["close"]:
-                if tag in inline:
-                    del inline[len(inline) - 1 - inline[::-1].index(tag) :]
-            elif tag not in VOID:
-                inline.append(tag)
+        if tag in INLINE and not found["close"] and not _is_marked(found["attributes"]):
+            inline.append(tag)
             continue
-        end_block()
+        end_piece()
+        block += tag not in INLINE
         if found["close"]:
             at = open_at
             while at and page.containers[at].tag != tag:
                 at = page.containers[at].parent
             if at:
-                open_at, inline = page.containers[at].parent, []
+                open_at, inline = page.containers[at].parent, page.containers[at].outer
         elif tag not in VOID:
-            open_at = _after_implied_ends(page, open_at, tag)
-            page.containers.append(_container(page.containers[open_at], open_at, tag, found["attributes"]))
-            inline = []
+            if tag not in INLINE:
+                above = _after_implied_ends(page, open_at, tag)
+                while open_at != above:
+                    open_at, inline = page.containers[open_at].parent, page.containers[open_at].outer
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(source, position)
                 position = end.end() if end else len(source)
-                page.containers.pop()
             else:
-                open_at = len(page.containers) - 1
-    end_block()
+                page.containers.append(_container(page.containers[open_at], open_at, tag, found["attributes"], inline))
+                open_at, inline = len(page.containers) - 1, []
+    end_piece()
+    _drop_marked(page)
     return page
 
 
-def _is_skipped(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED_TAGS:
-        return True
+def _is_marked(attributes: str) -> bool:
+    """Whether class, id or role hold a word for something without article text."""
     names = " ".join(value for _, value in _CLASSES.findall(attributes)) if "=" in attributes else ""
     return any(word.lower() in SKIPPED_WORDS for word in _WORDS.findall(names))
 
 
-def _container(parent: Container, parent_at: int, tag: str, attributes: str) -> Container:
+def _container(parent: Container, parent_at: int, tag: str, attributes: str, inline: list[str]) -> Container:
     classes = [value.strip("\"'").split() for name, value in _CLASSES.findall(attributes) if name.lower() == "class"]
     name = ".".join([tag, *sorted({re.sub(r"\d+", "0", c) for group in classes for c in group})])
-    skipped = parent.skipped or (tag not in ("html", "body") and _is_skipped(tag, attributes))
-    path = parent.path if tag in ("html", "body") else f"{parent.path}>{name}"
-    return Container(tag, path, parent_at, skipped)
+    whole = tag in ("html", "body")
+    path = parent.path if whole else f"{parent.path}>{name}"
+    return Container(tag, path, parent_at, parent.skipped or tag in SKIPPED_TAGS, not whole and _is_marked(attributes), inline)
+
+
+def _drop_marked(page: Page) -> None:
+    """Skip the marked containers and their text."""
+    for c in page.containers[1:]:
+        c.skipped = c.skipped or c.marked or page.containers[c.parent].skipped
+    page.pieces = [piece for piece in page.pieces if not page.containers[piece[0]].skipped]
 
 
 def _after_implied_ends(page: Page, at: int, tag: str) -> int:
     """The open container once a start tag has closed what it implies: a paragraph, a list item, a cell."""
-    if page.containers[at].tag == "p":
-        at = page.containers[at].parent
+    above = at
+    while page.containers[above].tag in INLINE:
+        above = page.containers[above].parent
+    if page.containers[above].tag == "p":
+        at = page.containers[above].parent
     ends = IMPLIED_ENDS.get(tag)
     above = at
     while ends and above and page.containers[above].tag not in LISTS:
@@ -151,7 +171,7 @@ def _after_implied_ends(page: Page, at: int, tag: str) -> int:
 def container_scores(page: Page) -> dict[str, float]:
     """Score of every container path: its paragraphs' text, and half of that of the containers inside it."""
     scores: dict[str, float] = {}
-    for at, text, linked in page.blocks:
+    for at, text, linked, _ in page.pieces:
         own = page.containers[at]
         # A paragraph or heading speaks for the container around it.
         holder = own.parent if own.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li") and own.parent else at
@@ -171,7 +191,12 @@ def main_text(page: Page, path: str | None) -> str:
     inside = [False] * len(page.containers)
     for i, container in enumerate(page.containers):
         inside[i] = container.path == path or (i > 0 and inside[container.parent])
-    return " ".join(text for at, text, _ in page.blocks if inside[at])
+    texts, last = [], None
+    for at, text, _, block in page.pieces:
+        if inside[at]:
+            texts.append(text if block == last else f" {text}")
+            last = block
+    return " ".join("".join(texts).split())
 
 
 def _pages(column: pa.Array) -> Iterator[Page]:
