@@ -1,11 +1,12 @@
 """Main text of web pages by consensus paths per host.
 
-Every page is parsed into text blocks with the containers around them, and each container
-is scored by the text it holds, links counting against it.  Containers are named by their
-generalised path: tag and class names from the body down, digits folded.  Each page votes
-for its paths with these scores, Spark sums the votes per host, and the pages are read again
-with their host's winning path.  So a page with little text of its own still yields its
-article and not a longer advert.
+Every page is parsed into text blocks with the containers around them.  Its article is the
+smallest container that holds all text outside menus, notices, adverts, reader comments and
+lists of links.  Containers are named by their generalised path: tag and class names from the
+body down, digits folded.  Each page votes for its article's path, Spark counts the votes per
+host, and the pages are read again with the paths that their host's pages share, one for each
+template.  So a page with little text of its own still yields its article and not a longer
+advert.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ IMPLIED_ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li".split())
+# A path that fewer of a host's pages share is no template of its own.
+LEAST_SHARE = 0.001
 LISTS = frozenset("ul ol dl table tbody thead tfoot select".split())
 
 
@@ -168,26 +172,39 @@ def _after_implied_ends(page: Page, at: int, tag: str) -> int:
     return at
 
 
-def container_scores(page: Page) -> dict[str, float]:
-    """Score of every container path: its paragraphs' text, and half of that of the containers inside it."""
-    scores: dict[str, float] = {}
-    for at, text, linked, _ in page.pieces:
-        own = page.containers[at]
+def article_path(page: Page) -> str | None:
+    """Path of the smallest container around all text of a page; blocks that are mostly links count only if there are no others.
+
+    A main heading counts even as a link.  None when the page has no text.
+    """
+    containers = page.containers
+    written = [at for at, text, linked, _ in page.pieces if text.strip() and (len(text) > 2 * linked or containers[at].tag == "h1")]
+    shared: int | None = None
+    for at in set(written or [at for at, *_ in page.pieces]):
         # A paragraph or heading speaks for the container around it.
-        holder = own.parent if own.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li") and own.parent else at
-        weight = float(len(text) - 2 * linked)
-        for _ in range(2):
-            path = page.containers[holder].path
-            scores[path] = scores.get(path, 0.0) + weight
-            weight, holder = weight / 2, page.containers[holder].parent
-    return scores
-
-
-def main_text(page: Page, path: str | None) -> str:
-    """Text of the containers at a path, or at the page's own best path where it has none there."""
-    if path is None or not any(c.path == path and not c.skipped for c in page.containers):
-        scores = container_scores(page)
-        path = max(sorted(scores), key=scores.get) if scores else ""
+        while containers[at].tag in INLINE or (containers[at].tag in PARAGRAPHS and at):
+            at = containers[at].parent
+        shared = at if shared is None else shared
+        while shared != at:
+            # A container comes after the ones around it.
+            shared, at = (containers[shared].parent, at) if shared > at else (shared, containers[at].parent)
+    return None if shared is None else containers[shared].path
+
+
+def main_text(page: Page, paths: list[str] | None) -> str:
+    """Text of a page's article, given the paths its host's pages share, the most common first.
+
+    A page whose own path is not among them yields what stands at the first of them that holds
+    text, or its own article where none does.
+    """
+    path = article_path(page)
+    if paths and path not in paths:
+        holding = set()
+        for at in {at for at, *_ in page.pieces}:
+            while at:
+                holding.add(page.containers[at].path)
+                at = page.containers[at].parent
+        path = next((p for p in paths if p in holding), path)
     inside = [False] * len(page.containers)
     for i, container in enumerate(page.containers):
         inside[i] = container.path == path or (i > 0 and inside[container.parent])
@@ -211,17 +228,23 @@ def host(url_col: str):
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The winning container path of every host: ``host``, ``path``."""
+    """The article paths that pages of a host share, the most common first: ``host``, ``paths``.
 
-    @F.arrow_udf("map<string, double>")
-    def votes(sources: pa.Array) -> pa.Array:
-        scored = (container_scores(page) for page in _pages(sources))
-        return pa.array([list(s.items()) for s in scored], pa.map_(pa.string(), pa.float64()))
+    A path counts when two pages and a thousandth of the host's pages have it, or when no
+    path of the host has more.
+    """
+
+    @F.arrow_udf("string")
+    def vote(sources: pa.Array) -> pa.Array:
+        return pa.array([article_path(page) for page in _pages(sources)], pa.string())
 
-    cast = pages.select(host(url_col).alias("host"), votes(html_col).alias("votes")).filter("host is not null")
-    totals = cast.select("host", F.explode("votes").alias("path", "score")).groupBy("host", "path").agg(
-        F.round(F.sum("score"), 3).alias("score"))
-    return totals.groupBy("host").agg(F.max(F.struct("score", "path")).alias("best")).select("host", "best.path")
+    cast = pages.select(host(url_col).alias("host"), vote(html_col).alias("path")).filter("host is not null and path is not null")
+    counts = cast.groupBy("host", "path").agg(F.count("*").alias("n")).checkpoint()
+    hosts = counts.groupBy("host").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "path")).alias("top"))
+    common = (F.col("n") >= F.least(F.lit(2), "top.n")) & (F.col("n") >= LEAST_SHARE * F.col("pages"))
+    shared = counts.join(hosts, "host").filter(common | (F.col("path") == F.col("top.path")))
+    ranked = F.sort_array(F.collect_list(F.struct("n", "path")), asc=False)
+    return shared.groupBy("host").agg(ranked.alias("ranked")).select("host", F.col("ranked.path").alias("paths"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -229,7 +252,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     White space inside a block becomes one space and blocks are joined by one space.  A null,
     empty or textless page gives the empty text.  Pages without a host, and pages that lack
-    their host's path, use their own best container.  Repeated rows come back repeated; other
+    their host's paths, use their own article.  Repeated rows come back repeated; other
     columns are ignored.  An empty table gives an empty result.
     """
     shared_dir(pages.sparkSession)
@@ -238,11 +261,11 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     @F.arrow_udf("string")
     def text(sources: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([main_text(page, path) for page, path in zip(_pages(sources), paths.to_pylist())], pa.string())
+        return pa.array([main_text(page, known) for page, known in zip(_pages(sources), paths.to_pylist())], pa.string())
 
     located = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("_html")).join(
         bounded_broadcast(winners), host(url_col) == F.col("of_host"), "left")
-    return located.select(id_col, url_col, text("_html", "path").alias("text")).withColumn(
+    return located.select(id_col, url_col, text("_html", "paths").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
 
 
