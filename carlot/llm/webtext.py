@@ -48,6 +48,8 @@ IMPLIED_ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
+# Words before a skipped word that make it something the element has or lacks: has-sidebar, with-comments.
+MODIFIERS = frozenset("has have with no not without hide hides".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li".split())
 # A path that fewer of a host's pages share is no template of its own.
 LEAST_SHARE = 0.001
@@ -136,9 +138,17 @@ def parse(source: str) -> Page:
 
 
 def _is_marked(attributes: str) -> bool:
-    """Whether class, id or role hold a word for something without article text."""
-    names = " ".join(value for _, value in _CLASSES.findall(attributes)) if "=" in attributes else ""
-    return any(word.lower() in SKIPPED_WORDS for word in _WORDS.findall(names))
+    """Whether class, id or role say that the element is, not has, something without article text."""
+    if "=" not in attributes:
+        return False
+    for _, value in _CLASSES.findall(attributes):
+        for name in value.strip("\"'").split():
+            for word in map(str.lower, _WORDS.findall(name)):
+                if word in MODIFIERS:
+                    break
+                if word in SKIPPED_WORDS:
+                    return True
+    return False
 
 
 def _container(parent: Container, parent_at: int, tag: str, attributes: str, inline: list[str]) -> Container:
@@ -150,10 +160,30 @@ def _container(parent: Container, parent_at: int, tag: str, attributes: str, inl
 
 
 def _drop_marked(page: Page) -> None:
-    """Skip the marked containers and their text."""
-    for c in page.containers[1:]:
-        c.skipped = c.skipped or c.marked or page.containers[c.parent].skipped
-    page.pieces = [piece for piece in page.pieces if not page.containers[piece[0]].skipped]
+    """Skip the marked containers and their text, but not a layout wrapper named after one of its parts.
+
+    A wrapper holds most of the page's paragraph text, and the article's heading or element
+    with it; without these it must hold nearly all of that text.
+    """
+    containers = page.containers
+    if not any(c.marked for c in containers):
+        return
+    held, article, paragraph = [0] * len(containers), [False] * len(containers), [False] * len(containers)
+    for i, c in enumerate(containers):
+        paragraph[i] = c.tag in PARAGRAPHS or (c.tag in INLINE and paragraph[c.parent])
+        article[i] = c.tag == "main" or (c.tag in ("h1", "article") and not c.marked)
+    for at, text, linked, _ in page.pieces:
+        held[at] += max(0, len(text) - 2 * linked) if paragraph[at] else 0
+    total = sum(held)
+    for i in range(len(containers) - 1, 0, -1):
+        c = containers[i]
+        if c.marked and 2 * held[i] > total and (article[i] or 10 * held[i] >= 9 * total):
+            c.marked = False
+        held[c.parent] += held[i]
+        article[c.parent] |= article[i] and not c.marked and not c.skipped
+    for c in containers[1:]:
+        c.skipped = c.skipped or c.marked or containers[c.parent].skipped
+    page.pieces = [piece for piece in page.pieces if not containers[piece[0]].skipped]
 
 
 def _after_implied_ends(page: Page, at: int, tag: str) -> int:
