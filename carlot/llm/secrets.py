@@ -3,13 +3,16 @@
 Three patterns find credentials in every text: assignments to a secret-like name, cloud
 access keys and long hexadecimal strings.  A fourth collects other long mixed tokens.  The
 hash of each found value is then counted over the corpus: by the repositories and by the
-owners that hold it.  A value that many owners share is a copied example; one that a single
-owner holds looks live.  Pattern matches are always reported, other tokens only when they
-look live.
+owners that hold it.  A value is a copied example only when many owners hold it in many
+different texts; every other one looks live, also when copies of one document spread it.
+Pattern matches are always reported, other tokens only when they look live.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,11 @@ BASE_KINDS = (
 )
 TOKEN_KIND = ("owned", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 KINDS = (*BASE_KINDS, TOKEN_KIND)
-LIVE_OWNERS = 1
+# A value is an example from so many owners and repositories on.
+EXAMPLE_OWNERS = 5
+EXAMPLE_REPOSITORIES = 5
+SHINGLE_WORDS = 4
+SIGNATURES = 3
 MASK = "[SECRET]"
 LIVE_ROWS = 500_000
 RUN = 256
@@ -80,15 +87,29 @@ def _matches(text: Column, kind: tuple[str, str, int, int]) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
+def _signatures(text: Column, own: Column) -> Column:
+    """Least hashes of a text's word shingles, which near copies mostly share; ``own`` for a text too short to be called a copy."""
+    def least(words: Column) -> Column:
+        shingles = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + n) for n in range(1, SHINGLE_WORDS)]))
+        return _bound(shingles, lambda hashes: F.array(*[
+            F.array_min(F.transform(hashes, lambda h, n=n: F.xxhash64(h, F.lit(n)))) for n in range(SIGNATURES)]))
+
+    words = F.transform(F.split(F.trim(text), r"\s+"), lambda w: F.xxhash64(w))
+    return _bound(words, lambda w: F.when(F.size(w) >= SHINGLE_WORDS, least(w)).otherwise(F.array_repeat(own, SIGNATURES)))
+
+
 def candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repository_col: str) -> DataFrame:
-    """Every document's candidate spans, stored once: ``id``, ``owner``, ``repository``, ``base``, ``tokens``.
+    """Every document's candidate spans, stored once: ``id``, ``owner``, ``repository``, ``signatures``, ``base``, ``tokens``.
 
-    ``tokens`` leaves out tokens that touch a pattern match.
+    ``tokens`` leaves out tokens that touch a pattern match.  ``signatures`` tell near copies
+    and are null where no pattern matches.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce(text_col, F.lit(""))
+    matching = reduce(or_, [text.rlike(pattern) for _, pattern, *_ in KINDS])
     found = docs.select(
         F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), F.col(repository_col).alias("repository"),
+        F.when(matching, _signatures(text, F.xxhash64(owner_col, repository_col))).alias("signatures"),
         F.array_sort(F.concat(*[_matches(text, kind) for kind in BASE_KINDS])).alias("base"),
         _matches(text, TOKEN_KIND).alias("tokens"),
     ).checkpoint()
@@ -99,23 +120,34 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repo
 def ownership(found: DataFrame) -> DataFrame:
     """How widely each candidate value is held: ``value_hash``, ``n_repositories``, ``n_owners``.
 
-    A null owner or repository counts as one of its own.  Counting first per owner keeps a
-    value that fills a third of the corpus from gathering in one task.
+    A null owner or repository counts as one of its own.  Repositories that hold near copies
+    of one text count about once: with shares p of the different texts, ``n_repositories`` is
+    1 / sum(p * p).  Counting first per owner and per text keeps a value that fills a third of
+    the corpus from gathering in one task.
     """
-    values = found.select(
-        "owner", "repository", F.explode(F.array_distinct(F.transform(F.concat("base", "tokens"), lambda s: s["value_hash"]))).alias("value_hash"))
-    return (
-        values.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
-        .groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
-        .groupBy("value_hash").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners"))
+    held = found.select("owner", "repository", "signatures", _values().alias("value_hash")).groupBy(
+        "value_hash", "owner", "repository").agg(F.min("signatures").alias("signatures"))
+    owners = held.groupBy("value_hash", "owner").agg(F.lit(1).alias("one")).groupBy("value_hash").agg(F.count("*").alias("n_owners"))
+    texts = (
+        held.select("value_hash", F.posexplode("signatures").alias("place", "signature"))
+        .groupBy("value_hash", "place", "signature").agg(F.count("*").cast("double").alias("n"))
+        .groupBy("value_hash", "place").agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("n"))
+        .groupBy("value_hash").agg(F.min("n").alias("n_repositories"))
     )
+    return texts.join(owners, "value_hash").select("value_hash", "n_repositories", "n_owners")
+
+
+def _values() -> Column:
+    """One row for each different candidate value of a document."""
+    return F.explode(F.array_distinct(F.transform(F.concat("base", "tokens"), lambda s: s["value_hash"])))
 
 
 def _live_values(found: DataFrame) -> DataFrame:
     """Per document that holds any, the hashes of its live-looking values: ``live_id``, ``live``."""
-    held = found.select("id", F.explode(F.array_distinct(F.transform(F.concat("base", "tokens"), lambda s: s["value_hash"]))).alias("value_hash"))
-    live = ownership(found).filter(F.col("n_owners") <= LIVE_OWNERS).select("value_hash")
-    return held.join(live, "value_hash").groupBy(F.col("id").alias("live_id")).agg(F.collect_set("value_hash").alias("live"))
+    examples = ownership(found).filter(
+        (F.col("n_owners") >= EXAMPLE_OWNERS) & (F.col("n_repositories") >= EXAMPLE_REPOSITORIES)).select("value_hash").checkpoint()
+    held = found.select("id", _values().alias("value_hash")).join(bounded_broadcast(examples), "value_hash", "left_anti")
+    return held.groupBy(F.col("id").alias("live_id")).agg(F.collect_set("value_hash").alias("live"))
 
 
 def scan_secrets(
