@@ -23,9 +23,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    surplus = simhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").checkpoint()
-    return docs.join(bounded_broadcast(surplus), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, rows without an id last.
+
+    Rows are told apart by their whole content, as ids may be missing or repeated.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("content"))
+    rows = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(rows, "_row").groupBy("_row").agg(
+        F.min("component_id").alias("kept"), F.count("*").alias("n")).filter("_row <> kept or n > 1").checkpoint()
+    alone = rows.join(bounded_broadcast(groups.select("_row")), "_row", "left_anti")
+    repeated = groups.filter("_row = kept").select("_row")
+    if not repeated.isEmpty():
+        alone = alone.unionByName(rows.join(bounded_broadcast(repeated), "_row", "left_semi").dropDuplicates(["_row"]))
+    return alone.select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,17 @@ def test_stages_keep_the_documents_columns(spark, odd_dir):
         assert kept.count() > 0, name
 
 
+def test_one_row_of_each_text_stays(spark, small_dir):
+    """The texts are made up; rows come repeated, without an id, and with one id for two texts."""
+    a, b, c, d = (" ".join(f"{word}{i}" for i in range(40)) for word in ("river", "stone", "cloud", "garden"))
+    rows = [(1, a), (1, a), (1, a), (2, b), (3, b), (3, c), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir)
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, a), (2, b), (3, c), (None, d)}
+    assert kept.count() == 4
+
+
 def test_stages_take_an_empty_table(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").limit(0)
     for name, stage in corpus_pipeline.STAGES:
