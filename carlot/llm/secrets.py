@@ -186,13 +186,14 @@ def _listed(spans: str) -> Column:
 def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
     """The documents with every live-looking secret replaced by ``[SECRET]``; all rows and columns stay.
 
-    Widely copied examples stay too, and so does a null text.  An id stands for one document.
+    Widely copied examples stay too, and so does a null text.  Rows with equal ids, null ones
+    included, share what is known to be live.
     """
     live = _live_values(candidates(docs, id_col, text_col, owner_col, id_col)).checkpoint()
     text = F.col("_text")
     for kind in KINDS:
         text = _masked(text, kind)
-    marked = docs.withColumn("_text", F.col(text_col)).join(bounded_broadcast(live, LIVE_ROWS), F.col(id_col) == F.col("live_id"), "left")
+    marked = docs.withColumn("_text", F.col(text_col)).join(bounded_broadcast(live, LIVE_ROWS), F.col(id_col).eqNullSafe(F.col("live_id")), "left")
     return marked.withColumn(text_col, F.when(F.col("live").isNotNull(), text).otherwise(F.col("_text"))).select(*docs.columns)
 
 
