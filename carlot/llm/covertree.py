@@ -135,12 +135,12 @@ def top_inner_products(
     Components are ``floor(scale * x)``.  Ties go to the smaller id; a query's own id is left
     out.  Vectors that are null, hold null or non-finite components or have an unusual length
     take no part, as data or as queries.  Fewer rows than ``k`` are all returned.  Repeated rows
-    count as one another's equals.  Other columns are ignored; empty tables give empty results.
+    count as one another's equals, and a repeated query is answered once.  Other columns are ignored; empty tables give empty results.
     Scores are exact while they stay below 2**53.
     """
     shared_dir(df.sparkSession)
     data = _scaled(packed(df, id_col, vector_col), scale).checkpoint()
-    asking = _scaled(packed(queries, id_col, vector_col), scale)
+    asking = _scaled(packed(queries, id_col, vector_col), scale).dropDuplicates(["id", "vec"])
     sample_ids, points = sample(data, SAMPLE_ROWS)
     if not len(points):
         return asking.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0).cast("long").alias("score")).limit(0)

@@ -124,13 +124,13 @@ def nearest_neighbours(
 
     Scores are computed in double precision on the original vectors.  Ties go to the smaller
     id; a query's own id is left out.  Vectors that are null, zero, hold null or non-finite
-    components or have an unusual length take no part.  A query that visits too few rows
+    components or have an unusual length take no part.  A repeated query is answered once.  A query that visits too few rows
     returns fewer than ``k``.  Other columns are ignored; empty tables give empty results.
     """
     shared_dir(df.sparkSession)
     nonzero = F.exists(F.col(vector_col), lambda x: x != 0)
     data = packed(df.filter(nonzero), id_col, vector_col).checkpoint()
-    asking = packed(queries.filter(nonzero), id_col, vector_col)
+    asking = packed(queries.filter(nonzero), id_col, vector_col).dropDuplicates(["id", "vec"])
     _, points = sample(data, SAMPLE_ROWS)
     if not len(points):
         return asking.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
