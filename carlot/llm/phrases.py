@@ -31,10 +31,12 @@ TOP_PHRASES = 2000
 SCORE_SCALE = 1_000_000
 UNKNOWN_LANG = "und"
 # Text per summary: about half as many n-grams, and at a threshold of 10 a twentieth as many counters.
-SUMMARY_BYTES = 64 << 20
+SUMMARY_BYTES = 16 << 20
 FILTER_BITS = 28
 BUCKET_BITS = 15
 CHUNK_BYTES = 4 << 20
+# Counters per row.  Tasks receive ten thousand rows at a time, so rows stay small.
+ROW_COUNTERS = 128
 # Byte 255 never occurs in UTF-8, so it can mark where a piece ends.
 END = b"\xff"
 PIECE_BYTES = bytes(255 if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -101,7 +103,7 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
 
 
 def _summarise(part_bits: int, most_words: int):
-    """Per chunk and part of the hash space, one row with the number of n-grams and one with their hashes and counts."""
+    """Per chunk and part of the hash space, a row with the number of n-grams, then rows with their hashes and counts."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -111,18 +113,21 @@ def _summarise(part_bits: int, most_words: int):
             hashes = hashes[first]
             parts = (hashes >> np.uint64(64 - part_bits)).astype(np.int32) if part_bits else np.zeros(len(hashes), np.int32)
             edges = np.flatnonzero(np.diff(parts, prepend=-1))
-            spans = list(zip(edges.tolist(), [*edges[1:].tolist(), len(parts)]))
-            mass = [int(counts[a:b].sum()) for a, b in spans]
-            none = [None] * len(spans)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.tile(parts[edges], 2)), pa.array(mass + none, pa.int64()),
-                pa.array(none + [hashes[a:b].tobytes() for a, b in spans], pa.binary()),
-                pa.array(none + [counts[a:b].tobytes() for a, b in spans], pa.binary()),
-            ], ["part", "mass", "hashes", "counts"])
+            mass = np.add.reduceat(counts, edges, dtype=np.int64) if len(edges) else edges
+            yield _summary_rows(parts[edges], mass, [None] * len(edges), [None] * len(edges))
+            cuts = np.union1d(edges, np.arange(0, len(parts), ROW_COUNTERS))
+            spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(parts)]))
+            yield _summary_rows(parts[cuts], [None] * len(cuts), [hashes[a:b].tobytes() for a, b in spans], [counts[a:b].tobytes() for a, b in spans])
 
     return summarise
 
 
+def _summary_rows(parts, mass, hashes, counts) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts, pa.int32()), pa.array(mass, pa.int64()), pa.array(hashes, pa.binary()), pa.array(counts, pa.binary())],
+        ["part", "mass", "hashes", "counts"])
+
+
 class Summary:
     """A Misra-Gries summary: no n-gram occurs more often than its counter, or 0 without one, plus ``taken_off``."""
 
