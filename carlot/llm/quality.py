@@ -53,9 +53,10 @@ def passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     if len(words):
         hashes = words.hashes()
         lengths = (words.end - words.start).astype(float)
-        number = np.arange(len(words))
+        # Texts lie more than a passage apart, so that no word repeats one of the text before.
+        number = np.arange(len(words)) + np.repeat(np.arange(len(texts)), counts) * (PASSAGE_WORDS + 1)
         same = np.zeros((2, len(words)))
-        same[0, 1:] = hashes[1:] == hashes[:-1]
+        same[0, 1:] = (hashes[1:] == hashes[:-1]) & (np.diff(number) == 1)
         order = np.lexsort((number, hashes))
         near = np.diff(number[order], prepend=-PASSAGE_WORDS) <= PASSAGE_WORDS
         same[1, order[1:]] = (hashes[order][1:] == hashes[order][:-1]) & near[1:]

@@ -190,11 +190,13 @@ def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     included, share what is known to be live.
     """
     live = _live_values(candidates(docs, id_col, text_col, owner_col, id_col)).checkpoint()
-    text = F.col("_text")
+    text = F.col("text")
     for kind in KINDS:
         text = _masked(text, kind)
-    marked = docs.withColumn("_text", F.col(text_col)).join(bounded_broadcast(live, LIVE_ROWS), F.col(id_col).eqNullSafe(F.col("live_id")), "left")
-    return marked.withColumn(text_col, F.when(F.col("live").isNotNull(), text).otherwise(F.col("_text"))).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marked = rows.join(bounded_broadcast(live, LIVE_ROWS), F.col("id").eqNullSafe(F.col("live_id")), "left").select(
+        "row", F.when(F.col("live").isNotNull(), text).otherwise(F.col("text")).alias("masked"))
+    return marked.select(*[F.col("masked" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def _masked(text: Column, kind: tuple[str, str, int, int]) -> Column:

@@ -1,12 +1,14 @@
 """Main text of web pages by consensus paths per host.
 
-Every page is parsed into text blocks with the containers around them.  Its article is the
-smallest container that holds all text outside menus, notices, adverts, reader comments and
-lists of links.  Containers are named by their generalised path: tag and class names from the
-body down, digits folded.  Each page votes for its article's path, Spark counts the votes per
-host, and the pages are read again with the paths that their host's pages share, one for each
-template.  So a page with little text of its own still yields its article and not a longer
-advert.
+Every page is parsed into text blocks with the containers around them, without menus, notices,
+marked adverts, reader comments and lists of links.  A container scores by what it holds of the
+text in article elements, else of that from the main heading on, else of all text; the smallest
+one that holds everything is the article.  Containers are named by their generalised path: tag
+and class names from the body down, digits folded.  Each page votes for its article's path,
+Spark counts the votes per host, and the pages are read again with the paths that their host's
+pages share, one for each template.  So a page with little text of its own still yields its
+article and not a longer advert.  A section whose text repeats on the host's other pages is
+no part of an article either, whatever its class says.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +39,17 @@ INLINE = frozenset(
 RAW = frozenset("script style textarea title xmp iframe noframes noembed".split())
 # Elements that never hold article text.
 SKIPPED_TAGS = RAW | frozenset(
-    "head nav header footer aside form noscript template button select option svg math canvas object audio video dialog menu".split())
+    "head nav header footer aside noscript template button select option svg math canvas object audio video dialog menu".split())
+# Elements of an article that may have a header of their own, which holds its title.
+ARTICLE_TAGS = frozenset("article main".split())
 # Words in class, id or role that mark menus, notices, adverts, reader comments and the like.
 SKIPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
     "notices outbrain pager pagination popup promo promoted promotion recommended related replies reply respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe taboola toolbar".split())
+# Words that may stand beside them in an id; any other makes it the anchor of a heading (related-work).
+PART_WORDS = frozenset("area bar block bottom box button buttons container content form left link links list main panel right section top widget wrap wrapper".split())
 # A start tag in the first set ends an open element named in the second, as HTML allows leaving out end tags.
 IMPLIED_ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -50,7 +57,8 @@ IMPLIED_ENDS = {
 }
 # Words before a skipped word that make it something the element has or lacks: has-sidebar, with-comments.
 MODIFIERS = frozenset("has have with no not without hide hides".split())
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p blockquote pre li".split())
 # A path that fewer of a host's pages share is no template of its own.
 LEAST_SHARE = 0.001
 LISTS = frozenset("ul ol dl table tbody thead tfoot select".split())
@@ -66,6 +74,7 @@ class Container:
     skipped: bool
     marked: bool = False
     outer: list[str] = field(default_factory=list)
+    in_article: bool = False
 
 
 @dataclass
@@ -141,9 +150,12 @@ def _is_marked(attributes: str) -> bool:
     """Whether class, id or role say that the element is, not has, something without article text."""
     if "=" not in attributes:
         return False
-    for _, value in _CLASSES.findall(attributes):
+    for kind, value in _CLASSES.findall(attributes):
         for name in value.strip("\"'").split():
-            for word in map(str.lower, _WORDS.findall(name)):
+            words = [word.lower() for word in _WORDS.findall(name)]
+            if kind.lower() == "id" and not SKIPPED_WORDS | PART_WORDS >= set(words):
+                continue
+            for word in words:
                 if word in MODIFIERS:
                     break
                 if word in SKIPPED_WORDS:
@@ -156,11 +168,13 @@ def _container(parent: Container, parent_at: int, tag: str, attributes: str, inl
     name = ".".join([tag, *sorted({re.sub(r"\d+", "0", c) for group in classes for c in group})])
     whole = tag in ("html", "body")
     path = parent.path if whole else f"{parent.path}>{name}"
-    return Container(tag, path, parent_at, parent.skipped or tag in SKIPPED_TAGS, not whole and _is_marked(attributes), inline)
+    skipped = tag in SKIPPED_TAGS and not (tag == "header" and parent.in_article)
+    marked = not whole and tag not in HEADINGS and (tag == "form" or _is_marked(attributes))
+    return Container(tag, path, parent_at, parent.skipped or skipped, marked, inline, parent.in_article or tag in ARTICLE_TAGS)
 
 
 def _drop_marked(page: Page) -> None:
-    """Skip the marked containers and their text, but not a layout wrapper named after one of its parts.
+    """Skip the marked containers and forms with their text, but not a layout wrapper named after one of its parts.
 
     A wrapper holds most of the page's paragraph text, and the article's heading or element
     with it; without these it must hold nearly all of that text.
@@ -202,23 +216,64 @@ def _after_implied_ends(page: Page, at: int, tag: str) -> int:
     return at
 
 
-def article_path(page: Page) -> str | None:
-    """Path of the smallest container around all text of a page; blocks that are mostly links count only if there are no others.
+def _block_container(page: Page, at: int) -> int:
+    """The container that a paragraph or heading speaks for: the one around it."""
+    while page.containers[at].tag in INLINE or (page.containers[at].tag in PARAGRAPHS and at):
+        at = page.containers[at].parent
+    return at
+
 
-    A main heading counts even as a link.  None when the page has no text.
+def _shared_container(page: Page) -> int | None:
+    """The smallest container around all article text of a page; None when the page has no text.
+
+    Blocks that are mostly links count only if there are no others, a main heading even as a link.
     """
     containers = page.containers
-    written = [at for at, text, linked, _ in page.pieces if text.strip() and (len(text) > 2 * linked or containers[at].tag == "h1")]
+    pieces = [at for at, text, linked, _ in page.pieces if text.strip() and (len(text) > 2 * linked or containers[at].tag == "h1")]
+    pieces = pieces or [at for at, *_ in page.pieces]
+    title = next((i for i, at in enumerate(pieces) if containers[at].tag == "h1"), 0)
     shared: int | None = None
-    for at in set(written or [at for at, *_ in page.pieces]):
-        # A paragraph or heading speaks for the container around it.
-        while containers[at].tag in INLINE or (containers[at].tag in PARAGRAPHS and at):
-            at = containers[at].parent
+    for at in {_block_container(page, at) for at in [at for at in pieces if containers[at].in_article] or pieces[title:]}:
         shared = at if shared is None else shared
         while shared != at:
             # A container comes after the ones around it.
             shared, at = (containers[shared].parent, at) if shared > at else (shared, containers[at].parent)
-    return None if shared is None else containers[shared].path
+    return shared
+
+
+def article_path(page: Page) -> str | None:
+    """Path of a page's own article."""
+    shared = _shared_container(page)
+    return None if shared is None else page.containers[shared].path
+
+
+def sections(page: Page) -> list[dict]:
+    """Path and text hash of each container, lists aside, directly under the one around a page's article text.
+
+    What stands in an article element is the author's own and is not listed.
+    """
+    shared, texts = _shared_container(page), {}
+    for at, text, *_ in page.pieces:
+        at = _block_container(page, at)
+        while at and page.containers[at].parent != shared:
+            at = page.containers[at].parent
+        if at and page.containers[at].tag not in LISTS and not page.containers[at].in_article:
+            texts[at] = f"{texts.get(at, '')} {text}"
+    return [{"path": page.containers[at].path, "text": _digest(text)} for at, text in texts.items()]
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def without_repeated(page: Page, repeated: list[str]) -> None:
+    """Drop the sections whose text other pages of the host repeat, unless they hold most of the page."""
+    foreign = [False] * len(page.containers)
+    for i, container in enumerate(page.containers):
+        foreign[i] = container.path in repeated or (i > 0 and foreign[container.parent])
+    kept = [piece for piece in page.pieces if not foreign[piece[0]]]
+    if 2 * sum(len(text) for _, text, *_ in kept) > sum(len(text) for _, text, *_ in page.pieces):
+        page.pieces = kept
 
 
 def main_text(page: Page, paths: list[str] | None) -> str:
@@ -258,23 +313,32 @@ def host(url_col: str):
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The article paths that pages of a host share, the most common first: ``host``, ``paths``.
+    """What the pages of a host agree on: ``host``, its article ``paths``, the most common first, and ``repeated`` ones.
 
     A path counts when two pages and a thousandth of the host's pages have it, or when no
-    path of the host has more.
+    path of the host has more.  A section's path is ``repeated`` when different pages have it
+    with at most half as many different texts; copies of a page count as one.
     """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<path: string, page: long, sections: array<struct<path: string, text: long>>>")
     def vote(sources: pa.Array) -> pa.Array:
-        return pa.array([article_path(page) for page in _pages(sources)], pa.string())
+        return pa.array(
+            [{"path": article_path(p), "page": _digest("".join(text for _, text, *_ in p.pieces)), "sections": sections(p)} for p in _pages(sources)],
+            pa.struct([("path", pa.string()), ("page", pa.int64()), ("sections", pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64())])))]))
 
-    cast = pages.select(host(url_col).alias("host"), vote(html_col).alias("path")).filter("host is not null and path is not null")
+    cast = pages.select(host(url_col).alias("host"), vote(html_col).alias("v")).select("host", "v.*").filter("host is not null and path is not null").checkpoint()
     counts = cast.groupBy("host", "path").agg(F.count("*").alias("n")).checkpoint()
     hosts = counts.groupBy("host").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "path")).alias("top"))
     common = (F.col("n") >= F.least(F.lit(2), "top.n")) & (F.col("n") >= LEAST_SHARE * F.col("pages"))
     shared = counts.join(hosts, "host").filter(common | (F.col("path") == F.col("top.path")))
     ranked = F.sort_array(F.collect_list(F.struct("n", "path")), asc=False)
-    return shared.groupBy("host").agg(ranked.alias("ranked")).select("host", F.col("ranked.path").alias("paths"))
+    repeated = (
+        cast.filter(F.size("sections") > 0).dropDuplicates(["host", "page"]).select("host", F.explode("sections").alias("s"))
+        .groupBy("host", "s.path", "s.text").agg(F.count("*").alias("n"))
+        .groupBy("host", "path").agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
+        .filter(F.col("n") >= 2 * F.col("texts")).groupBy("host").agg(F.collect_list("path").alias("repeated"))
+    )
+    return shared.groupBy("host").agg(ranked.alias("ranked")).join(repeated, "host", "left").select("host", F.col("ranked.path").alias("paths"), "repeated")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -290,12 +354,17 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     winners = winners.withColumnRenamed("host", "of_host")
 
     @F.arrow_udf("string")
-    def text(sources: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([main_text(page, known) for page, known in zip(_pages(sources), paths.to_pylist())], pa.string())
+    def text(sources: pa.Array, paths: pa.Array, repeated: pa.Array) -> pa.Array:
+        texts = []
+        for page, known, foreign in zip(_pages(sources), paths.to_pylist(), repeated.to_pylist()):
+            if foreign:
+                without_repeated(page, foreign)
+            texts.append(main_text(page, known))
+        return pa.array(texts, pa.string())
 
     located = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("_html")).join(
         bounded_broadcast(winners), host(url_col) == F.col("of_host"), "left")
-    return located.select(id_col, url_col, text("_html", "paths").alias("text")).withColumn(
+    return located.select(id_col, url_col, text("_html", "paths", "repeated").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
 
 

@@ -26,25 +26,34 @@ def learning_fold(id_col: str):
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str, per_class: int) -> tuple[list[bytes], np.ndarray]:
-    """Texts and labels of at most ``per_class`` labelled learning rows of each class, the same ones in every run."""
+    """Texts and labels of at most ``per_class`` labelled learning rows of each class, in the same order in every run.
+
+    A text that comes several times counts once, with label 1 if any of its rows has it.
+    """
     usable = labels.filter(F.col(label).isin(0, 1) & learning_fold(id_col)).select(id_col, F.col(label).alias("label"))
     chosen = usable.filter("label = 0").orderBy(F.xxhash64(id_col), id_col).limit(per_class).unionByName(
         usable.filter("label = 1").orderBy(F.xxhash64(id_col), id_col).limit(per_class))
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text")).filter(F.col("text") != "")
-    table = texts.join(F.broadcast(chosen), id_col).orderBy(id_col).select("text", "label").dropDuplicates(["text"]).toArrow()
+    once = texts.join(F.broadcast(chosen), id_col).groupBy("text").agg(F.max("label").alias("label"), F.min(id_col).alias("first"))
+    table = once.orderBy("first", "text").select("text", "label").toArrow()
     return table["text"].cast(pa.binary()).to_pylist(), table["label"].to_numpy().astype(float)
 
 
+def _last_blank(text: bytes, start: int, end: int) -> int:
+    """Position of the last space or line break between two positions, or -1."""
+    return max(text.rfind(b" ", start, end), text.rfind(b"\n", start, end))
+
+
 def pieces(text: bytes, overlap_words: int = 0) -> Iterator[bytes]:
     """A text in pieces of bounded size, cut at white space; each repeats the last words of the one before."""
     start = 0
     while len(text) - start > PIECE_BYTES:
-        cut = max(text.rfind(b" ", start + 1, start + PIECE_BYTES), text.rfind(b"\n", start + 1, start + PIECE_BYTES))
+        cut = _last_blank(text, start + 1, start + PIECE_BYTES)
         cut = cut if cut > start else start + PIECE_BYTES
         yield text[start:cut]
         back = cut
         for _ in range(overlap_words):
-            earlier = text.rfind(b" ", start + PIECE_BYTES // 2, back)
+            earlier = _last_blank(text, start + PIECE_BYTES // 2, back)
             if earlier < 0:
                 break
             back = earlier

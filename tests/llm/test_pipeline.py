@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from carlot.sources.tables import read_table
 
@@ -15,6 +17,16 @@ def test_stages_keep_the_documents_columns(spark, odd_dir):
         assert kept.count() > 0, name
 
 
+def test_stages_keep_extra_columns_whatever_their_names(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    names = ["live", "live_id", "_row", "row", "id", "key", "doc", "score", "size", "label", "copies", "_text", "fp"]
+    extra = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, extra, small_dir)
+        assert kept.columns == extra.columns, name
+        assert kept.count() > 0 and kept.filter(" or ".join(f"{n} <> concat('{n}', doc_id)" for n in names)).isEmpty(), name
+
+
 def test_one_row_of_each_text_stays(spark, small_dir):
     """The texts are made up; rows come repeated, without an id, and with one id for two texts."""
     a, b, c, d = (" ".join(f"{word}{i}" for i in range(40)) for word in ("river", "stone", "cloud", "garden"))
