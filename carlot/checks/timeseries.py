@@ -67,11 +67,13 @@ def mutually_exclusive_ranges(df, lower: str, upper: str, partition_by: list[str
                               gaps: str = "allowed", zero_length_range_allowed: bool = False) -> DataFrame:
     """Ranges that are NULL-bounded, inverted or empty, or that break the rule against the next range.
 
-    Within a partition, ranges are ordered by (lower, upper); the next lower
+    Within a partition, ranges are ordered by (lower, upper), equal ranges by their other
+    columns, so that the same ones are reported in every run; the next lower
     bound must be at or above the upper bound (``allowed``), equal to it
     (``not_allowed``) or above it (``required``).
     """
-    order = [F.col(lower).asc(), F.col(upper).asc()]
+    others = [c for c in df.columns if c not in (lower, upper, *(partition_by or []))]
+    order = [F.col(c).asc() for c in (lower, upper, *others)]
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(*order)
         rows = df.select("*", F.lead(F.col(lower)).over(w).alias("_next_lower"), F.lead(F.lit(1)).over(w).alias("_has_next"))

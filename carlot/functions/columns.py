@@ -41,7 +41,7 @@ def url_host(url) -> Column:
 
 def url_path(url) -> Column:
     """Path without its leading slash or query: after the first ``/``, up to the first ``?``."""
-    return F.regexp_extract(strip_scheme(url), r"^[^/?]*/([^?]*)", 1)
+    return F.regexp_extract(strip_scheme(url), r"^[^/]*/([^?]*)", 1)
 
 
 def url_parameter(url, name: str) -> Column:

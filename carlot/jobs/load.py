@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from carlot.checks.core import enforce, quality_report
 from carlot.checks.warehouse import coordinate_tests, dimension_tests, fact_tests, staging_tests, wide_table_tests
+from carlot.jobs.identities import FactIndex, finish_interrupted, store_facts
 from carlot.operators.keys import current_max_key
 from carlot.operators.sizing import spread_small_scan
 from carlot.operators.staging import dedupe_gazetteer, geocode, seen_from, split_staged, stage_listings
@@ -36,7 +37,6 @@ from carlot.operators.warehouse import (
     new_locations,
     resolvable_listings,
     unresolvable_listings,
-    unseen_facts,
     wide_table,
 )
 from carlot.schemas import (
@@ -192,7 +192,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
     if dates_continue:
         staged = _with_waiting(wh, staged, locations, known_from)
     resolved = resolvable_listings(staged, locations, known_from)
-    fact = wh.ensure("listing_fact", LISTING_FACT_SCHEMA, partition_by=["date_key"])
+    wh.ensure("listing_fact", LISTING_FACT_SCHEMA, partition_by=["date_key"])
     candidates = wh.replace(
         fact_candidates(
             resolved,
@@ -201,9 +201,11 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
         ),
         "work/fact_candidates",
     )
+    index = FactIndex(wh)
+    finish_interrupted(wh, index)
     small = wh.size_bytes("work/fact_candidates") <= DIMENSION_BROADCAST_BYTES
-    added = wh.replace(unseen_facts(candidates, fact, small), "work/new_facts")
-    fact = wh.append(by_date_key(added), "listing_fact", partition_by=["date_key"])
+    added = store_facts(wh, index, index.unseen(candidates, small))
+    fact = wh.table("listing_fact")
     # The tested key includes the date, so older partitions need no second look.
     written = F.broadcast(added.select("date_key").distinct())
     checks.run(fact_tests(fact.join(written, "date_key", "left_semi")), "fact")
@@ -231,14 +233,6 @@ def _with_waiting(wh: Warehouse, staged: DataFrame, locations: DataFrame, known_
     return together
 
 
-def by_date_key(rows: DataFrame) -> DataFrame:
-    """Distribute fact rows for a write partitioned by ``date_key``.
-
-    Adaptive execution splits a date that holds a large share of the rows.
-    """
-    return rows.hint("rebalance", "date_key")
-
-
 def rebuild_wide_table(wh: Warehouse, as_of, months: int = 3) -> DataFrame:
     """Replace ``listings_obt`` from the stored fact and dimensions."""
     # The averages have at most one row per car (per state), so they are small

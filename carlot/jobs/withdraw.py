@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carlot.jobs.load import DIMENSION_BROADCAST_BYTES, by_date_key, rebuild_wide_table
+from carlot.jobs.identities import by_date_key
+from carlot.jobs.load import DIMENSION_BROADCAST_BYTES, rebuild_wide_table
 from carlot.operators.warehouse import FACT_IDENTITY
 from carlot.storage import Warehouse
 

@@ -142,6 +142,11 @@ def seen_from(combined: DataFrame) -> DataFrame:
     return combined.filter(F.col("part") == F.lit(SEEN_PART)).select("suburb", "state", "first_date")
 
 
+def readable_date(column: str):
+    """A date's text, or NULL where it is no date: no snapshot of such a day is ever loaded."""
+    return F.when(F.try_to_date(F.col(column), "yyyy-MM-dd").isNotNull(), F.col(column))
+
+
 def stage_listings(
     raw: DataFrame, on_error: str = "fail", aliases: dict[str, str] | None = None, trim_model: bool = False
 ) -> StagedListings:
@@ -185,7 +190,7 @@ def stage_listings(
         *[F.lit(None).cast("string").alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
     ))
     entries = with_reason.select(
-        F.explode(F.array_compact(F.array(staged_entry, seen_entry))).alias("_e"), F.col("_raw_date").alias("_seen_on")
+        F.explode(F.array_compact(F.array(staged_entry, seen_entry))).alias("_e"), readable_date("_raw_date").alias("_seen_on")
     )
     keys = ["part", *STAGED_COLUMNS, "reason", *[f"_raw_{c}" for c in RAW_LISTING_COLUMNS]]
     combined = entries.select("_e.*", "_seen_on").groupBy(*keys).agg(
@@ -211,7 +216,7 @@ def dedupe_gazetteer(gazetteer: DataFrame) -> DataFrame:
 
 
 def seen_locations(raw: DataFrame) -> DataFrame:
-    """Distinct (upper(suburb), state) of raw cards with a suburb, with the first scrape date.
+    """Distinct (upper(suburb), state) of raw cards with a suburb, with the first scrape date (NULL if none can be read).
 
     The raw suburb is only upper-cased, so spellings in parentheses or with
     leading spaces are kept as they are and match no gazetteer entry.
@@ -219,7 +224,7 @@ def seen_locations(raw: DataFrame) -> DataFrame:
     return (
         raw.filter(F.col("suburb").isNotNull())
         .groupBy(F.upper("suburb").alias("suburb"), F.col("state"))
-        .agg(F.min("date").alias("first_date"))
+        .agg(F.min(readable_date("date")).alias("first_date"))
     )
 
 

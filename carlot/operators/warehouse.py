@@ -51,9 +51,10 @@ def new_locations(located: DataFrame, location_dim: DataFrame, start_after: int)
     ``located`` holds (suburb, state, first_date, latitude, longitude) for the
     batch.  The point is stored longitude first; later coordinate changes of a
     known pair are ignored.  ``first_date`` is kept: it is when the new pair
-    becomes usable by listings of the same batch.
+    becomes usable by listings of the same batch.  Pairs seen on no readable date
+    are left out.
     """
-    fresh = located.join(location_dim.select(*LOCATION_KEY_COLUMNS), LOCATION_KEY_COLUMNS, "left_anti")
+    fresh = located.filter(F.col("first_date").isNotNull()).join(location_dim.select(*LOCATION_KEY_COLUMNS), LOCATION_KEY_COLUMNS, "left_anti")
     numbered = number_by_first_seen(fresh, "first_date", LOCATION_KEY_COLUMNS, "location_key", start_after)
     return numbered.select(
         "location_key",
@@ -104,20 +105,6 @@ def fact_candidates(resolved: DataFrame, date_dim: DataFrame, car_dim: DataFrame
     return keyed.select("date_key", *FACT_IDENTITY)
 
 
-def unseen_facts(candidates: DataFrame, fact: DataFrame, candidates_are_small: bool) -> DataFrame:
-    """Candidates whose tuple is not in the stored fact yet.
-
-    With a small batch (a daily load or a streaming micro-batch) the stored
-    fact is scanned once against the broadcast candidates to find the tuples
-    already present, so the fact history is never shuffled; with a large
-    batch (a backfill) both sides are shuffled for an anti join.
-    """
-    if candidates_are_small:
-        present = fact.select(*FACT_IDENTITY).join(F.broadcast(candidates.select(*FACT_IDENTITY)), FACT_IDENTITY, "left_semi")
-        return candidates.join(present, FACT_IDENTITY, "left_anti")
-    return candidates.join(fact.select(*FACT_IDENTITY), FACT_IDENTITY, "left_anti")
-
-
 def recent_fact(fact: DataFrame, date_dim: DataFrame, as_of, months: int = 3) -> DataFrame:
     """Fact rows dated on or after ``as_of`` minus ``months`` calendar months (no upper bound).
 

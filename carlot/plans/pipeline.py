@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carlot.checks.core import quality_report
 from carlot.checks.warehouse import dimension_tests, fact_tests, staging_tests, wide_table_tests
+from carlot.jobs.identities import INDEX, FactIndex
 from carlot.jobs.load import apply_snapshot
 from carlot.jobs.withdraw import withdraw_day
 from carlot.operators.keys import current_max_key
@@ -85,7 +86,9 @@ def warehouse_before(spark: SparkSession, full: Warehouse, day: dt.date) -> Ware
     dates = wh.replace(full.table("date_dim").filter(F.col("date") < F.lit(day)), "date_dim")
     wh.replace(full.table("car_dim").filter(F.col("car_key") <= n_cars), "car_dim")
     wh.replace(full.table("location_dim").filter(F.col("location_key") <= n_locations), "location_dim")
-    wh.borrow(full.table("listing_fact").filter(F.col("date_key") <= current_max_key(dates, "date_key")), "listing_fact")
+    earlier = F.col("date_key") <= current_max_key(dates, "date_key")
+    wh.borrow(full.table("listing_fact").filter(earlier), "listing_fact")
+    wh.borrow(FactIndex(full).rows().filter(earlier), INDEX)
     return wh
 
 

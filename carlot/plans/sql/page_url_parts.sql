@@ -1,6 +1,6 @@
 SELECT page_id,
        regexp_extract(u, '^([^/?]*)', 1) AS url_host,
-       regexp_extract(u, '^[^/?]*/([^?]*)', 1) AS url_path,
+       regexp_extract(u, '^[^/]*/([^?]*)', 1) AS url_path,
        nullif(regexp_extract(url, '[?&]page=([^&]*)', 1), '') AS page_param,
        nullif(regexp_extract(url, '[?&]sort=([^&]*)', 1), '') AS sort_param,
        nullif(regexp_extract(url, '[?&]uid=([^&]*)', 1), '') AS uid_param

@@ -1,7 +1,6 @@
 """Loading delivered snapshot files (one row per text line) into raw listing rows.
 
-Lines are parsed with Spark's native JSON-to-variant parser, so loading runs
-in the JVM.  A redelivered file replaces its earlier delivery: only lines of
+Lines are parsed with Spark's native JSON functions, so loading runs in the JVM.  A redelivered file replaces its earlier delivery: only lines of
 the latest delivery of each file count.  The latest delivery is found with a
 grouped maximum per file joined back, so no file's lines are ranked in one
 task.
@@ -20,8 +19,9 @@ from carlot.storage import Warehouse
 
 # Snapshot date inside a delivered file name (listings-yyyy-MM-dd-sNNN.json).
 FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
-# White space that may surround a JSON document.
-_JSON_OBJECT_START = r"^[ \t\r\n]*\{"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A number outside strings, after everything since the number before it.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*)'
 _BLANK_LINE = r"(?U)^\s*$"
 
 
@@ -38,29 +38,32 @@ def snapshot_date(file_name) -> F.Column:
     return F.try_to_date(F.regexp_extract(F.col(file_name) if isinstance(file_name, str) else file_name, FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
 
 
-def is_json_object(line) -> F.Column:
-    """Whether a line is one whole JSON object.
+def json_object(line) -> F.Column:
+    """The fields of a line that is one whole JSON object, as a map of texts; NULL for any other line.
 
     The parser ignores text after the first value, so the line must also parse as the only
-    content of an array and of an object: no text after an object fits into both.  An object
-    that repeats a key is not accepted, as it does not say which value counts.
+    content of an array and of an object: no text after an object fits into both.  Of a
+    repeated key, the last value counts.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"_":'), line, F.lit("}")))
-    return line.rlike(_JSON_OBJECT_START) & in_array.isNotNull() & in_object.isNotNull()
+    in_object = F.from_json(F.concat(F.lit('{"_":'), line, F.lit("}")), "_ map<string,string>", _STRICT_JSON)["_"]
+    in_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
+    return F.when(F.get(in_array, F.lit(0)).isNotNull(), in_object)
 
 
-def field_text(line, doc, name: str) -> F.Column:
-    """A top-level field as text: a string's characters, or a number exactly as the line writes it.
+def exact_texts(line) -> F.Column:
+    """The fields of a JSON object with every number as the line writes it (``1.50``, ``1e5``).
 
-    Extracting a number from a parsed document reformats it (``1.50``, ``1e5``), so its text is
-    taken from the line: the one after the field's name that has the parsed value.
+    The parser reformats numbers, so they are put in quotes first.
     """
-    value = F.try_variant_get(doc, f"$.{name}", "string")
-    written = F.regexp_extract_all(line, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
-    is_text = F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant")).isin("STRING", "VOID", "BOOLEAN")
-    return F.when(~is_text, F.coalesce(F.try_element_at(same, F.lit(1)), value)).otherwise(value)
+    return F.from_json(F.regexp_replace(line, _NUMBER, '$1"$2"'), "map<string,string>", _STRICT_JSON)
+
+
+def field_text(plain, exact, name: str) -> F.Column:
+    """A field as text.  Objects and arrays come from ``plain``, where the numbers in them have no quotes."""
+    def last(fields) -> F.Column:
+        return F.try_element_at(F.filter(F.map_entries(fields), lambda e: e["key"] == name), F.lit(-1))["value"]
+
+    return F.when(last(plain).rlike(r"^[\[{]"), last(plain)).otherwise(last(exact))
 
 
 @dataclass
@@ -94,18 +97,16 @@ def parse_lines(lines: DataFrame, on_error: str = "quarantine") -> LoadedLines:
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     kept = lines.filter(~F.col("line").rlike(_BLANK_LINE))
-    doc = F.try_parse_json(F.col("line"))
-    valid = is_json_object(F.col("line"))
-    checked = kept.withColumn("_doc", doc).withColumn("_valid", valid)
+    checked = kept.withColumn("_plain", json_object(F.col("line"))).withColumn("_valid", F.col("_plain").isNotNull())
     if on_error == "fail":
         message = F.concat(F.lit("malformed line "), F.col("line_no").cast("string"), F.lit(" in "), F.col("file_name"))
         checked = checked.filter(F.when(F.col("_valid"), F.lit(True)).otherwise(F.raise_error(message)))
-    parsed = checked.select(
+    parsed = checked.withColumn("_exact", F.when(F.col("_valid"), exact_texts(F.col("line")))).select(
         "file_name",
         "line_no",
         "line",
         (~F.col("_valid")).alias("malformed"),
-        *[F.when(F.col("_valid"), field_text(F.col("line"), F.col("_doc"), c)).alias(c) for c in RAW_LISTING_COLUMNS],
+        *[field_text(F.col("_plain"), F.col("_exact"), c).alias(c) for c in RAW_LISTING_COLUMNS],
     )
     rows, quarantine = split_parsed(parsed)
     return LoadedLines(rows, quarantine, parsed)

@@ -7,7 +7,8 @@ around it (the fetch date, splitting good cards from quarantined ones, the
 union with other sources) stays in Spark.
 
 A card is an ``<a>`` whose class list holds the exact token ``carListing``;
-look-alike classes such as ``carListingBanner`` do not count.  A card that
+look-alike classes such as ``carListingBanner`` do not count.  Links cannot
+nest, so a card that is never closed ends where the next one begins.  A card that
 lacks a required element, or whose element text does not have the expected
 shape, is quarantined with the first failing field instead of aborting the
 page.
@@ -83,12 +84,15 @@ class _CardCollector(HTMLParser):
                 classes.update(value.split())
         if tag in VOID_TAGS:
             return
+        starts_card = tag == "a" and CARD_CLASS in classes
+        if starts_card and self._card_depth is not None:
+            del self._stack[self._card_depth - 1:]
+            self._finish_card()
         self._stack.append(tag)
         depth = len(self._stack)
         if self._card_depth is None:
-            if tag == "a" and CARD_CLASS in classes:
+            if starts_card:
                 self._card_depth = depth
-                self._open, self._texts = {}, {}
             return
         for field, (want_tag, want_class) in FIELD_SELECTORS.items():
             if tag == want_tag and want_class in classes and field not in self._texts:
@@ -109,10 +113,8 @@ class _CardCollector(HTMLParser):
             for field, open_depth in list(self._open.items()):
                 if open_depth == depth:
                     del self._open[field]
-            if self._card_depth is not None and depth == self._card_depth:
-                self.cards.append({k: "".join(v) for k, v in self._texts.items()})
-                self._card_depth = None
-                self._open, self._texts = {}, {}
+            if depth == self._card_depth:
+                self._finish_card()
             if closed == tag:
                 break
 
@@ -123,8 +125,12 @@ class _CardCollector(HTMLParser):
     def close(self):
         super().close()
         if self._card_depth is not None:
-            self.cards.append({k: "".join(v) for k, v in self._texts.items()})
-            self._card_depth = None
+            self._finish_card()
+
+    def _finish_card(self):
+        self.cards.append({k: "".join(v) for k, v in self._texts.items()})
+        self._card_depth = None
+        self._open, self._texts = {}, {}
 
 
 def parse_card(texts: dict[str, str]) -> tuple[dict, str | None]:

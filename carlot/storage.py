@@ -1,11 +1,15 @@
 """Parquet-backed warehouse tables under one root folder.
 
-Tables are plain Parquet folders, so any Spark cluster can read them.  There
-are no transactions: the load jobs write a layer, read it back, and only then
-build the next layer from what was written, which also cuts the lineage of
-long plans.  Appends are preceded by anti joins, so a retried load adds
-nothing.  A table that does not exist yet reads as an empty table with its
-declared schema.
+Each table has two folders, ``a`` and ``b``, and a marker file whose name says
+which of them is current.  A rewrite fills the other folder and then renames the
+marker, so readers see the old rows or the new ones, also after a crash halfway,
+and a table may be rewritten from its own rows.  What lies in a folder is plain
+Parquet that any Spark cluster can read.
+
+The load jobs write a layer, read it back, and only then build the next layer
+from what was written, which also cuts the lineage of long plans.  Appends are
+preceded by anti joins, so a retried load adds nothing.  A table that does not
+exist yet reads as an empty table with its declared schema.
 """
 
 from __future__ import annotations
@@ -36,6 +40,9 @@ DECLARED_SCHEMAS = {
     "delivered_lines": DELIVERED_LINES_SCHEMA,
 }
 
+SLOTS = ("a", "b")
+STATE_PREFIX = "_state-"
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -46,21 +53,37 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def state(self, name: str) -> str | None:
+        """The short text last stored under ``name`` with :meth:`set_state`."""
+        fs, folder = file_system(self.spark, self.path(name))
+        marks = fs.globStatus(file_system(self.spark, f"{self.path(name)}/{STATE_PREFIX}*")[1]) if fs.exists(folder) else None
+        return marks[0].getPath().getName()[len(STATE_PREFIX):] if marks else None
+
+    def set_state(self, name: str, state: str) -> None:
+        """Store a short text under ``name``: one file, which a single rename changes."""
+        before = self.state(name)
+        fs, mark = file_system(self.spark, f"{self.path(name)}/{STATE_PREFIX}{state}")
+        if before is None:
+            fs.mkdirs(mark.getParent())
+            fs.create(mark, False).close()
+        elif before != state and not fs.rename(file_system(self.spark, f"{self.path(name)}/{STATE_PREFIX}{before}")[1], mark):
+            raise OSError(f"cannot switch {self.path(name)} to {state}")
+
     def exists(self, name: str) -> bool:
-        fs, path = self._fs_path(name)
-        return bool(fs.exists(path))
+        return self.state(name) is not None
 
-    def _fs_path(self, name: str):
-        return file_system(self.spark, self.path(name))
+    def folder(self, name: str) -> str:
+        """Where the current rows of a table lie."""
+        return f"{self.path(name)}/{self.state(name) or SLOTS[0]}"
 
     def size_bytes(self, name: str) -> int:
         """Bytes a stored table occupies (storage metadata only, no Spark job)."""
-        fs, path = self._fs_path(name)
+        fs, path = file_system(self.spark, self.folder(name))
         return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
 
     def stored_types(self, name: str) -> dict[str, str]:
         """Column types as the table's own files declare them, whatever schema it is read with."""
-        return {f.name.lower(): f.dataType.simpleString() for f in self.spark.read.parquet(self.path(name)).schema.fields}
+        return {f.name.lower(): f.dataType.simpleString() for f in self.spark.read.parquet(self.folder(name)).schema.fields}
 
     def borrow(self, rows: DataFrame, name: str) -> None:
         """Let a table begin with rows stored elsewhere, read in place; what is appended lies here.
@@ -69,6 +92,10 @@ class Warehouse:
         """
         self._borrowed[name] = rows
 
+    def borrowed(self, name: str) -> DataFrame | None:
+        """The rows that a table began with, where they were borrowed."""
+        return self._borrowed.get(name)
+
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table back; an absent table with a known schema reads as empty."""
         own = self._stored(name, schema)
@@ -83,16 +110,13 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
+        df = reader.parquet(self.folder(name))
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def ensure(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
         """Create an empty table with ``schema`` if it does not exist yet; return the table."""
         if not self.exists(name):
-            writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
+            self._rewrite(self.spark.createDataFrame([], schema), name, partition_by)
         return self.table(name, schema)
 
     def append_new(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -101,20 +125,27 @@ class Warehouse:
         return self.append(df.join(stored, keys, "left_anti"), name)
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Rebuild a table in full and return it read back from storage."""
+        """Rebuild a table in full and return it read back from storage; until that is done, the old rows stay."""
+        self._rewrite(df, name, partition_by)
+        self._borrowed.pop(name, None)
+        return self.table(name, DECLARED_SCHEMAS.get(name) or df.schema)
+
+    def _rewrite(self, df: DataFrame, name: str, partition_by: list[str] | None) -> None:
+        slot = SLOTS[self.state(name) == SLOTS[0]]
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self._borrowed.pop(name, None)
-        return self.table(name, DECLARED_SCHEMAS.get(name) or df.schema)
+        writer.parquet(f"{self.path(name)}/{slot}")
+        self.set_state(name, slot)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Append rows (already filtered to new ones) and return the whole table read back."""
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self.folder(name))
+        if not self.exists(name):
+            self.set_state(name, SLOTS[0])
         return self.table(name)
 
     def broadcastable(self, name: str, max_bytes: int) -> DataFrame:
@@ -128,6 +159,8 @@ class Warehouse:
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self.path(name))
+            .parquet(self.folder(name))
         )
+        if not self.exists(name):
+            self.set_state(name, SLOTS[0])
         return self.table(name, DECLARED_SCHEMAS.get(name) or df.schema)

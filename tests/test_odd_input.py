@@ -85,7 +85,8 @@ def test_streams_read_folder_tables_and_the_warehouse_follows_its_input(spark, s
 
 @pytest.mark.parametrize("line, year", [
     ('{"year": 1.50}', "1.50"), ('{"year":1e5, "x": {"year": 7}}', "1e5"), ('{"year": "1.50"}', "1.50"), ('{"year": 2019}', "2019"),
-    ('{"year": null}', None), ('{"year": "caf\\u00e9"}', "café"),
+    ('{"x":{"year":1.50},"year":1.5}', "1.5"), ('{"x": "\\"year\\": 7", "year": -0.70}', "-0.70"), ('{"year": 1, "year": 2}', "2"),
+    ('{"year": {"a": 1.0}}', '{"a":1.0}'), ('{"year": null}', None), ('{"year": "caf\\u00e9"}', "café"),
 ])
 def test_fields_keep_their_text(spark, line, year):
     lines = spark.createDataFrame([("f", 1, 1, line)], LANDING_LINES_SCHEMA)
@@ -93,7 +94,7 @@ def test_fields_keep_their_text(spark, line, year):
 
 
 def test_lines_that_are_no_object_are_quarantined(spark):
-    bad = ['{"price":"a"} trailing', '{"price":"a"}] x', '{"price":"a"}} x', '{"price":"a"},{"b":1}', '{"price":"a"}, "b": 1', "[1]", "5", '{"a":1,"a":2}', '{"a']
+    bad = ['{"price":"a"} trailing', '{"price":"a"}] x', '{"price":"a"}} x', '{"price":"a"},{"b":1}', '{"price":"a"}, "b": 1', "[1]", "5", "null", "{'a':1}", '{"a":01}', '{"a']
     blank = ["", "  ", "\u00a0", "\x0c"]
     lines = spark.createDataFrame([("f", i, 1, text) for i, text in enumerate(bad + blank)], LANDING_LINES_SCHEMA)
     loaded = landing.parse_lines(lines)

@@ -65,6 +65,17 @@ def test_odd_cards():
     assert pages.extract_cards("<html><body>no cards</body></html>") == []
 
 
+def test_a_card_that_is_never_closed_ends_at_the_next():
+    def card(year: int, variant: str) -> str:
+        return (f'<div><a class="carListing x"><h3 class="carListing--title">{year} <strong class="mmv">Make Model {variant}</strong></h3>'
+                '<span class="carListing--mileage">5km</span><div class="carListing--location">Perth, WA 6000</div>')
+
+    variant = '<span class="variant">SX</span>'
+    page = f"{card(2001, variant)}</div>{card(2002, '')}{card(2003, variant)}</a></div></div>{card(2004, variant)}</a>"
+    assert [(fields.get("year"), missing) for fields, missing in pages.extract_cards(page)] == [
+        ("2001", None), (None, "variant"), ("2003", None), ("2004", None)]
+
+
 def test_page_cards_job(spark):
     frame = spark.createDataFrame(
         [(1, "https://x/p?page=1", "2024-06-30 23:30:00", CARD), (2, "x/p?page=2", "2024-06-30 01:00:00", ODD_PAGE)],
@@ -110,7 +121,7 @@ def test_publish_snapshots_round_trip_and_rewrite(spark, small_dir):
 
 def test_url_parts(spark):
     urls = spark.createDataFrame(
-        [("https://www.x.com/for-sale/used?page=3&uid=9",), ("m.x.com/a/b?sort=new&page=",), ("android-app://x.y/path",)],
+        [("https://www.x.com/for-sale/used?page=3&uid=9",), ("m.x.com/a/b?sort=new&page=",), ("android-app://x.y/path",), ("x.com?next=/a/b?c",)],
         "url string",
     )
     got = urls.select(
@@ -121,6 +132,7 @@ def test_url_parts(spark):
         ("www.x.com", "for-sale/used", "3", None, "9", None),
         ("m.x.com", "a/b", None, None, None, "new"),
         ("x.y", "path", None, None, None, None),
+        ("x.com", "a/b", None, None, None, None),
     ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from carlot.schemas import CAR_DIM_SCHEMA
@@ -29,6 +30,18 @@ def test_ensure_append_new_and_partitions(spark):
     assert sorted((r.v, r.day) for r in replaced.collect()) == [("a", "d1"), ("c", "d2")]
 
 
+def test_a_broken_rewrite_leaves_the_old_rows(spark):
+    wh = Warehouse(spark, scratch_path(spark, "rewrite"))
+    old = wh.replace(spark.range(5), "numbers")
+    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("executor lost"))).otherwise(F.col("id")).cast("long").alias("id"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="executor lost"):
+            wh.replace(failing, "numbers")
+        assert {r["id"] for r in Warehouse(spark, wh.root).table("numbers", old.schema).collect()} == set(range(5))
+    assert wh.replace(wh.table("numbers", old.schema).filter("id > 2"), "numbers").count() == 2
+    assert old.count() == 5
+
+
 def test_one_snapshot_day_reads_only_its_folder(spark, small_dir):
     cards = read_listing_cards(spark, small_dir)
     folder = scratch_path(spark, "one-day")
