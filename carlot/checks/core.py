@@ -47,12 +47,20 @@ def type_mismatches(df: DataFrame, expected: dict[str, str]) -> list[tuple[str,
     return out
 
 
+def scan_measures(not_null: list[str], ranges: dict[str, tuple[float, float]] | None = None) -> dict[str, F.Column]:
+    """Failures of the tests that one look at each row decides, as aggregates named after their test."""
+    return {f"not_null:{c}": F.count_if(F.col(c).isNull()) for c in not_null} | {
+        f"accepted_range:{c}": F.count_if(~F.col(c).between(lo, hi)) for c, (lo, hi) in (ranges or {}).items()}
+
+
 @dataclass
 class TableTests:
     """Declared tests of one table (model).
 
     ``stored_types`` are the types in the table's files; without them the types of ``df`` are
-    tested, which a declared schema may have imposed on reading.
+    tested, which a declared schema may have imposed on reading.  ``measured`` holds the counts of
+    :func:`scan_measures` where they were taken while the table was written; these tests then
+    read nothing.
     """
 
     model: str
@@ -63,33 +71,19 @@ class TableTests:
     unique: list[str] = field(default_factory=list)
     unique_combinations: list[list[str]] = field(default_factory=list)
     ranges: dict[str, tuple[float, float]] = field(default_factory=dict)
+    measured: dict[str, int] | None = None
 
     def failure_counts(self) -> DataFrame:
         """One row per test: (model, test, failures)."""
         spark = self.df.sparkSession
         parts: list[DataFrame] = []
-        if self.not_null:
-            counts = self.df.agg(
-                *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in self.not_null]
-            )
-            parts.append(
-                counts.unpivot([], [f"not_null:{c}" for c in self.not_null], "test", "failures").select(
-                    F.lit(self.model).alias("model"), "test", F.col("failures").cast("bigint")
-                )
-            )
-        if self.ranges:
-            counts = self.df.agg(
-                *[F.count_if(~F.col(c).between(lo, hi)).alias(f"_r{i}") for i, (c, (lo, hi)) in enumerate(self.ranges.items())]
-            )
-            stacked = F.array(*[
-                F.struct(F.lit(f"accepted_range:{c}").alias("test"), F.col(f"_r{i}").cast("bigint").alias("failures"))
-                for i, c in enumerate(self.ranges)
-            ])
-            parts.append(
-                counts.select(F.explode(stacked).alias("_t")).select(
-                    F.lit(self.model).alias("model"), F.col("_t.test").alias("test"), F.col("_t.failures").alias("failures")
-                )
-            )
+        measures = scan_measures(self.not_null, self.ranges)
+        if measures and self.measured is not None and self.measured.keys() >= measures.keys():
+            parts.append(spark.createDataFrame([(self.model, test, self.measured[test]) for test in measures], _COUNT_SCHEMA))
+        elif measures:
+            counts = self.df.agg(*[count.alias(f"_m{i}") for i, count in enumerate(measures.values())])
+            stacked = F.array(*[F.struct(F.lit(test).alias("test"), F.col(f"_m{i}").alias("failures")) for i, test in enumerate(measures)])
+            parts.append(counts.select(F.explode(stacked).alias("_t")).select(F.lit(self.model).alias("model"), "_t.test", "_t.failures"))
         if self.types:
             if self.stored_types is None:
                 bad = {c for c, _, _ in type_mismatches(self.df, self.types)}

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from carlot.checks.rows import _where
 
+EQUALITY_BUCKETS = 4096
+
 
 def _side_values(
     left: DataFrame, left_agg: Column, right: DataFrame, right_agg: Column,
@@ -86,15 +88,29 @@ def fewer_rows_than(left, right, group_by=None) -> DataFrame:
     return values.withColumn("failures", failures).filter(F.col("failures") > 0)
 
 
-def equality(a: DataFrame, b: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Symmetric set difference tagged ``which_diff``; duplicates are invisible."""
+def equality(a: DataFrame, b: DataFrame, columns: list[str] | None = None, buckets: int = EQUALITY_BUCKETS) -> DataFrame:
+    """Symmetric set difference tagged ``which_diff``; duplicates are invisible.
+
+    Rows are dealt into buckets by hash, and only buckets whose checksums differ are compared
+    row by row.  So two tables that are nearly equal are read twice but hardly shuffled.
+    """
     cols = columns or a.columns
-    left, right = a.select(*cols), b.select(*cols)
+    sides = [side.select(*cols).withColumn("_hash", _row_hash(cols)).withColumn("_bucket", F.pmod("_hash", F.lit(buckets))) for side in (a, b)]
+    low, high = F.col("_hash").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("_hash", 32)
+    sums = [side.groupBy("_bucket").agg(F.count("*").alias("n"), F.sum(low).alias("low"), F.sum(high).alias("high")) for side in sides]
+    # At most one row per bucket; equal checksums of both sides meet in one group.
+    unequal = sums[0].unionAll(sums[1]).groupBy("_bucket", "n", "low", "high").agg(F.count("*").alias("sides")).filter("sides = 1")
+    left, right = (side.join(F.broadcast(unequal.select("_bucket").distinct()), "_bucket", "left_semi").select(*cols) for side in sides)
     return left.subtract(right).withColumn("which_diff", F.lit("a_minus_b")).unionByName(
         right.subtract(left).withColumn("which_diff", F.lit("b_minus_a"))
     ).select("which_diff", *cols)
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """Hash of a row that also tells where its NULLs stand."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+
+
 def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) -> DataFrame:
     """(value, count) pairs present on one side only, with ``side`` 'a_only' or 'b_only'."""
     ca = a.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))

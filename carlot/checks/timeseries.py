@@ -1,31 +1,40 @@
 """Order, sequence, range, freshness and time-series anomaly checks.
 
-Checks that compare a row with its predecessor use ``lag`` within groups.
-Without groups, the predecessor is found by numbering rows in the sort order
-(range-partitioned, see :func:`carlot.operators.reshape.ranked`) and joining
-each row to the one numbered just before it, so no single task holds the
-whole table.
+Checks that compare a row with its predecessor sort the table by range, groups
+first, and look back within each range.  Only the first row of a range needs the
+last one of the range before, which is carried over.  So a group that holds most
+rows is spread over many tasks, and so is a table without groups.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlot.checks.rows import _where
-from carlot.operators.reshape import ranked
+from carlot.session import shared_dir
 
 
 def with_predecessor(df: DataFrame, order: list[Column], columns: list[str], group_by: list[str] | None = None) -> DataFrame:
-    """Add ``prev_<c>`` holding each row's predecessor's value under ``order``."""
-    if group_by:
-        w = Window.partitionBy(*group_by).orderBy(*order)
-        return df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in columns])
-    numbered = ranked(df, order, rank_col="_row")
-    previous = numbered.select((F.col("_row") + 1).alias("_row"), *[F.col(c).alias(f"prev_{c}") for c in columns])
-    return numbered.join(previous, "_row", "left").drop("_row")
+    """Add ``prev_<c>`` holding each row's predecessor's value under ``order``, within its group."""
+    shared_dir(df.sparkSession)
+    groups = group_by or []
+    whole = [*[F.col(g).asc() for g in groups], *order]
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    looked_at = F.struct(*[F.col(c).alias(f"g{i}") for i, c in enumerate(groups)], *[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    spread = df.repartitionByRange(ranges, *whole).withColumn("_range", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_range").orderBy(*whole)
+    rows = spread.select("*", F.lag(looked_at).over(within).alias("_before"), F.lead(F.lit(1)).over(within).isNull().alias("_last"), looked_at.alias("_own"))
+    # One row per range.
+    carried = rows.filter("_last").select("_range", F.lag("_own").over(Window.orderBy("_range")).alias("_carried"))
+    before = F.coalesce("_before", "_carried")
+    same_group = reduce(and_, [before[f"g{i}"].eqNullSafe(F.col(g)) for i, g in enumerate(groups)], before.isNotNull())
+    return rows.join(F.broadcast(carried), "_range").select(
+        *df.columns, *[F.when(same_group, before[f"v{i}"]).alias(f"prev_{c}") for i, c in enumerate(columns)])
 
 
 def increasing(df, column: str, sort_column: str | None = None, strictly: bool = True, group_by=None,
@@ -73,15 +82,10 @@ def mutually_exclusive_ranges(df, lower: str, upper: str, partition_by: list[str
     (``not_allowed``) or above it (``required``).
     """
     others = [c for c in df.columns if c not in (lower, upper, *(partition_by or []))]
-    order = [F.col(c).asc() for c in (lower, upper, *others)]
-    if partition_by:
-        w = Window.partitionBy(*partition_by).orderBy(*order)
-        rows = df.select("*", F.lead(F.col(lower)).over(w).alias("_next_lower"), F.lead(F.lit(1)).over(w).alias("_has_next"))
-    else:
-        numbered = ranked(df, order, rank_col="_row")
-        following = numbered.select(
-            (F.col("_row") - 1).alias("_row"), F.col(lower).alias("_next_lower"), F.lit(1).alias("_has_next"))
-        rows = numbered.join(following, "_row", "left").drop("_row")
+    # In reverse order, the range after a row comes before it.
+    order = [F.col(c).desc_nulls_last() for c in (lower, upper, *others)]
+    rows = with_predecessor(df.withColumn("_range_no", F.lit(1)), order, [lower, "_range_no"], partition_by).drop("_range_no").withColumnsRenamed(
+        {f"prev_{lower}": "_next_lower", "prev__range_no": "_has_next"})
     lo, hi, nxt = F.col(lower), F.col(upper), F.col("_next_lower")
     size_ok = lo <= hi if zero_length_range_allowed else lo < hi
     rule = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 from carlot.checks.core import TableTests
 
 STAGED_COLUMNS = ["date", "price", "odometer", "year", "car_model", "type", "suburb", "state"]
+AVERAGES = ["avg_price_national", "avg_price_state"]
 STAGED_TYPES = {"date": "date", "price": "bigint", "odometer": "bigint", "year": "bigint"}
 
 
 def staging_tests(
-    listings_staging: DataFrame, locations_staging: DataFrame, stored_types: dict[str, str] | None = None
+    listings_staging: DataFrame, locations_staging: DataFrame, stored_types: dict[str, str] | None = None,
+    measured: dict[str, int] | None = None,
 ) -> list[TableTests]:
     return [
         TableTests("listings_staging", listings_staging, not_null=list(STAGED_COLUMNS), types=dict(STAGED_TYPES),
-                   stored_types=stored_types),
+                   stored_types=stored_types, measured=measured),
         TableTests(
             "locations_staging",
             locations_staging,
@@ -66,8 +68,8 @@ def fact_tests(listing_fact: DataFrame) -> list[TableTests]:
     ]
 
 
-def wide_table_tests(listings_obt: DataFrame) -> list[TableTests]:
-    return [TableTests("listings_obt", listings_obt, not_null=["avg_price_national", "avg_price_state"])]
+def wide_table_tests(listings_obt: DataFrame, measured: dict[str, int] | None = None) -> list[TableTests]:
+    return [TableTests("listings_obt", listings_obt, not_null=list(AVERAGES), measured=measured)]
 
 
 # Valid coordinate ranges in degrees.

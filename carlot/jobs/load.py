@@ -24,8 +24,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carlot.checks.core import enforce, quality_report
-from carlot.checks.warehouse import coordinate_tests, dimension_tests, fact_tests, staging_tests, wide_table_tests
+from carlot.checks.core import enforce, quality_report, scan_measures
+from carlot.checks.warehouse import (
+    AVERAGES,
+    STAGED_COLUMNS,
+    coordinate_tests,
+    dimension_tests,
+    fact_tests,
+    staging_tests,
+    wide_table_tests,
+)
 from carlot.jobs.identities import FactIndex, finish_interrupted, store_facts
 from carlot.operators.keys import current_max_key
 from carlot.operators.sizing import spread_small_scan
@@ -157,7 +165,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
     # Staging layer: one pass over the raw cards gives staged rows, quarantine and the suburbs seen.
     combined = wh.replace(stage_listings(spread_small_scan(raw), on_error=on_error).combined, "work/staged_all")
     staged_rows, quarantined = split_staged(combined)
-    staged = wh.replace(staged_rows, "listings_staging")
+    staged = wh.replace(staged_rows, "listings_staging", measures=scan_measures(STAGED_COLUMNS) if checks.enabled else None)
     wh.replace(quarantined, "quarantine/stage_listings")
     gazetteer_best = dedupe_gazetteer(wh.table("australian_suburbs"))
     if wh.size_bytes("australian_suburbs") <= DIMENSION_BROADCAST_BYTES:
@@ -167,7 +175,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
         "work/located",
     )
     locations_staging = wh.replace(located.select("suburb", "state", "latitude", "longitude"), "locations_staging")
-    checks.run(staging_tests(staged, locations_staging, wh.stored_types("listings_staging")), "staging")
+    checks.run(staging_tests(staged, locations_staging, wh.stored_types("listings_staging"), wh.measured("listings_staging")), "staging")
 
     # Dimensions: append new natural keys, then read the tables back.
     starts = {name: _max_key(wh, name, key) for name, key in DIMENSION_KEYS.items()}
@@ -213,7 +221,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
 
     if rebuild_obt:
         obt = rebuild_wide_table(wh, as_of)
-        checks.run(wide_table_tests(obt), "wide table")
+        checks.run(wide_table_tests(obt, wh.measured("listings_obt")), "wide table")
     return BatchResult(added, checks.finish())
 
 
@@ -247,7 +255,7 @@ def rebuild_wide_table(wh: Warehouse, as_of, months: int = 3) -> DataFrame:
         months,
         broadcast_averages=small,
     )
-    return wh.replace(obt, "listings_obt")
+    return wh.replace(obt, "listings_obt", measures=scan_measures(AVERAGES))
 
 
 def build_warehouse(wh: Warehouse, raw: DataFrame, gazetteer: DataFrame, as_of, **options) -> BatchResult:

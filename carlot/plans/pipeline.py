@@ -125,9 +125,9 @@ def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's 31 declared and natural-key data tests with failures and flags."""
     wh = built_warehouse(spark, data_dir)
     tests = (
-        staging_tests(wh.table("listings_staging"), wh.table("locations_staging"), wh.stored_types("listings_staging"))
+        staging_tests(wh.table("listings_staging"), wh.table("locations_staging"), wh.stored_types("listings_staging"), wh.measured("listings_staging"))
         + dimension_tests(wh.table("date_dim"), wh.table("car_dim"), wh.table("location_dim"))
         + fact_tests(wh.table("listing_fact"))
-        + wide_table_tests(wh.table("listings_obt"))
+        + wide_table_tests(wh.table("listings_obt"), wh.measured("listings_obt"))
     )
     return quality_report(tests)

@@ -14,7 +14,7 @@ exist yet reads as an empty table with its declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._borrowed: dict[str, DataFrame] = {}
+        self._measured: dict[str, dict[str, int]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -81,6 +82,10 @@ class Warehouse:
         fs, path = file_system(self.spark, self.folder(name))
         return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
 
+    def measured(self, name: str) -> dict[str, int] | None:
+        """What :meth:`replace` measured of a table's rows, as long as they have not changed since."""
+        return self._measured.get(name)
+
     def stored_types(self, name: str) -> dict[str, str]:
         """Column types as the table's own files declare them, whatever schema it is read with."""
         return {f.name.lower(): f.dataType.simpleString() for f in self.spark.read.parquet(self.folder(name)).schema.fields}
@@ -124,13 +129,20 @@ class Warehouse:
         stored = self.table(name).select(*keys)
         return self.append(df.join(stored, keys, "left_anti"), name)
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Rebuild a table in full and return it read back from storage; until that is done, the old rows stay."""
-        self._rewrite(df, name, partition_by)
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None, measures: dict[str, Column] | None = None) -> DataFrame:
+        """Rebuild a table in full and return it read back from storage; until that is done, the old rows stay.
+
+        ``measures`` are aggregates taken on the way; :meth:`measured` has them.
+        """
+        watch = Observation() if measures else None
+        self._rewrite(df.observe(watch, *[m.alias(k) for k, m in measures.items()]) if measures else df, name, partition_by)
+        if watch:
+            self._measured[name] = watch.get
         self._borrowed.pop(name, None)
         return self.table(name, DECLARED_SCHEMAS.get(name) or df.schema)
 
     def _rewrite(self, df: DataFrame, name: str, partition_by: list[str] | None) -> None:
+        self._measured.pop(name, None)
         slot = SLOTS[self.state(name) == SLOTS[0]]
         writer = df.write.mode("overwrite")
         if partition_by:
@@ -140,6 +152,7 @@ class Warehouse:
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Append rows (already filtered to new ones) and return the whole table read back."""
+        self._measured.pop(name, None)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -155,6 +168,7 @@ class Warehouse:
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
         """Overwrite only the partitions present in ``df``; others are untouched."""
+        self._measured.pop(name, None)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from carlot.checks import aggregates as G
 from carlot.checks import reconcile as X
 from carlot.checks import rows as V
 from carlot.checks import timeseries as O
-from carlot.checks.core import TableTests, quality_report
+from carlot.checks.core import TableTests, quality_report, scan_measures
 from carlot.checks.schema import schema_findings
+from carlot.session import scratch_path
+from carlot.storage import Warehouse
 
 
 def rows(df):
@@ -133,3 +136,51 @@ def test_ungrouped_ranges_use_distributed_numbering(spark):
         (d(2024, 1, 1), d(2024, 1, 5)), (d(2024, 1, 9), d(2024, 1, 9))]
     assert rows(O.mutually_exclusive_ranges(df, "lo", "hi", gaps="required", zero_length_range_allowed=True)) == [
         (d(2024, 1, 1), d(2024, 1, 5))]
+
+
+def test_range_and_null_checks_and_their_opposites(spark):
+    df = spark.createDataFrame([(1, "ab"), (5, "xb"), (None, "cd")], "n long, s string")
+    assert rows(V.values_between(df, "n", 2, 9)) == [(1, "ab")]
+    assert rows(V.values_between(df, "n", 1, strictly=True)) == [(1, "ab")]
+    assert rows(V.values_null(df, "n")) == [(1, "ab"), (5, "xb")]
+    assert rows(V.not_match_like_list(df, "s", ["a%", "%b"], match_on="all")) == [(1, "ab"), (5, "xb")]
+    assert rows(V.not_match_like_list(df, "s", ["a%", "%b"], match_on="any")) == [(1, "ab")]
+
+
+def test_equality_shuffles_only_buckets_that_differ(spark):
+    """NULLs, repeated rows and columns in another order; one row differs on each side."""
+    a = spark.range(3000).select((F.col("id") % 1000).alias("n"), F.when(F.col("id") % 7 > 0, F.col("id") % 1000).cast("string").alias("s"))
+    b = a.select("s", "n").filter("n <> 5").union(spark.createDataFrame([("new", 5)], "s string, n long"))
+    differing = a.filter("n = 5").distinct().count()
+    assert len(rows(X.equality(a, b, ["n", "s"]))) == differing + 1
+    assert rows(X.equality(a, a.distinct())) == []
+    assert rows(X.equality(spark.createDataFrame([(None, "x")], "a string, b string"), spark.createDataFrame([("x", None)], "a string, b string"))) == [
+        ("a_minus_b", None, "x"), ("b_minus_a", "x", None)]
+
+
+@pytest.mark.parametrize("groups", [None, ["g"]])
+def test_predecessors_cross_range_borders(spark, groups):
+    """One group holds most rows, so it spans several ranges."""
+    df = spark.range(500).selectExpr("if(id < 480, 'big', if(id < 490, 'small', null)) as g", "id as n")
+    found = O.with_predecessor(df.repartition(7), [F.col("n").asc()], ["n"], groups).collect()
+    starts = {0, 480, 490} if groups else ({0})
+    assert {r["n"]: r["prev_n"] for r in found} == {n: None if n in starts else n - 1 for n in range(500)}
+
+
+def test_equal_ranges_are_reported_alike_in_every_run(spark):
+    spans = spark.createDataFrame([("k", 1, 5, price) for price in (30, 10, 20)], "k string, lo int, hi int, price int")
+    for parts in (1, 3):
+        assert rows(O.mutually_exclusive_ranges(spans.repartition(parts), "lo", "hi", ["k"])) == [("k", 1, 5, 10), ("k", 1, 5, 20)]
+
+
+def test_counts_taken_while_writing_need_no_scan(spark):
+    wh = Warehouse(spark, scratch_path(spark, "measured"))
+    df = spark.createDataFrame([(1, None), (99, "x"), (None, None)], "n long, s string")
+    declared = {"not_null": ["n", "s"], "ranges": {"n": (0, 50)}}
+    wh.replace(df, "t", measures=scan_measures(declared["not_null"], declared["ranges"]))
+    unreadable = df.filter(F.raise_error(F.lit("read again")).isNull())
+    expected = [("t", "accepted_range:n", 1), ("t", "not_null:n", 1), ("t", "not_null:s", 2)]
+    assert rows(TableTests("t", unreadable, measured=wh.measured("t"), **declared).failure_counts()) == expected
+    assert rows(TableTests("t", df, **declared).failure_counts()) == expected
+    wh.append(df, "t")
+    assert wh.measured("t") is None
