@@ -202,7 +202,7 @@ def _visit(centres: np.ndarray, radius: np.ndarray, sample_ids: np.ndarray, poin
 
 def _grow(k: int):
     def grow(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, CoverTree]:
-        kept = first_copies(ids, vectors, k + 1)
+        kept = first_copies(ids, vectors, k)
         return ids[kept], CoverTree(vectors[kept], NETS)
 
     return grow

@@ -4,13 +4,13 @@ The tree is fitted on a bounded sample and then places every vector of the table
 A query walks the tree best bin first: it descends to the nearest leaf, keeps the branches
 it passed in a priority queue and goes on with the nearest of them.  How many leaves a query
 visits is calibrated: the count is widened until sample queries find the wanted share of
-their true neighbours.
+their true neighbours.  A query whose leaves hold too few rows goes on to further ones.  The
+tree gets deeper as the table grows, so that large tables are searched in smaller shares.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ NEIGHBOURS = 5
 SAMPLE_ROWS = 16384
 CALIBRATION_QUERIES = 512
 BRANCHES = 8
-DEPTH = 2
-LEAST_ROWS = 64
+LEAST_DEPTH = 2
+LEAF_ROWS = 1024
+LEAST_POINTS = 64
 TARGET_RECALL = 0.96
 
 
@@ -54,15 +55,20 @@ def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class KMeansTree:
-    """Clusters split into clusters; ``children`` of a node are positions in ``centres``, none for a leaf."""
+    """Clusters split into clusters; ``children`` of a node are positions in ``centres``, none for a leaf.
 
-    def __init__(self, points: np.ndarray):
+    ``points`` are a sample of a table of ``rows`` rows.  Below the first levels only clusters
+    that stand for ``LEAF_ROWS`` rows or more are split, and none with too few points to tell how.
+    """
+
+    def __init__(self, points: np.ndarray, rows: int):
         self.centres = points.mean(axis=0, keepdims=True)
         self.children: list[np.ndarray] = [np.zeros(0, int)]
         todo = [(0, points, 0)]
         while todo:
             node, inside, depth = todo.pop()
-            if depth == DEPTH or len(inside) < LEAST_ROWS:
+            small = len(inside) * rows < LEAF_ROWS * len(points)
+            if len(inside) < LEAST_POINTS or (depth >= LEAST_DEPTH and small):
                 continue
             centres = k_means(inside, BRANCHES)
             if len(centres) < 2:
@@ -85,12 +91,12 @@ class KMeansTree:
             moving = moving[[len(self.children[n]) > 0 for n in at[moving]]]
         return at
 
-    def leaves(self, points: np.ndarray, visits: int) -> list[list[int]]:
-        """The first ``visits`` leaves each point meets, best bin first."""
+    def leaves(self, points: np.ndarray, visits: int, sizes: np.ndarray, wanted: np.ndarray) -> list[list[int]]:
+        """The first ``visits`` leaves each point meets, best bin first, and more until they hold its ``wanted`` rows."""
         found = []
-        for gaps in _gaps(points, self.centres).tolist():
+        for gaps, missing in zip(_gaps(points, self.centres).tolist(), wanted.tolist()):
             queue, met = [(0.0, 0)], []
-            while queue and len(met) < visits:
+            while queue and (len(met) < visits or missing > 0):
                 node = heapq.heappop(queue)[1]
                 while len(children := self.children[node]):
                     branches = sorted((gaps[c], int(c)) for c in children)
@@ -98,6 +104,7 @@ class KMeansTree:
                     for branch in branches[1:]:
                         heapq.heappush(queue, branch)
                 met.append(node)
+                missing -= sizes[node]
             found.append(met)
         return found
 
@@ -112,7 +119,8 @@ class KMeansTree:
             return leaf_count
         true = np.argpartition(-scores, k - 1, axis=1)[:, :k]
         home = self.place(points)
-        needed = [met.index(leaf) + 1 for met, row in zip(self.leaves(asking, leaf_count), true) for leaf in home[row].tolist()]
+        order = self.leaves(asking, leaf_count, np.zeros(len(self.centres), int), np.zeros(len(asking), int))
+        needed = [met.index(leaf) + 1 for met, row in zip(order, true) for leaf in home[row].tolist()]
         return int(np.sort(needed)[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)])
 
 
@@ -124,8 +132,9 @@ def nearest_neighbours(
 
     Scores are computed in double precision on the original vectors.  Ties go to the smaller
     id; a query's own id is left out.  Vectors that are null, zero, hold null or non-finite
-    components or have an unusual length take no part.  A repeated query is answered once.  A query that visits too few rows
-    returns fewer than ``k``.  Other columns are ignored; empty tables give empty results.
+    components or have an unusual length take no part.  A repeated query is answered once.  A query
+    returns fewer than ``k`` rows only if there are no more.  Other columns are ignored; empty tables
+    give empty results.
     """
     shared_dir(df.sparkSession)
     nonzero = F.exists(F.col(vector_col), lambda x: x != 0)
@@ -135,22 +144,30 @@ def nearest_neighbours(
     if not len(points):
         return asking.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
     points = unit(points)
-    tree = KMeansTree(points)
+    tree = KMeansTree(points, data.count())
     visits = tree.visits_for(points, k, recall)
 
     @F.arrow_udf("int")
     def leaf(vecs: pa.Array) -> pa.Array:
         return pa.array(tree.place(unit(matrix(vecs))), pa.int32())
 
+    placed = data.select("id", "vec", leaf("vec").alias("region"))
+    sizes = np.zeros(len(tree.centres), int)
+    for row in placed.groupBy("region").count().collect():
+        sizes[row["region"]] = row["count"]
+
     @F.arrow_udf("array<int>")
-    def leaves(vecs: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves(unit(matrix(vecs)), visits), pa.list_(pa.int32()))
+    def leaves(vecs: pa.Array, own_rows: pa.Array) -> pa.Array:
+        wanted = own_rows.to_numpy(zero_copy_only=False) + k
+        return pa.array(tree.leaves(unit(matrix(vecs)), visits, sizes, wanted), pa.list_(pa.int32()))
 
-    placed = data.select("id", "vec", leaf("vec").alias("region"))
-    visiting = asking.select("id", "vec", F.lit(0.0).alias("bound"), leaves("vec").alias("regions"))
+    # Rows with the query's own id are no candidates, so its leaves must hold k rows besides them.
+    own = data.groupBy("id").agg(F.count("*").alias("own_rows"))
+    visiting = asking.join(own, "id", "left").select(
+        "id", "vec", F.lit(0.0).alias("bound"), leaves("vec", F.coalesce("own_rows", F.lit(0))).alias("regions"))
 
     def prepare(ids: np.ndarray, vectors: np.ndarray):
-        kept = first_copies(ids, vectors, k + 1)
+        kept = first_copies(ids, vectors, k)
         return ids[kept], vectors[kept], unit(vectors[kept])
 
     return search_parts(placed, visiting, prepare, lambda *a: _by_cosine(*a[:3], k), k)

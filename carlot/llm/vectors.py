@@ -113,17 +113,20 @@ def _part_search(index: Callable, search: Search):
     return run
 
 
-def first_copies(ids: np.ndarray, vectors: np.ndarray, copies: int) -> np.ndarray:
-    """Positions that keep, of each group of equal vectors, the ``copies`` smallest ids.
+def first_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Positions that keep, of each group of equal vectors, all that can be among a query's ``k`` best.
 
-    Equal vectors score alike and smaller ids win, so no more than that can be among the best.
+    Equal vectors score alike and smaller ids win.  A query leaves out the rows of its own id,
+    so at most ``k`` rows of one id are kept, and of those the first ``2 * k``.
     """
     rows = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.shape[1] * 8))).ravel()
     _, group = np.unique(rows, return_inverse=True)
     order = np.lexsort((ids, group))
+    starts = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(group[order]) != 0))
+    order = order[np.arange(len(order)) - np.flatnonzero(starts)[np.cumsum(starts) - 1] < k]
     sorted_group = group[order]
     place = np.arange(len(order)) - np.searchsorted(sorted_group, sorted_group)
-    return np.sort(order[place < copies])
+    return np.sort(order[place < 2 * k])
 
 
 def best_of(at: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
