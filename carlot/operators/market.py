@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlot.functions.calendars import week_start
+from carlot.operators.distincts import key_bitmaps, trailing_distinct_counts
+from carlot.operators.quantiles import exact_quantiles
 
 CAR = ["year", "car_model", "type"]
 
@@ -73,3 +75,76 @@ def state_price_index(staged: DataFrame) -> DataFrame:
     return weeks.join(baskets, ["week_start", "state"], "left").select(
         "week_start", "state", F.coalesce("basket_cars", F.lit(0)).cast("bigint").alias("basket_cars"),
         "mean_price", "previous_mean_price", (100 * F.product(move).over(in_order)).alias("price_index"))
+
+
+def daily_stock(staged: DataFrame) -> DataFrame:
+    """Cars on sale per day and state, their mean price, and how many arrived, left or changed price.
+
+    A car is its values without the price; its price on a day is the lowest advertised.  The day
+    before is the latest earlier date with any listing.  On the first date nothing can be compared,
+    so the movements are NULL.  Every date has a row for every state, with 0 cars if need be.
+    """
+    car = [*CAR, "suburb", "state", "odometer"]
+    dated = staged.filter("date is not null")
+    cars = dated.groupBy("date", *car).agg(F.min("price").alias("price"))
+    dates = dated.select("date").distinct()
+    # One row per scrape date.
+    in_order = Window.orderBy("date")
+    calendar = dates.select("date", F.lag("date").over(in_order).alias("_day_before"), F.lead("date").over(in_order).alias("_day_after"))
+    by_car = Window.partitionBy(*car).orderBy("date")
+    seen = cars.select(
+        "date", "state", "price", F.lag("date").over(by_car).alias("_seen_before"), F.lag("price").over(by_car).alias("_price_before"),
+        F.lead("date").over(by_car).alias("_seen_after"),
+    ).join(F.broadcast(calendar), "date")
+    stayed = F.coalesce(F.col("_seen_before") == F.col("_day_before"), F.lit(False))
+    repriced = stayed & ~F.col("price").eqNullSafe(F.col("_price_before"))
+    present = seen.groupBy("date", "state").agg(
+        F.count("*").alias("cars"), F.avg("price").alias("mean_price"), F.count_if(~stayed).alias("arrived"),
+        F.count_if(repriced).alias("repriced"))
+    gone = seen.filter("_day_after is not null and not _seen_after <=> _day_after").groupBy(
+        F.col("_day_after").alias("date"), "state").agg(F.count("*").alias("departed"))
+    days = F.array(*[F.lit(r["date"]) for r in dates.collect()]).cast("array<date>")
+    every = staged.select("state").distinct().select(F.explode(days).alias("date"), "state")
+    total = (
+        every.unionByName(present, allowMissingColumns=True).unionByName(gone, allowMissingColumns=True)
+        .groupBy("date", "state")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("cars", "arrived", "departed", "repriced")], F.max("mean_price").alias("mean_price"))
+    )
+    compared = F.col("_day_before").isNotNull()
+    return total.join(F.broadcast(calendar), "date").select(
+        "date", "state", "cars", "mean_price", *[F.when(compared, F.col(c)).alias(c) for c in ("arrived", "departed", "repriced")])
+
+
+def value_retention(listings: DataFrame) -> DataFrame:
+    """Share of its price that each model keeps with every year of age.
+
+    Log prices are fitted on the model year by least squares, with a level of its own for each
+    variant and one slope for the model.  Distance is left out on purpose, as older cars have
+    usually been driven further.  NULL where no variant has listings of two different years.
+    """
+    log_price, year = F.log(F.col("price").cast("double")), F.col("year").cast("double")
+    variants = listings.filter("price > 0").groupBy("car_model", "type").agg(
+        F.count("*").alias("n"), F.covar_pop(year, log_price).alias("together"), F.var_pop(year).alias("spread"),
+        (F.min("year") < F.max("year")).alias("ages"))
+    slope = F.sum(F.when(F.col("ages"), F.col("n") * F.col("together"))) / F.sum(F.when(F.col("ages"), F.col("n") * F.col("spread")))
+    return variants.groupBy("car_model").agg(F.sum("n").alias("listings"), F.exp(-slope).alias("yearly_retention"))
+
+
+def price_per_distance(listings: DataFrame) -> DataFrame:
+    """Exact quartiles of the price per 1,000 km driven, for each model; cars that were never driven are left out.
+
+    Nearly every car has a ratio of its own, so the quartiles are narrowed down instead of
+    holding all ratios of a model in one task.
+    """
+    ratio = F.col("price").cast("double") * 1000 / F.col("odometer")
+    quartiles = exact_quantiles(listings.filter("odometer > 0"), ratio, [0.25, 0.5, 0.75], ["car_model"])
+    return quartiles.select("car_model", "n", *[F.col("quantiles")[i].alias(p) for i, p in enumerate(("p25", "p50", "p75"))])
+
+
+def weekly_variety(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """How many different cars and places the new listings of the 7 days up to each date came from."""
+    keys = ["car_key", "location_key"]
+    dates = date_dim.select("date_key", "date").filter("date is not null")
+    counts = trailing_distinct_counts(key_bitmaps(fact.join(dates, "date_key"), "date", keys), keys, days=7)
+    return dates.join(counts, "date", "left").select(
+        "date", F.coalesce("car_key", F.lit(0)).alias("cars"), F.coalesce("location_key", F.lit(0)).alias("locations"))

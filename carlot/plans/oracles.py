@@ -82,6 +82,10 @@ ORACLE_FILES = {
     "model_days_on_market": "model_days_on_market",
     "gazetteer_coverage": "gazetteer_coverage",
     "days_to_sell_by_model": "days_to_sell_by_model",
+    "daily_market_stock": "daily_market_stock",
+    "model_value_retention": "model_value_retention",
+    "price_per_distance_by_model": "price_per_distance_by_model",
+    "weekly_listing_variety": "weekly_listing_variety",
     "check_odometer_ceiling": "check_odometer_ceiling",
     "check_state_mean_between": "check_state_mean_between",
     "check_price_range": "check_price_range",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carlot.plans import dashboard, enrichment, pipeline, quality, sources, streams
+from carlot.plans import dashboard, enrichment, market, pipeline, quality, sources, streams
 from carlot.plans.oracles import ORACLE_FILES, oracle_queries
 from compare import assert_same
 
@@ -60,6 +60,10 @@ QUERIES = {
     "model_days_on_market": quality.model_days_on_market,
     "gazetteer_coverage": quality.gazetteer_coverage,
     "days_to_sell_by_model": quality.days_to_sell,
+    "daily_market_stock": market.daily_market_stock,
+    "model_value_retention": market.model_value_retention,
+    "price_per_distance_by_model": market.price_per_distance_by_model,
+    "weekly_listing_variety": market.weekly_listing_variety,
     "check_odometer_ceiling": quality.check_odometer_ceiling,
     "check_state_mean_between": quality.check_state_mean_between,
     "check_price_range": quality.check_price_range,
