@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from carlot.session import shared_dir
 
+PARTS = 64
+
 
 def component_roots(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Map every linked node to one member of its component: columns ``node``, ``root``.
@@ -35,13 +37,11 @@ def component_roots(links: DataFrame, left: str = "a", right: str = "b") -> Data
         if roots is None:
             roots = hooks.withColumnsRenamed({"from": "node", "to": "root"})
         else:
-            roots = roots.join(hooks, roots["root"] == hooks["from"], "left").select(
-                "node", F.coalesce("to", "root").alias("root")
-            )
+            roots = look_up(roots, "root", "node", hooks).select("node", F.coalesce("to", "root").alias("root"))
         roots = roots.checkpoint()
+        moved = look_up(edges, "a", "b", hooks).withColumnRenamed("to", "a2")
         edges = (
-            edges.join(hooks.withColumnsRenamed({"from": "a", "to": "a2"}), "a")
-            .join(hooks.withColumnsRenamed({"from": "b", "to": "b2"}), "b")
+            look_up(moved, "b", "a", hooks).withColumnRenamed("to", "b2")
             .filter("a2 <> b2")
             .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
             .distinct()
@@ -51,6 +51,17 @@ def component_roots(links: DataFrame, left: str = "a", right: str = "b") -> Data
     return roots
 
 
+def look_up(rows: DataFrame, key: str, other: str, table: DataFrame) -> DataFrame:
+    """``rows`` with the ``to`` that ``table`` gives for ``key`` as its ``from``, NULL if it has none.
+
+    Rows of one key are told apart by the column ``other`` and spread over up to ``PARTS`` tasks,
+    so a member that thousands of others point to does not gather them in one.
+    """
+    parted = rows.withColumn("part", F.pmod(F.xxhash64(other), F.lit(PARTS)))
+    answers = parted.select(key, "part").distinct().join(table.withColumnRenamed("from", key), key)
+    return parted.join(answers, [key, "part"], "left").drop("part")
+
+
 def _hooks(edges: DataFrame, round_no: int) -> DataFrame:
     """For each node, the member of its closed neighbourhood with the least priority."""
     ends = edges.select(F.explode(F.array(
