@@ -160,7 +160,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
     if keep_raw:
         raw = wh.replace(raw, "listings_raw")
 
-    # Staging layer: one pass over the raw cards gives staged rows, quarantine and the suburbs seen.
+    # Staging layer: staged rows, quarantine and the suburbs seen are stored together and selected from there.
     combined = wh.replace(stage_listings(spread_small_scan(raw), on_error=on_error).combined, "work/staged_all")
     staged_rows, quarantined = split_staged(combined)
     staged = wh.replace(staged_rows, "listings_staging")

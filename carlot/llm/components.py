@@ -4,7 +4,8 @@ Each round every node hooks onto the neighbour (or itself) with the smallest
 pseudo-random priority, links are rewritten to the chosen nodes, and loops
 vanish.  Priorities change each round, so long chains shrink by a constant
 factor and the number of rounds grows with the logarithm of the longest chain.
-Only links are shuffled; nothing but an emptiness test reaches the driver.
+Only links are shuffled, and every join is a shuffled one: a broadcast would pass
+through the driver once per join.  Nothing but an emptiness test reaches the driver.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 
 from carlot.session import shared_dir
 
-PARTS = 64
-
 
 def component_roots(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Map every linked node to one member of its component: columns ``node``, ``root``.
@@ -37,11 +36,11 @@ def component_roots(links: DataFrame, left: str = "a", right: str = "b") -> Data
         if roots is None:
             roots = hooks.withColumnsRenamed({"from": "node", "to": "root"})
         else:
-            roots = look_up(roots, "root", "node", hooks).select("node", F.coalesce("to", "root").alias("root"))
+            roots = look_up(roots, "root", hooks).select("node", F.coalesce("to", "root").alias("root"))
         roots = roots.checkpoint()
-        moved = look_up(edges, "a", "b", hooks).withColumnRenamed("to", "a2")
+        moved = look_up(edges, "a", hooks).withColumnRenamed("to", "a2")
         edges = (
-            look_up(moved, "b", "a", hooks).withColumnRenamed("to", "b2")
+            look_up(moved, "b", hooks).withColumnRenamed("to", "b2")
             .filter("a2 <> b2")
             .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
             .distinct()
@@ -51,15 +50,13 @@ def component_roots(links: DataFrame, left: str = "a", right: str = "b") -> Data
     return roots
 
 
-def look_up(rows: DataFrame, key: str, other: str, table: DataFrame) -> DataFrame:
+def look_up(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
     """``rows`` with the ``to`` that ``table`` gives for ``key`` as its ``from``, NULL if it has none.
 
-    Rows of one key are told apart by the column ``other`` and spread over up to ``PARTS`` tasks,
-    so a member that thousands of others point to does not gather them in one.
+    Both sides are shuffled straight into the join, so adaptive execution can split the rows of a
+    member that thousands of others point to.
     """
-    parted = rows.withColumn("part", F.pmod(F.xxhash64(other), F.lit(PARTS)))
-    answers = parted.select(key, "part").distinct().join(table.withColumnRenamed("from", key), key)
-    return parted.join(answers, [key, "part"], "left").drop("part")
+    return rows.join(table.withColumnRenamed("from", key).hint("merge"), key, "left")
 
 
 def _hooks(edges: DataFrame, round_no: int) -> DataFrame:

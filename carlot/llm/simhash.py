@@ -23,10 +23,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlot.llm.components import PARTS, component_roots
+from carlot.llm.components import component_roots
 from carlot.session import shared_dir
 from carlot.sources.tables import read_table
 
@@ -247,14 +247,12 @@ def near_duplicates(
     )
     distinct = prints.groupBy("fp").agg(F.min("id").alias("least")).checkpoint()
     roots = component_roots(near_duplicate_links(distinct.select("fp"), max_bits))
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "least", F.coalesce("root", "fp").alias("root"))
-    # A large group is spread over parts, whose least ids are compared.
-    rooted = rooted.withColumn("part", F.pmod(F.xxhash64("fp"), F.lit(PARTS)))
-    smallest = rooted.groupBy("root", "part").agg(F.min("least").alias("least")).select(
-        "root", "part", F.min("least").over(Window.partitionBy("root")).alias("component_id"))
-    groups = rooted.join(smallest, ["root", "part"]).select("fp", "component_id")
-    return prints.join(groups, "fp").select(
+    # All of these grow with the corpus, so none is broadcast; stored ones let adaptive execution split a large group.
+    rooted = distinct.join(roots.hint("merge"), distinct["fp"] == roots["node"], "left").select(
+        "fp", "least", F.coalesce("root", "fp").alias("root")).checkpoint()
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id")).checkpoint()
+    groups = rooted.join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return prints.join(groups.hint("merge"), "fp").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
         "component_id",

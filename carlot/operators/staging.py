@@ -1,7 +1,8 @@
 """Cleaning raw listing cards into typed listings, and geocoding their suburbs.
 
 All steps are native column expressions fused by Catalyst into one projection
-over the scan; the only shuffle is the final whole-row ``DISTINCT``.
+over the scan.  The cleaned rows are shuffled once, by their whole content, and
+made distinct where they arrive.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlot.schemas import RAW_LISTING_COLUMNS, STAGED_LISTING_SCHEMA
+from carlot.schemas import RAW_LISTING_COLUMNS
 
 # Price text that marks an auction rather than an advertised price.
 AUCTION_PRICE = "For Auction"
@@ -104,20 +105,18 @@ def parse_failure_reason(typed: dict[str, Column]) -> Column:
 
 @dataclass
 class StagedListings:
-    """Distinct typed listings, quarantined raw cards and the suburbs seen, from one pass.
-
-    ``combined`` is the single aggregate all three are selected from.  Each
-    raw card contributes up to two entries: its staging group (complete cards
-    only: the typed row, or its raw values when a field does not parse) and
-    its seen-location group (any card with a suburb: the upper-cased suburb
-    and the state, with the first scrape date).  One scan of the raw cards and
-    one shuffle, combined map-side, yield everything a load needs from them.
-    Materialise ``combined`` once and select the parts from the stored copy.
+    """Distinct typed listings, quarantined raw cards and the suburbs seen.
+
+    ``listings`` holds a row for each distinct complete card: the typed row, or its raw
+    values when a field does not parse.  ``seen`` has any card's upper-cased suburb and state,
+    with the first scrape date.  ``combined`` is both in one table.  Materialise it once and
+    select the parts from the stored copy.
     """
 
     rows: DataFrame
     quarantine: DataFrame
     seen: DataFrame
+    listings: DataFrame
     combined: DataFrame
 
 
@@ -142,11 +141,6 @@ def seen_from(combined: DataFrame) -> DataFrame:
     return combined.filter(F.col("part") == F.lit(SEEN_PART)).select("suburb", "state", "first_date")
 
 
-def readable_date(column: str):
-    """A date's text, or NULL where it is no date: no snapshot of such a day is ever loaded."""
-    return F.when(F.try_to_date(F.col(column), "yyyy-MM-dd").isNotNull(), F.col(column))
-
-
 def stage_listings(
     raw: DataFrame, on_error: str = "fail", aliases: dict[str, str] | None = None, trim_model: bool = False
 ) -> StagedListings:
@@ -175,29 +169,18 @@ def stage_listings(
         )
         with_reason = with_reason.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(failure)))
     good = F.col("reason").isNull()
-    value_types = {f.name: f.dataType for f in STAGED_LISTING_SCHEMA.fields}
-    staged_entry = F.when(F.col("_complete"), F.struct(
-        F.lit(STAGED_PART).alias("part"),
+    complete = with_reason.filter("_complete").select(
         *[F.when(good, typed[c] if c in typed else F.col(c)).alias(c) for c in STAGED_COLUMNS],
-        F.col("reason").alias("reason"),
+        "reason",
         *[F.when(~good, F.col(f"_raw_{c}")).alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
-    ))
-    seen_entry = F.when(F.col("_raw_suburb").isNotNull(), F.struct(
-        F.lit(SEEN_PART).alias("part"),
-        *[(F.upper(F.col("_raw_suburb")) if c == "suburb" else F.col("_raw_state") if c == "state"
-           else F.lit(None).cast(value_types[c])).alias(c) for c in STAGED_COLUMNS],
-        F.lit(None).cast("string").alias("reason"),
-        *[F.lit(None).cast("string").alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
-    ))
-    entries = with_reason.select(
-        F.explode(F.array_compact(F.array(staged_entry, seen_entry))).alias("_e"), readable_date("_raw_date").alias("_seen_on")
-    )
-    keys = ["part", *STAGED_COLUMNS, "reason", *[f"_raw_{c}" for c in RAW_LISTING_COLUMNS]]
-    combined = entries.select("_e.*", "_seen_on").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("_seen_on").alias("first_date")
     )
-    rows, quarantine = split_staged(combined)
-    return StagedListings(rows, quarantine, seen_from(combined), combined)
+    # Few cards are alike, so combining them before the shuffle would only hold each task's whole input in memory.
+    keys = complete.columns
+    listings = complete.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("part", F.lit(STAGED_PART))
+    seen = seen_locations(raw)
+    combined = listings.unionByName(seen.withColumn("part", F.lit(SEEN_PART)), allowMissingColumns=True)
+    rows, quarantine = split_staged(listings)
+    return StagedListings(rows, quarantine, seen, listings, combined)
 
 
 def dedupe_gazetteer(gazetteer: DataFrame) -> DataFrame:
@@ -219,12 +202,13 @@ def seen_locations(raw: DataFrame) -> DataFrame:
     """Distinct (upper(suburb), state) of raw cards with a suburb, with the first scrape date (NULL if none can be read).
 
     The raw suburb is only upper-cased, so spellings in parentheses or with
-    leading spaces are kept as they are and match no gazetteer entry.
+    leading spaces are kept as they are and match no gazetteer entry.  The least date is taken
+    as a date, since for the least of texts Spark would sort all cards.
     """
     return (
         raw.filter(F.col("suburb").isNotNull())
         .groupBy(F.upper("suburb").alias("suburb"), F.col("state"))
-        .agg(F.min(readable_date("date")).alias("first_date"))
+        .agg(F.min(F.try_to_date("date", "yyyy-MM-dd")).cast("string").alias("first_date"))
     )
 
 

@@ -89,7 +89,7 @@ def combined_sources(spark: SparkSession, data_dir: str) -> Warehouse:
     recent = F.try_to_date("date", "yyyy-MM-dd") >= F.add_months(F.lit(REPORT_DATE), -3)
     raw = union_raw_sources(spark, data_dir, recent)
     # Filtering on the source's name leaves only that source in each plan.
-    staged = [stage_listings(raw.filter(F.col("_source") == name), on_error="quarantine").combined.withColumn("source", F.lit(name))
+    staged = [stage_listings(raw.filter(F.col("_source") == name), on_error="quarantine").listings.withColumn("source", F.lit(name))
               for name in RAW_SOURCES]
     wh = fresh_warehouse(spark, "combined-sources")
     combined = wh.replace(reduce(DataFrame.unionByName, staged), "work/staged_all")

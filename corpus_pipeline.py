@@ -15,6 +15,9 @@ from carlot.operators.sizing import bounded_broadcast
 from carlot.session import scratch_path
 from carlot.sources.tables import read_table
 
+# A broadcast passes through the driver; more repeated rows than these are joined by a shuffle.
+BROADCAST_REPEATED = 500_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents scored below 0.5; the model learns from the labels table.
@@ -36,10 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
     groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), "key").groupBy("key").agg(
         F.min("component_id").alias("kept"), F.count("*").alias("n")).filter("key <> kept or n > 1").checkpoint()
-    alone = rows.join(bounded_broadcast(groups.select("key")), "key", "left_anti")
+    alone = rows.join(bounded_broadcast(groups.select("key"), BROADCAST_REPEATED), "key", "left_anti")
     repeated = groups.filter("key = kept").select("key")
     if not repeated.isEmpty():
-        alone = alone.unionByName(rows.join(bounded_broadcast(repeated), "key", "left_semi").dropDuplicates(["key"]))
+        alone = alone.unionByName(rows.join(bounded_broadcast(repeated, BROADCAST_REPEATED), "key", "left_semi").dropDuplicates(["key"]))
     return alone.select("doc.*")
 
 

@@ -106,6 +106,12 @@ def test_wide_table_cutoff_is_inclusive(spark, warehouse):
     assert [(r.price, r.avg_price_national, r.avg_price_state) for r in obt.collect()] == [(19000, 19000.0, 19000.0)]
 
 
+def test_staging_does_not_sort_the_cards(spark):
+    staged = stage_listings(spark.createDataFrame(SNAPSHOT_A, RAW_LISTING_SCHEMA), on_error="quarantine")
+    plan = staged.combined._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_unparseable_price_fails_by_default_and_is_quarantined_on_request(spark):
     bad = SNAPSHOT_A[:1] + [("2024-01-10", "POA", "1,000km", "2019", "Corolla SX", "SX", "Perth", "WA")]
     raw = spark.createDataFrame(bad, RAW_LISTING_SCHEMA)
