@@ -56,14 +56,19 @@ class FactIndex:
         asked = F.broadcast(hashed.select(*HASH)) if small else hashed.select(*HASH).hint("shuffle_hash")
         return hashed.join(self.rows().select(*HASH).join(asked, HASH, "left_semi"), HASH, "left_anti").select(*candidates.columns)
 
-    def append(self, facts: DataFrame) -> None:
-        """Add the identities of new facts; now and then this rewrites the index into fitting buckets."""
+    def append(self, facts: DataFrame, n_bytes: int = 0) -> None:
+        """Add the identities of new facts, which take ``n_bytes`` in storage.
+
+        Where these no longer fit the buckets, and now and then, the index is rewritten into fitting ones.
+        """
         state = self.wh.state(INDEX)
-        self._insert(with_hash(facts), state)
         fs, folder = file_system(self.spark, self._folder(state))
-        stored, buckets = fs.getContentSummary(folder), int(state.split("-")[1])
-        if stored.getFileCount() > MOST_FILES * buckets or stored.getLength() > 4 * BUCKET_BYTES * buckets:
-            self._write(self.spark.table(self._registered(state)), stored.getLength())
+        stored, buckets = fs.getContentSummary(folder) if fs.exists(folder) else None, int(state.split("-")[1])
+        files, length = (stored.getFileCount(), stored.getLength()) if stored else (0, 0)
+        if files >= MOST_FILES * buckets or length + n_bytes > 4 * BUCKET_BYTES * buckets:
+            self._write(self.spark.table(self._registered(state)).unionByName(with_hash(facts).select(*HASH, "date_key")), length + n_bytes)
+        else:
+            self._insert(with_hash(facts), state)
 
     def _write(self, rows: DataFrame | None, n_bytes: int) -> None:
         """Store the rows in the folder that is not in use, then switch to it."""
@@ -96,7 +101,7 @@ def store_facts(wh: Warehouse, index: FactIndex, facts: DataFrame) -> DataFrame:
     added = wh.replace(facts, NEW_FACTS)
     wh.set_state(JOURNAL, "open")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        writes = [pool.submit(wh.append, by_date_key(added), "listing_fact", ["date_key"]), pool.submit(index.append, added)]
+        writes = [pool.submit(wh.append, by_date_key(added), "listing_fact", ["date_key"]), pool.submit(index.append, added, wh.size_bytes(NEW_FACTS))]
     for write in writes:
         write.result()
     wh.set_state(JOURNAL, "done")

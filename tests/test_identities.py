@@ -86,6 +86,15 @@ def test_a_grown_index_is_rewritten_into_more_buckets(spark, warehouse, monkeypa
     assert odometers(warehouse) == [*range(1, 6), *range(10, 95)]
 
 
+def test_a_large_load_is_never_written_into_few_buckets(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(identities, "BUCKET_BYTES", 500)
+    written, insert = [], FactIndex._insert
+    monkeypatch.setattr(FactIndex, "_insert", lambda self, rows, state, overwrite=False: (written.append(state), insert(self, rows, state, overwrite)))
+    load.load_batch(warehouse, cards(spark, "2024-05-03", range(10, 90)), AS_OF, run_tests=False)
+    assert written and all(int(state.split("-")[1]) > 1 for state in written)
+    assert FactIndex(warehouse).rows().distinct().count() == len(odometers(warehouse)) == 85
+
+
 def test_a_warehouse_without_an_index_gets_one(spark, warehouse):
     other = Warehouse(spark, scratch_path(spark, "copied"))
     other.replace(warehouse.table("listing_fact"), "listing_fact", partition_by=["date_key"])
