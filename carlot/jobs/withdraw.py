@@ -67,8 +67,9 @@ def _seen_without(raw: DataFrame, day: dt.date) -> DataFrame:
     """Per displayed (suburb, state): whether ``day`` ``opened`` it, whether it ``remains`` without it, and ``known_from`` when."""
     on_day = F.col("date").eqNullSafe(F.lit(day.isoformat()))
     return (
-        raw.filter(F.col("suburb").isNotNull())
-        .groupBy(F.upper("suburb").alias("suburb"), "state")
+        # Distinct first: for the least of texts Spark sorts its input.
+        raw.filter(F.col("suburb").isNotNull()).select(F.upper("suburb").alias("suburb"), "state", "date").distinct()
+        .groupBy(*PLACE)
         .agg(F.min("date").alias("_first"), F.min(F.when(~on_day, F.col("date"))).alias("_rest"), F.bool_or(~on_day).alias("remains"))
         .select(*PLACE, (F.col("_first").eqNullSafe(F.lit(day.isoformat()))).alias("opened"), "remains",
                 F.try_to_date("_rest", "yyyy-MM-dd").alias("known_from"))
