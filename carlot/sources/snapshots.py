@@ -3,7 +3,8 @@
 One folder per scrape date (``date=yyyy-MM-dd``).  Writes use dynamic
 partition overwrite, so rewriting a date replaces exactly that date's
 snapshot and leaves the others untouched; NULL fields are written as explicit
-``null`` values.  Reads always use the fixed eight-string schema.
+``null`` values.  The files are gzipped, as field names and repeated values make up
+most of their text.  Reads always use the fixed eight-string schema.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def write_snapshots(raw: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
+        .option("compression", "gzip")
         .partitionBy(DAY_FOLDER)
         .json(path)
     )

@@ -119,6 +119,13 @@ def test_publish_snapshots_round_trip_and_rewrite(spark, small_dir):
     assert back.filter(F.col("price").isNull()).count() == cards.filter(F.col("price").isNull()).count()
 
 
+def test_snapshots_take_less_room_than_their_text(spark, small_dir, tmp_path):
+    cards = read_listing_cards(spark, small_dir).filter("date < '2024-01-08'")
+    snapshots.write_snapshots(cards, str(tmp_path / "landing"))
+    stored = sum(f.stat().st_size for f in (tmp_path / "landing").rglob("part-*"))
+    assert 0 < stored < cards.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] / 2
+
+
 def test_url_parts(spark):
     urls = spark.createDataFrame(
         [("https://www.x.com/for-sale/used?page=3&uid=9",), ("m.x.com/a/b?sort=new&page=",), ("android-app://x.y/path",), ("x.com?next=/a/b?c",)],
