@@ -38,6 +38,16 @@ def test_one_row_of_each_text_stays(spark, small_dir):
     assert kept.count() == 4
 
 
+def test_many_repeated_rows_are_joined_without_the_driver(spark, small_dir, monkeypatch):
+    """The texts are made up."""
+    monkeypatch.setattr(corpus_pipeline, "BROADCAST_REPEATED", 1)
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("river", "stone", "cloud")]
+    docs = spark.createDataFrame([(n, t, "en", "s", len(t)) for n, t in enumerate(texts * 3)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir)
+    assert "ResolvedHint (strategy=broadcast)" not in kept._jdf.queryExecution().analyzed().toString()
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == list(enumerate(texts))
+
+
 def test_stages_take_an_empty_table(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").limit(0)
     for name, stage in corpus_pipeline.STAGES:
