@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,6 +77,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{own}/data"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to a fresh scratch folder and read back, for joins repeated in a loop.
+
+    The next plan then starts from the size of the files.  A checkpoint keeps the size Catalyst guessed, which every
+    join multiplies, so that after a dozen rounds the guess alone is a number of megabytes.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as its object."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
