@@ -161,7 +161,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
         raw = wh.replace(raw, "listings_raw")
 
     # Staging layer: staged rows, quarantine and the suburbs seen are stored together and selected from there.
-    combined = wh.replace(stage_listings(spread_small_scan(raw), on_error=on_error).combined, "work/staged_all")
+    combined = wh.replace(stage_listings(spread_small_scan(raw), on_error=on_error, n_cards=raw.count()).combined, "work/staged_all")
     staged_rows, quarantined = split_staged(combined)
     staged = wh.replace(staged_rows, "listings_staging")
     wh.replace(quarantined, "quarantine/stage_listings")

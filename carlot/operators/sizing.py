@@ -8,6 +8,8 @@ shuffled join, chosen by Catalyst, when the bound does not hold.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 # for the narrow reference rows used here (a few hundred bytes each).
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Rows that one task groups by their whole content: some hundred bytes each, in memory at once.
+GROUPED_ROWS = 250_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
@@ -38,3 +43,15 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if is_small_scan(df):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
+
+
+def spread_by_keys(df: DataFrame, keys: list[str], n_rows: int | None = None) -> DataFrame:
+    """Bring equal ``keys`` together, for a grouping that combines few rows.
+
+    Adaptive execution merges partitions until there is one per core, however large these get.  With ``n_rows``, the
+    size of the input, a large one keeps as many partitions as tasks of bounded memory need.
+    """
+    partitions = math.ceil((n_rows or 0) / GROUPED_ROWS)
+    if partitions > df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(partitions, *keys)
+    return df.repartition(*keys)

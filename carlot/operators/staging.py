@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carlot.operators.sizing import spread_by_keys
 from carlot.schemas import RAW_LISTING_COLUMNS
 
 # Price text that marks an auction rather than an advertised price.
@@ -142,14 +143,19 @@ def seen_from(combined: DataFrame) -> DataFrame:
 
 
 def stage_listings(
-    raw: DataFrame, on_error: str = "fail", aliases: dict[str, str] | None = None, trim_model: bool = False
+    raw: DataFrame,
+    on_error: str = "fail",
+    aliases: dict[str, str] | None = None,
+    trim_model: bool = False,
+    n_cards: int | None = None,
 ) -> StagedListings:
     """Clean raw cards into distinct typed listings.
 
     ``on_error="fail"`` aborts the job at the first complete card whose date
     or number does not parse (raised inside the tasks, no extra pass over the
     data); ``on_error="quarantine"`` routes such cards, with their raw values
-    and the failing field, to ``quarantine`` and keeps going.
+    and the failing field, to ``quarantine`` and keeps going.  ``n_cards``, the number of raw
+    cards where it is known, bounds what one task holds.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -172,11 +178,13 @@ def stage_listings(
     complete = with_reason.filter("_complete").select(
         *[F.when(good, typed[c] if c in typed else F.col(c)).alias(c) for c in STAGED_COLUMNS],
         "reason",
-        *[F.when(~good, F.col(f"_raw_{c}")).alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
+        F.when(~good, F.struct(*[F.col(f"_raw_{c}").alias(c) for c in RAW_LISTING_COLUMNS])).alias("_raw"),
     )
     # Few cards are alike, so combining them before the shuffle would only hold each task's whole input in memory.
     keys = complete.columns
-    listings = complete.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("part", F.lit(STAGED_PART))
+    counted = spread_by_keys(complete, keys, n_cards).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    listings = counted.select(
+        *STAGED_COLUMNS, "reason", *[F.col("_raw")[c].alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS], "n_rows", F.lit(STAGED_PART).alias("part"))
     seen = seen_locations(raw)
     combined = listings.unionByName(seen.withColumn("part", F.lit(SEEN_PART)), allowMissingColumns=True)
     rows, quarantine = split_staged(listings)
