@@ -204,6 +204,7 @@ def _load_layers(wh: Warehouse, raw: DataFrame, as_of, checks: _LayerTests, on_e
             resolved,
             wh.broadcastable("date_dim", DIMENSION_BROADCAST_BYTES),
             wh.broadcastable("car_dim", DIMENSION_BROADCAST_BYTES),
+            staged.count(),
         ),
         "work/fact_candidates",
     )

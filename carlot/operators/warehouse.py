@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlot.operators.keys import number_by_first_seen
+from carlot.operators.sizing import bounded_broadcast, spread_by_keys
 
 CAR_KEY_COLUMNS = ["year", "car_model", "type"]
 LOCATION_KEY_COLUMNS = ["suburb", "state"]
@@ -90,15 +91,16 @@ def unresolvable_listings(staged: DataFrame, location_dim: DataFrame, known_from
     )
 
 
-def fact_candidates(resolved: DataFrame, date_dim: DataFrame, car_dim: DataFrame) -> DataFrame:
+def fact_candidates(resolved: DataFrame, date_dim: DataFrame, car_dim: DataFrame, n_listings: int | None = None) -> DataFrame:
     """First sighting in the batch of each (car, location, price, odometer) tuple, keyed.
 
-    The minimum date is taken per tuple before the dimension joins, so the
-    grouping is combined map-side and the joins see one row per tuple.
+    The minimum date is taken per tuple before the dimension joins, so these
+    see one row per tuple.  ``n_listings``, the number of staged listings where it
+    is known, bounds what one task holds.
     """
-    firsts = resolved.groupBy(*CAR_KEY_COLUMNS, "location_key", "price", "odometer").agg(
-        F.min("date").alias("date")
-    )
+    identity = [*CAR_KEY_COLUMNS, "location_key", "price", "odometer"]
+    sightings = spread_by_keys(resolved.select(*identity, "date"), identity, n_listings)
+    firsts = sightings.groupBy(*identity).agg(F.min("date").alias("date"))
     keyed = firsts.join(car_dim.select("car_key", *CAR_KEY_COLUMNS), CAR_KEY_COLUMNS, "inner").join(
         date_dim, "date", "inner"
     )

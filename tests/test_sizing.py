@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from carlot.operators import sizing
 from carlot.operators.staging import stage_listings
+from carlot.operators.warehouse import fact_candidates
 from carlot.schemas import RAW_LISTING_SCHEMA
 
 DAY = dt.date(2024, 1, 1)
@@ -18,3 +21,14 @@ def test_staging_a_large_load_keeps_small_partitions(spark, monkeypatch):
     assert staged.listings.rdd.getNumPartitions() == 100
     assert staged.rows.count() == 20
     assert [(r["price"], r["reason"], r["n_rows"]) for r in staged.quarantine.collect()] == [("POA", "price", 2)]
+
+
+def test_first_sightings_of_a_large_load_keep_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "GROUPED_ROWS", 10)
+    resolved = spark.createDataFrame(
+        [(2020, "COROLLA", "ASCENT", 1, i % 20, 5, DAY) for i in range(40)],
+        "year long, car_model string, type string, location_key long, price long, odometer long, date date")
+    dates = spark.createDataFrame([(1, DAY)], "date_key long, date date")
+    cars = spark.createDataFrame([(1, 2020, "COROLLA", "ASCENT")], "car_key long, year long, car_model string, type string")
+    found = fact_candidates(resolved, F.broadcast(dates), F.broadcast(cars), 1000)
+    assert found.rdd.getNumPartitions() == 100 and found.count() == 20
