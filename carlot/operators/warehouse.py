@@ -74,7 +74,7 @@ def resolvable_listings(staged: DataFrame, location_dim: DataFrame, known_from:
     locations = location_dim.select("location_key", *LOCATION_KEY_COLUMNS).join(
         known_from, LOCATION_KEY_COLUMNS, "left"
     )
-    return staged.join(locations, LOCATION_KEY_COLUMNS, "inner").filter(
+    return staged.join(bounded_broadcast(locations), LOCATION_KEY_COLUMNS, "inner").filter(
         F.col("known_from").isNull() | (F.col("known_from") <= F.col("date"))
     )
 
@@ -85,7 +85,7 @@ def unresolvable_listings(staged: DataFrame, location_dim: DataFrame, known_from
         known_from, LOCATION_KEY_COLUMNS, "left"
     )
     return (
-        staged.join(locations, LOCATION_KEY_COLUMNS, "left_outer")
+        staged.join(bounded_broadcast(locations), LOCATION_KEY_COLUMNS, "left_outer")
         .filter(F.col("_in_dim").isNull() | (F.col("known_from") > F.col("date")))
         .select(*staged.columns)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from carlot.operators import sizing
 from carlot.operators.staging import stage_listings
-from carlot.operators.warehouse import fact_candidates
+from carlot.operators.warehouse import fact_candidates, unresolvable_listings
 from carlot.schemas import RAW_LISTING_SCHEMA
 
 DAY = dt.date(2024, 1, 1)
@@ -32,3 +32,16 @@ def test_first_sightings_of_a_large_load_keep_small_partitions(spark, monkeypatc
     cars = spark.createDataFrame([(1, 2020, "COROLLA", "ASCENT")], "car_key long, year long, car_model string, type string")
     found = fact_candidates(resolved, F.broadcast(dates), F.broadcast(cars), 1000)
     assert found.rdd.getNumPartitions() == 100 and found.count() == 20
+
+
+def test_lost_listings_are_found_without_moving_the_listings(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged = spark.createDataFrame([(DAY, "PERTH", "WA"), (DAY, "NOWHERE", "WA")], "date date, suburb string, state string")
+        known = spark.createDataFrame([("PERTH", "WA", DAY)], "suburb string, state string, known_from date")
+        lost = unresolvable_listings(staged, known.drop("known_from"), known)
+        assert [r["suburb"] for r in lost.collect()] == ["NOWHERE"]
+        assert "BroadcastHashJoin" in lost._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
