@@ -231,9 +231,9 @@ def _with_waiting(wh: Warehouse, staged: DataFrame, locations: DataFrame, known_
     """
     waiting = wh.ensure("waiting_listings", STAGED_LISTING_SCHEMA, partition_by=["date"])
     dates = F.broadcast(staged.select("date").distinct())
-    together = wh.replace(
-        staged.unionByName(waiting.join(dates, "date", "left_semi")).distinct(), "work/listings_to_resolve"
-    )
+    earlier = waiting.join(dates, "date", "left_semi")
+    # The staged rows are distinct and stored already.
+    together = staged if earlier.isEmpty() else wh.replace(staged.unionByName(earlier).distinct(), "work/listings_to_resolve")
     # Few rows over many dates: hash them so that the folders are written in parallel.
     still = unresolvable_listings(together, locations, known_from).repartition(wh.spark.sparkContext.defaultParallelism, "date")
     wh.replace_partitions(still, "waiting_listings", ["date"])

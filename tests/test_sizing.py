@@ -4,10 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from carlot.jobs.load import load_batch, load_gazetteer
 from carlot.operators import sizing
 from carlot.operators.staging import stage_listings
 from carlot.operators.warehouse import fact_candidates, unresolvable_listings
-from carlot.schemas import RAW_LISTING_SCHEMA
+from carlot.schemas import GAZETTEER_SCHEMA, RAW_LISTING_SCHEMA
+from carlot.session import scratch_path
+from carlot.storage import Warehouse
 
 DAY = dt.date(2024, 1, 1)
 # Made up for the test.
@@ -45,3 +48,12 @@ def test_lost_listings_are_found_without_moving_the_listings(spark):
         assert "BroadcastHashJoin" in lost._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_first_micro_batch_does_not_store_its_listings_twice(spark):
+    wh = Warehouse(spark, scratch_path(spark, "first-batch"))
+    load_gazetteer(wh, spark.createDataFrame([(1, "PERTH", "WA", -31.9, 115.8)], GAZETTEER_SCHEMA))
+    cards = spark.createDataFrame(CARDS, RAW_LISTING_SCHEMA)
+    added = load_batch(wh, cards, DAY, run_tests=False, rebuild_obt=False, dates_continue=True)
+    assert added.new_facts.count() == 20
+    assert not wh.exists("work/listings_to_resolve")
