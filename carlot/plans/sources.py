@@ -95,7 +95,11 @@ def combined_sources(spark: SparkSession, data_dir: str) -> Warehouse:
     combined = wh.replace(reduce(DataFrame.unionByName, staged), "work/staged_all")
     rows, quarantine = split_staged(combined, ["source"])
     wh.replace(quarantine, "quarantine/combine_listing_sources")
-    wh.replace(rows.groupBy(*STAGED_COLUMNS).agg(F.array_sort(F.collect_set("source")).alias("sources")), "combined_listings")
+    # A flag per source stays in a hash aggregate, where sets of names would have all rows sorted.
+    names = sorted(RAW_SOURCES)
+    shown = rows.groupBy(*STAGED_COLUMNS).agg(*[F.max(F.col("source") == name).alias(f"_{name}") for name in names])
+    sources = F.array_compact(F.array(*[F.when(F.col(f"_{name}"), name) for name in names]))
+    wh.replace(shown.select(*STAGED_COLUMNS, sources.alias("sources")), "combined_listings")
     return wh
 
 

@@ -97,11 +97,14 @@ def parse_lines(lines: DataFrame, on_error: str = "quarantine") -> LoadedLines:
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     kept = lines.filter(~F.col("line").rlike(_BLANK_LINE))
-    checked = kept.withColumn("_plain", json_object(F.col("line"))).withColumn("_valid", F.col("_plain").isNotNull())
+    # An array of one, as filters on the fields would otherwise be evaluated before it, parsing the line again for each use.
+    fields = F.struct(json_object(F.col("line")).alias("plain"), exact_texts(F.col("line")).alias("exact"))
+    parses = kept.select("file_name", "line_no", "line", F.explode(F.array(fields)).alias("_fields"))
+    checked = parses.withColumn("_plain", F.col("_fields.plain")).withColumn("_valid", F.col("_plain").isNotNull())
     if on_error == "fail":
         message = F.concat(F.lit("malformed line "), F.col("line_no").cast("string"), F.lit(" in "), F.col("file_name"))
         checked = checked.filter(F.when(F.col("_valid"), F.lit(True)).otherwise(F.raise_error(message)))
-    parsed = checked.withColumn("_exact", F.when(F.col("_valid"), exact_texts(F.col("line")))).select(
+    parsed = checked.withColumn("_exact", F.when(F.col("_valid"), F.col("_fields.exact"))).select(
         "file_name",
         "line_no",
         "line",

@@ -188,3 +188,12 @@ def test_files_matching_a_name_pattern(spark):
     minus = snapshots.read_files_like(spark, str(folder), "listings-%", RAW_LISTING_SCHEMA, exclude="%-s001.json")
     assert sorted(r.source_file for r in minus.collect()) == [
         "listings-2024-05-31-s000.json", "listings-2024-06-01-s000.json"]
+
+
+def test_filters_on_landing_fields_do_not_parse_lines_again(spark):
+    lines = spark.createDataFrame([("listings-2024-01-01-s001.json", 1, 5, '{"date": "2024-01-01", "price": 7}')],
+                                  "file_name string, line_no long, received_ms long, line string")
+    rows = landing.load_landing_files(lines).rows.filter("date >= '2024-01-01'")
+    assert [r["price"] for r in rows.collect()] == ["7"]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 3
