@@ -27,6 +27,9 @@ UNSPECIFIED_VARIANT = "NOT SPECIFIED"
 # Fields parsed while typing a listing, in the order failures are reported.
 PARSED_FIELDS = ["date", "price", "odometer", "year"]
 
+# The form of nearly every date, which a cast reads much faster than a pattern does.
+PLAIN_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
 # Leading white space in any Unicode form, newlines and no-break spaces included.
 LEADING_SPACE = r"(?U)^\s+"
 
@@ -63,6 +66,17 @@ def canonical_model(model: Column, variant: Column, aliases: dict[str, str], tri
     return cleaned
 
 
+def scrape_date(text: str) -> Column:
+    """The date that a column's text gives as ``yyyy-MM-dd``, NULL if it gives none."""
+    plain = F.col(text).rlike(PLAIN_DATE)
+    return F.when(plain, F.col(text).try_cast("date")).otherwise(F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def _without(text: Column, *parts: str) -> Column:
+    """A text without any occurrence of the parts."""
+    return reduce(lambda rest, part: F.replace(rest, F.lit(part), F.lit("")), parts, text)
+
+
 def canonical_text(df: DataFrame, aliases: dict[str, str] | None = None, trim_model: bool = False) -> DataFrame:
     """Upper-case, strip units and canonicalise model, variant and suburb.
 
@@ -71,17 +85,16 @@ def canonical_text(df: DataFrame, aliases: dict[str, str] | None = None, trim_mo
     parentheses and then all leading white space.  The state is left exactly
     as displayed.
     """
-    model = F.upper("car_model")
-    variant = F.upper("type")
-    suburb = F.upper("suburb")
-    return df.select(
+    model, variant = F.col("_model"), F.col("_variant")
+    # Upper-cased ahead, as both are used several times.
+    return df.select(*RAW_LISTING_COLUMNS, F.upper("car_model").alias("_model"), F.upper("type").alias("_variant")).select(
         F.col("date"),
-        F.translate("price", "$,", "").alias("price"),
-        F.replace(F.replace(F.col("odometer"), F.lit("km"), F.lit("")), F.lit(","), F.lit("")).alias("odometer"),
+        _without(F.col("price"), "$", ",").alias("price"),
+        _without(F.col("odometer"), "km", ",").alias("odometer"),
         F.col("year"),
         canonical_model(model, variant, MODEL_ALIASES if aliases is None else aliases, trim_model).alias("car_model"),
-        F.when(variant == F.lit(""), F.lit(UNSPECIFIED_VARIANT)).otherwise(F.translate(variant, "()", "")).alias("type"),
-        F.regexp_replace(F.translate(suburb, "()", ""), LEADING_SPACE, "").alias("suburb"),
+        F.when(variant == F.lit(""), F.lit(UNSPECIFIED_VARIANT)).otherwise(_without(variant, "(", ")")).alias("type"),
+        F.regexp_replace(_without(F.upper("suburb"), "(", ")"), LEADING_SPACE, "").alias("suburb"),
         F.col("state"),
         *[F.col(c).alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
     )
@@ -89,7 +102,7 @@ def canonical_text(df: DataFrame, aliases: dict[str, str] | None = None, trim_mo
 
 def _typed_columns() -> dict[str, Column]:
     return {
-        "date": F.try_to_date(F.col("date"), "yyyy-MM-dd"),
+        "date": scrape_date("date"),
         "price": F.col("price").try_cast("bigint"),
         "odometer": F.col("odometer").try_cast("bigint"),
         "year": F.col("year").try_cast("bigint"),
@@ -160,8 +173,10 @@ def stage_listings(
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     cleaned = canonical_text(raw, aliases, trim_model)
-    typed = _typed_columns()
-    with_reason = cleaned.withColumn("_complete", is_complete("_raw_")).withColumn(
+    # Parsed ahead, as the reason and the row both use the values.
+    parsed = cleaned.withColumns({f"_typed_{c}": value for c, value in _typed_columns().items()})
+    typed = {c: F.col(f"_typed_{c}") for c in PARSED_FIELDS}
+    with_reason = parsed.withColumn("_complete", is_complete("_raw_")).withColumn(
         "reason", F.when(F.col("_complete"), parse_failure_reason(typed))
     )
     if on_error == "fail":
@@ -216,7 +231,7 @@ def seen_locations(raw: DataFrame) -> DataFrame:
     return (
         raw.filter(F.col("suburb").isNotNull())
         .groupBy(F.upper("suburb").alias("suburb"), F.col("state"))
-        .agg(F.min(F.try_to_date("date", "yyyy-MM-dd")).cast("string").alias("first_date"))
+        .agg(F.min(scrape_date("date")).cast("string").alias("first_date"))
     )
 
 
